@@ -1 +1,8 @@
 """Mortality classifiers, and the Spark passes that train and apply them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's functions with them, so executors need only NumPy and Arrow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,57 @@
+"""Wide linear models, fitted with MLlib: one over every cell of a matrix, and one over a patient's codes."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitalgrid.models.base import check_loss
+
+MAX_ITERATIONS = 1000
+# The strength of the penalty on code weights, as a number of samples; it fades as samples grow in number.
+CODE_PRIOR_SAMPLES = 30
+SLOTS_PER_CODE = 8
+MAX_CODE_SLOTS = 2**22
+
+
+def _fit(samples: DataFrame, ridge: float, tolerance: float) -> LogisticRegressionModel:
+    """Minimise mean cross-entropy plus ``ridge / 2`` times the squared weights. The intercept is free."""
+    estimator = LogisticRegression(
+        family="binomial", regParam=ridge, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
+    )
+    model = estimator.fit(samples)
+    for loss in model.summary.objectiveHistory:
+        check_loss(loss)
+    return model
+
+
+def fit_cell_weights(dataset: DataFrame, penalty: float) -> LogisticRegressionModel:
+    """One weight per matrix cell, hour by hour, under ``penalty`` times the sum of squared weights."""
+    samples = dataset.select("label", array_to_vector(F.flatten("sequence")).alias("features"))
+    return _fit(samples, ridge=2 * penalty, tolerance=1e-6)
+
+
+def _with_codes(dataset: DataFrame) -> DataFrame:
+    return dataset.withColumn("codes", F.flatten("sequence"))
+
+
+def fit_code_model(dataset: DataFrame, vocabulary_size: int) -> PipelineModel:
+    """Predict the label from which codes occur in any visit. Hashing bounds the model whatever the vocabulary."""
+    samples = dataset.count()
+    if not samples:
+        raise ValueError("There are no samples to train on.")
+    slots = min(MAX_CODE_SLOTS, 2 ** (SLOTS_PER_CODE * vocabulary_size).bit_length())
+    hashing = HashingTF(inputCol="codes", outputCol="features", numFeatures=slots, binary=True)
+    classifier = _fit(hashing.transform(_with_codes(dataset)), ridge=CODE_PRIOR_SAMPLES / samples, tolerance=1e-4)
+    return PipelineModel([hashing, classifier])
+
+
+def score_visits(dataset: DataFrame, model: PipelineModel) -> DataFrame:
+    """Replace ``sequence`` by the ``score`` and ``prediction`` of a model from ``fit_code_model``."""
+    kept = dataset.drop("sequence").columns
+    scored = model.transform(_with_codes(dataset)).select(*kept, vector_to_array("probability")[1].alias("score"))
+    return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))

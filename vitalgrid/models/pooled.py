@@ -1,0 +1,71 @@
+"""Logistic regression on each column's daily means: a strong default that converges in a handful of passes."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from vitalgrid.models.base import Architecture, check_loss, loss_sum, sigmoid
+from vitalgrid.models.layers import Layer, Layers
+from vitalgrid.models.passes import Batch, Shards, sum_over_shards
+
+LAYER = "pooled_logistic"
+DAYS = 2
+
+
+@dataclass(frozen=True)
+class PooledLogistic(Architecture):
+    """An epoch is one Newton step, from the gradient and curvature that the shards sum up.
+
+    ``ridge`` keeps the weights finite on small or separable data. It is added to the summed loss, so it fades as
+    samples grow in number. Training ends early once a step promises less than ``tolerance`` of mean loss, if set.
+    """
+
+    ridge: float = 1.0
+    tolerance: float | None = 1e-6
+
+    def encode(self, matrices: np.ndarray) -> np.ndarray:
+        # Scaling does not clip, so a reading in the wrong unit can be in the hundreds; arcsinh tames those.
+        days = np.array_split(np.arcsinh(matrices.astype(np.float64)), DAYS, axis=1)
+        return np.concatenate([day.mean(axis=1) for day in days], axis=1).astype(np.float32)
+
+    def logits(self, layers: Layers, inputs: np.ndarray) -> np.ndarray:
+        return np.pad(layers[LAYER](inputs), ((0, 0), (1, 0)))
+
+    def train(self, shards: Shards, width: int, max_epochs: int) -> list[Layers]:
+        weights = step = np.zeros(DAYS * width + 1)
+        least_objective = np.inf
+        history = []
+        while len(history) < max_epochs:
+            sums = sum_over_shards(shards, ["train"], functools.partial(_newton_terms, weights))
+            objective = check_loss(sums["loss"].item()) + self.ridge / 2 * weights @ weights
+            gradient = sums["gradient"] + self.ridge * weights
+            overshot = objective > least_objective
+            if overshot:
+                step = step / 2
+                weights = weights + step
+            else:
+                curvature = sums["curvature"].reshape(len(weights), -1) + self.ridge * np.eye(len(weights))
+                least_objective, step = objective, np.linalg.solve(curvature, gradient)
+                weights = weights - step
+            history.append({LAYER: Layer(weights[None, :-1], weights[-1:])})
+            if self.tolerance and not overshot and gradient @ step <= self.tolerance * sums["samples"].item():
+                break
+        return history
+
+
+def _newton_terms(weights: np.ndarray, _shard_no: int, batches: Iterator[list[Batch]]) -> dict[str, np.ndarray]:
+    size = len(weights)
+    sums = {"samples": 0, "loss": 0.0, "gradient": np.zeros(size), "curvature": np.zeros((size, size))}
+    for ((inputs, labels),) in batches:
+        design = np.column_stack([inputs, np.ones(len(labels))])
+        margins = design @ weights
+        risk = sigmoid(margins)
+        sums["samples"] += len(labels)
+        sums["loss"] += loss_sum(margins, labels)
+        sums["gradient"] += design.T @ (risk - labels)
+        sums["curvature"] += (design.T * (risk * (1 - risk))) @ design
+    return sums

@@ -210,7 +210,7 @@ def report(tallies: DataFrame) -> DataFrame:
 
 
 def best_epochs(tallies: DataFrame, by: str = "class_auc") -> DataFrame:
-    """Each run's epoch with the highest validation AUC above 0, the earliest on a tie.
+    """Each run's epoch with the highest validation AUC, the earliest on a tie. Epochs that lack a class do not count.
 
     ``by`` is ``class_auc``, which is compared as an exact fraction, or ``score_auc``.
     """
@@ -218,7 +218,7 @@ def best_epochs(tallies: DataFrame, by: str = "class_auc") -> DataFrame:
     if by == "class_auc":
         alive, dead = (_support(label).cast("decimal(13, 0)") for label in CLASSES)
         merit = fraction_sort_key(_cell(0, 0) * dead + _cell(1, 1) * alive, 2 * alive * dead)
-    eligible = tallies.where((F.col("split") == "validation") & (F.col(by) > 0))
+    eligible = tallies.where((F.col("split") == "validation") & F.col(by).isNotNull())
     best = F.max_by(F.struct("epoch", by), F.struct(merit.alias("merit"), (-F.col("epoch")).alias("earliness")))
     return eligible.groupBy("run_name").agg(best.alias("best")).select("run_name", "best.*")
 

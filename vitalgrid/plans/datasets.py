@@ -37,7 +37,8 @@ def _store(
     return stored
 
 
-def _fitted_variant(source: Tables, variant: str, exact: bool = True) -> tuple[DataFrame, FeatureState]:
+def fitted_variant(source: Tables, variant: str, exact: bool = True) -> tuple[DataFrame, FeatureState]:
+    """A variant's ``(hadm_id, label, sequence)``, not yet stored, and its state, fitted on all admissions."""
     inputs = HourlyInputs(clean_rows(source))
     state = inputs.fit(exact=exact).for_variant(variant, source)
     return _labelled_matrices(source, inputs, state), state
@@ -45,19 +46,19 @@ def _fitted_variant(source: Tables, variant: str, exact: bool = True) -> tuple[D
 
 def temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store each labelled admission's matrix of cleaned, scaled and gap-filled measurements."""
-    rows, state = _fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY)
+    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY)
     return _store(rows, state, output_dir, TEMPORAL_ONLY)
 
 
 def combined_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices widened with 25 prior-diagnosis flags and 4 demographic codes."""
-    rows, state = _fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
+    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
     return _store(rows, state, output_dir, TEMPORAL_AND_STATIC)
 
 
 def approx_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices scaled by estimated percentiles, which every row lists."""
-    rows, state = _fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY, exact=False)
+    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY, exact=False)
     estimates = [
         F.lit([getattr(column, name) for column in state.hourly]).cast("array<double>").alias(name)
         for name in ("q05", "q95")
@@ -75,7 +76,7 @@ def legacy_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: st
 
 def sparse_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the combined matrices by their non-zero cells. The result counts only if every matrix restores."""
-    rows, state = _fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
+    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_and_static_sparse") as version:
         state.save(spark, version.path)
         stored = write_rows(matrices.to_sparse(rows), version)
@@ -83,11 +84,12 @@ def sparse_dataset(spark: SparkSession, source_dir: str, output_dir: str | None
     return stored.drop("checksum")
 
 
-def folder_matrices(source: Tables, series: DataFrame, state: FeatureState) -> DataFrame:
-    """``(hadm_id, split, label, sequence)`` for the admissions, labelled or not, that have a fitted concept."""
+def folder_samples(source: Tables, series: DataFrame, state: FeatureState) -> DataFrame:
+    """``(hadm_id, split, label, series)`` for the admissions, labelled or not, that have a fitted concept."""
     usable = series.where(matrices.has_any_column(state.hourly))
-    with_outcome = usable.join(staging.outcomes(source.table("admissions")), "hadm_id")
-    return state.build(with_outcome, source).select("hadm_id", "split", "label", "sequence")
+    return usable.join(staging.outcomes(source.table("admissions")), "hadm_id").select(
+        "hadm_id", "split", "label", "series"
+    )
 
 
 def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,8 +98,9 @@ def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str |
     inputs = HourlyInputs(clean_rows(source))
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_only_train_fitted") as version:
         inputs.fit(train_folder_ids(source)).save(spark, version.path)
-        rows = folder_matrices(source, inputs.series, FeatureState.load(spark, version.path))
-        stored = write_rows(rows.where(F.col("label").isNotNull()), version, partition_by="split")
+        state = FeatureState.load(spark, version.path)
+        labelled = folder_samples(source, inputs.series, state).where(F.col("label").isNotNull())
+        stored = write_rows(state.build(labelled, source), version, partition_by="split")
     return stored
 
 

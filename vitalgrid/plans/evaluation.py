@@ -51,8 +51,8 @@ def diverged_epochs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def choose_best_epoch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Choose each run's epoch with the highest validation AUC of predicted classes."""
-    return metrics.best_epochs(metrics.tally(_samples(spark, source_dir)))
+    """Choose each run's epoch with the highest validation AUC of predicted classes, if that is above 0."""
+    return metrics.best_epochs(metrics.tally(_samples(spark, source_dir))).where(F.col("class_auc") > 0)
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,6 +59,12 @@ class FeatureState:
     age_cuts: Sequence[int] = ()
     dictionary: DataFrame | None = None
 
+    @property
+    def width(self) -> int:
+        """The number of columns in a matrix."""
+        categories = 0 if self.dictionary is None else len(demographics.ATTRIBUTES)
+        return len(self.hourly) + len(self.history_codes) + categories
+
     def with_demographics(self, source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
         """Add age cuts and a dictionary, fitted on all admissions or on the ids in ``fit_on``."""
         ages = demographics.admission_ages(source.table("admissions"), source.table("patients"))

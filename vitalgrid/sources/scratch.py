@@ -42,12 +42,17 @@ def _scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     This cuts the lineage as a checkpoint would, and later steps also get column pruning and a true size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
