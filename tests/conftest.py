@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
+from tests import ward
+from tests.support import settings, write_files
 from vitalgrid.session import build_session
 
 
@@ -42,3 +43,8 @@ def any_size(request):
     """Run a test with the plans for small tables, and again with those for large ones."""
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture
+def ward_dir(tmp_path) -> str:
+    return write_files(tmp_path / "ward", ward.HOURLY_FILES)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from vitalgrid.sources.schemas import TABLES
 
 
 @contextmanager
@@ -34,13 +40,49 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_table(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
+    """Add one file to a source table. Columns that a row leaves out are null."""
+    if isinstance(rows, list):
+        rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name].ddl)))
+    table_dir = folder / f"{name}.parquet"
+    table_dir.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+
+
+def copy_tables(source: Path, target: Path, without: tuple[str, ...] = ()) -> Path:
+    """Copy the source tables, apart from those that the test will supply itself."""
+    for name in TABLES.keys() - without:
+        write_table(target, name, pq.read_table(source / f"{name}.parquet"))
+    return target
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_text(text.lstrip("\n"), encoding="utf-8", newline="")
+    return str(folder)
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The AUC by its definition: every positive against every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positive, negative = scores[labels == 1][:, None], scores[labels == 0]
+    return float(np.mean((positive > negative) + 0.5 * (positive == negative)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -65,27 +65,30 @@ def diagnosis_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def code_vocabulary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save one gap-free id space for the diagnosis, drug and lab codes of the train split."""
-    fitted = train_vocabulary(split_source(spark, source_dir)).withColumn("added", F.lit(False))
-    return save_table(fitted, f"{output_folder(spark, output_dir)}/vocabulary").drop("added")
+def _save_train_vocabulary(source: Tables, output_dir: str) -> DataFrame:
+    return save_table(train_vocabulary(source).withColumn("added", F.lit(False)), f"{output_dir}/vocabulary")
 
 
-def saved_vocabulary(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def saved_vocabulary(source: Tables, output_dir: str) -> DataFrame:
     """Load the vocabulary saved under ``output_dir``, after fitting it if there is none yet."""
     path = f"{output_dir}/vocabulary"
-    if not any(Output(spark, path).finished()):
-        code_vocabulary(spark, source_dir, output_dir)
-    return load_table(spark, path)
+    if not any(Output(source.spark, path).finished()):
+        _save_train_vocabulary(source, output_dir)
+    return load_table(source.spark, path)
+
+
+def code_vocabulary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and save one gap-free id space for the diagnosis, drug and lab codes of the train split."""
+    return _save_train_vocabulary(split_source(spark, source_dir), output_folder(spark, output_dir)).drop("added")
 
 
 def extend_vocabulary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, split: str = "validation"
 ) -> DataFrame:
     """Append another split's new codes, marked ``added``, to the saved vocabulary. No existing id changes."""
-    output_dir = output_folder(spark, output_dir)
-    saved = saved_vocabulary(spark, source_dir, output_dir)
-    added = vocabulary.new_entries(saved, _codes_of(split_source(spark, source_dir), split))
+    source, output_dir = split_source(spark, source_dir), output_folder(spark, output_dir)
+    saved = saved_vocabulary(source, output_dir)
+    added = vocabulary.new_entries(saved, _codes_of(source, split))
     return save_table(saved.unionByName(added.withColumn("added", F.lit(True))), f"{output_dir}/vocabulary")
 
 

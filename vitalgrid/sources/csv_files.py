@@ -54,7 +54,7 @@ def read_written_csv(spark: SparkSession, folder: str, schema: TableSchema) -> D
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+    paths = sorted(unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles())
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         lines = list(pool.map(functools.partial(files.first_line, spark), paths))
     layouts = defaultdict(list)
@@ -72,7 +72,8 @@ def _read_layout(
     if missing:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
     positions = ", ".join(f"field_{number} string" for number in range(len(header)))
-    fields = spark.read.csv(paths, positions, header=True, escape='"', multiLine=multiline, nullValue=_NULL_TEXT)
+    patterns = [files.literal(path) for path in paths]
+    fields = spark.read.csv(patterns, positions, header=True, escape='"', multiLine=multiline, nullValue=_NULL_TEXT)
 
     def bound(name: str, data_type: str):
         text = F.col(f"field_{header.index(name)}") if name in header else F.lit(None)

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from vitalgrid.sources import files
 from vitalgrid.sources.outputs import Output, Version
 
+# A reader decodes up to 4,096 rows at once but never more than a row group, and a row here is a whole matrix.
+SAMPLES_PER_ROW_GROUP = 512
+
 
 def _output(spark: SparkSession, output_dir: str, name: str) -> Output:
     return Output(spark, f"{output_dir}/datasets/{name}")
@@ -24,7 +27,7 @@ def new_dataset(spark: SparkSession, output_dir: str, name: str) -> AbstractCont
 def write_rows(rows: DataFrame, version: Version, partition_by: str | None = None) -> DataFrame:
     """Write the samples, each with its id, label and sequence in one row, and return them as stored."""
     path = f"{version.path}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.option("parquet.block.row.count.limit", SAMPLES_PER_ROW_GROUP).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

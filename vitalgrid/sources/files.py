@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(_hadoop_conf(spark)), location
 
 
+def literal(path: str) -> str:
+    """``path`` as a pattern that matches only itself, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -53,7 +53,7 @@ class SourceFolder:
             return small_table(self.spark, presets.item_rule_rows(), schema.ddl)
         path = self.path(name)
         if path.lower().endswith(".parquet"):
-            return self.spark.read.schema(schema.ddl).parquet(path)
+            return self.spark.read.schema(schema.ddl).parquet(files.literal(path))
         multiline = self.spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
         return read_csv(self.spark, path, schema, multiline)
 
@@ -64,11 +64,12 @@ class SourceFolder:
             raise ValueError(f"Only Parquet tables can be streamed, not {path}.")
         reader = self.spark.readStream.schema(TABLES[name].ddl).option("maxBytesPerTrigger", max_batch_bytes)
         # A stream takes a single file only if it is named by a pattern.
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        return reader.parquet(f"{files.literal(path[:-1])}[{path[-1]}]")
 
     def fingerprint(self, *names: str) -> str:
         """A digest of the paths, sizes and times of the tables' files. No contents are read."""
-        listing = self.spark.read.format("binaryFile").load([self.path(name) for name in names if self.has(name)])
+        patterns = [files.literal(self.path(name)) for name in names if self.has(name)]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
         digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
         return digest or "empty"
 

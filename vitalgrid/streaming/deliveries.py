@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalgrid.operators import deliveries
+from vitalgrid.operators.joins import lookup_join
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
-from vitalgrid.sources.scratch import materialize, output_folder
+from vitalgrid.sources.schemas import TABLES
+from vitalgrid.sources.scratch import output_folder
 from vitalgrid.sources.tables import SourceFolder
 from vitalgrid.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -16,21 +19,34 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/live_deliveries/quarantine", deliveries.REJECTED_DDL)
 
 
+def _of_files(lines: DataFrame, header_lines: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup_join(lines, header_lines.select("file_name"), ["file_name"], how)
+
+
 def stream_merge_deliveries(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load raw chart lines as they arrive: upsert the accepted ones and quarantine the rest."""
+    """Load raw chart lines as they arrive: upsert the accepted ones and quarantine the rest.
+
+    Lines that come before their file's header are set aside, and loaded in the micro-batch that brings the header.
+    """
     source = SourceFolder(spark, source_dir)
     output_dir = output_folder(spark, output_dir)
     folder = f"{output_dir}/live_deliveries"
     chart = KeyedTable(spark, f"{folder}/rows", deliveries.VERSIONED_ROW_DDL, ["row_id"])
+    header_lines = AppendTable(spark, f"{folder}/header_lines", TABLES["chart_lines"].ddl)
+    early_lines = AppendTable(spark, f"{folder}/early_lines", TABLES["chart_lines"].ddl)
     quarantine = quarantine_table(spark, output_dir)
 
-    def apply(lines: DataFrame, change_id: str) -> None:
-        # A file's header may have come in another micro-batch, so it is looked up in the table at rest.
-        headers = materialize(deliveries.file_headers(source.table("chart_lines")))
-        quarantine.append(deliveries.rejected_lines(lines, headers), change_id)
-        changes = deliveries.newest_versions(deliveries.accepted_lines(lines, headers))
+    def apply(batch: DataFrame, change_id: str) -> None:
+        header_lines.append(batch.where(F.col("line_no") == 1), change_id)
+        known, just_opened = header_lines.read(), header_lines.rows_of_change(change_id)
+        ready = _of_files(batch, known).unionByName(_of_files(early_lines.read(), just_opened))
+        early_lines.append(_of_files(batch, known, "left_anti"), change_id)
+
+        headers = deliveries.file_headers(known)
+        quarantine.append(deliveries.rejected_lines(ready, headers), change_id)
+        changes = deliveries.newest_versions(deliveries.accepted_lines(ready, headers))
         chart.merge(changes, deliveries.newest_versions, change_id)
 
     run_stream(source.stream("chart_lines", pace.max_batch_bytes), apply, f"{folder}/checkpoint", pace)

@@ -18,7 +18,7 @@ def stream_visit_sequences(
     """Keep each patient's visit sequence current, encoded with the vocabulary saved in the output folder."""
     source = SourceFolder(spark, source_dir)
     output_dir = output_folder(spark, output_dir)
-    known_codes = saved_vocabulary(spark, source_dir, output_dir)
+    known_codes = saved_vocabulary(source, output_dir)
     folder = f"{output_dir}/live_visit_sequences"
     histories = KeyedTable(spark, f"{folder}/rows", visits.HISTORY_DDL, visits.PATIENT_KEYS)
 
