@@ -106,15 +106,6 @@ def test_fills_agree_with_pandas(spark, observations):
         assert mean == pytest.approx(sum(filled) / 48, abs=1e-9)
 
 
-def test_sparse_cells_restore_every_small_matrix(spark):
-    matrices = [[list(cells[:3]), list(cells[3:])] for cells in itertools.product([0.0, -1.5], repeat=6)]
-
-    def there_and_back(matrix):
-        return arrays.dense_matrix(arrays.sparse_cells(matrix), F.lit(2), F.lit(3))
-
-    assert evaluate(spark, there_and_back, matrices, "array<array<float>>") == matrices
-
-
 def test_padding_adds_zeros_and_cuts_nothing(spark):
     padded = evaluate(spark, lambda m: arrays.pad_matrix(m, F.lit(3), F.lit(2)), [[[7], [1, 2, 3]]], "array<array<int>>")
     assert padded == [[[7, 0], [1, 2, 3], [0, 0]]]

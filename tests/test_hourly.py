@@ -1,4 +1,5 @@
 import bisect
+import itertools
 import math
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import ward
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, write_files
-from vitalgrid.operators import matrices, scaling
+from vitalgrid.operators import matrices, scaling, sparse
 from vitalgrid.plans import audits, datasets, datasets_sql, measurements, measurements_sql, staging
 from vitalgrid.plans.features import FeatureState
 from vitalgrid.sources.datasets import dataset_folder, load_dataset
@@ -68,9 +69,21 @@ def test_sparse_dataset_restores_the_combined_matrices(spark, ward_dir, tmp_path
     stored = load_dataset(spark, tmp_path, "temporal_and_static_sparse")
     static = {100: [0] * 25 + [8, 7, 1, 4], 101: [1] + [0] * 24 + [9, 7, 1, 3], 200: [0] * 25 + [10, 0, 6, 3]}
     expected = {key: [row + static[key] for row in matrix] for key, matrix in WARD_MATRICES.items()}
-    assert_matrices(matrices.to_dense(stored), expected)
+    assert_matrices(sparse.to_dense(stored), expected)
     with pytest.raises(SparkRuntimeException, match="differs"):
-        matrices.to_dense(stored.withColumn("cells", F.slice("cells", 2, 10**6))).collect()
+        sparse.to_dense(stored.withColumn("cells", F.slice("cells", 2, 10**6))).collect()
+
+
+def test_sparse_cells_restore_any_pattern_of_zeros(spark):
+    def matrix(corners):
+        return [list(corners[:2])] + [[0.0, 0.0]] * 46 + [list(corners[2:])]
+
+    patterns = list(itertools.product([0.0, -0.0, 1e-12, -1.5, 2.0], repeat=4))
+    dense = small_table(spark, enumerate(map(matrix, patterns)), "id int, sequence array<array<float>>")
+    stored = sparse.to_sparse(dense.coalesce(1), width=2)
+    assert stored.first().cells == []
+    expected = [matrix([0.0 if cell == 1e-12 else cell for cell in corners]) for corners in patterns]
+    assert rows_of(sparse.to_dense(stored)) == list(enumerate(expected))
 
 
 def test_run_restarts_from_staged_rows_without_the_raw_ones(spark, ward_dir, tmp_path):

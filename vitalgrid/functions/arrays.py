@@ -1,8 +1,9 @@
-"""Matrices held as arrays of rows: shape, padding, and the sparse form."""
+"""Matrices held as arrays of rows: their shape and padding."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +14,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def positions(count: Column) -> Column:
-    """The numbers 0 to ``count - 1``; none if ``count`` is 0."""
-    return F.slice(F.sequence(F.lit(0), count), 1, count)
+def constant(elements: Iterable, element_type: str) -> Column:
+    """A literal array, possibly empty. It reaches Spark as one string, where ``lit`` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(list(elements))), f"array<{element_type}>")
 
 
-def transpose(columns: Column, steps: int) -> Column:
-    """Turn an array of columns, each ``steps`` long, into an array of rows."""
+def transpose(columns: Column, steps: int, width: int) -> Column:
+    """Turn ``width`` columns, each ``steps`` long, into an array of rows."""
 
     def rows(bound: Column) -> Column:
-        return F.transform(positions(F.lit(steps)), lambda step: F.transform(bound, lambda column: column[step]))
+        # Spelling out each row is several times faster than a second lambda that runs once per cell.
+        return F.transform(constant(range(steps), "int"), lambda step: F.array(*[bound[n][step] for n in range(width)]))
 
     return let(columns, rows)
 
@@ -42,6 +44,12 @@ def null_cells(matrix: Column) -> Column:
     return F.size(F.filter(F.flatten(matrix), lambda cell: cell.isNull()))
 
 
+def all_numbers(matrix: Column) -> Column:
+    """Whether no cell of a float matrix is null or NaN, in one compiled loop."""
+    # A search that finds nothing gives null, not false, if it passed over a null.
+    return F.array_contains(F.flatten(matrix), F.lit(float("nan")).cast("float")).eqNullSafe(False)
+
+
 def append_to_rows(matrix: Column, extra: Column) -> Column:
     """Add the same entries to the end of every row."""
     return let(extra, lambda bound: F.transform(matrix, lambda row: F.concat(row, bound)))
@@ -55,32 +63,3 @@ def pad_rows(matrix: Column, width: Column) -> Column:
 def pad_matrix(matrix: Column, steps: Column, width: Column) -> Column:
     """Add zeros to each row up to ``width``, then rows of zeros up to ``steps``."""
     return F.concat(pad_rows(matrix, width), F.array_repeat(F.array_repeat(F.lit(0), width), steps - F.size(matrix)))
-
-
-def sparse_cells(matrix: Column) -> Column:
-    """The non-zero cells as ``(hour_bin, column_no, value)``, row by row."""
-
-    def of_row(row: Column, hour: Column) -> Column:
-        cells = F.transform(
-            row, lambda value, column: F.struct(hour.alias("hour_bin"), column.alias("column_no"), value.alias("value"))
-        )
-        return F.filter(cells, lambda cell: cell["value"] != 0)
-
-    return F.flatten(F.transform(matrix, of_row))
-
-
-def dense_matrix(cells: Column, steps: Column, width: Column) -> Column:
-    """Undo ``sparse_cells`` in one sweep, by putting before each cell the zeros that were left out."""
-
-    def cells_up_to(cell: Column) -> Column:
-        return F.coalesce(cell["hour_bin"] * width + cell["column_no"] + 1, F.lit(0))
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0).cast("float"), count)
-
-    def with_gap(cell: Column, index: Column) -> Column:
-        return F.array_append(zeros(cells_up_to(cell) - cells_up_to(F.get(cells, index - 1)) - 1), cell["value"])
-
-    tail = zeros(steps * width - cells_up_to(F.get(cells, F.size(cells) - 1)))
-    flat = F.concat(F.flatten(F.transform(cells, with_gap)), tail)
-    return let(flat, lambda bound: F.transform(positions(steps), lambda step: F.slice(bound, step * width + 1, width)))

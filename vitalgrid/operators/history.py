@@ -34,10 +34,9 @@ def prior_codes(diagnoses: DataFrame, admissions: DataFrame) -> DataFrame:
 
 def history_flags(diagnoses: DataFrame, admissions: DataFrame, codes: Sequence[str] = HISTORY_CODES) -> DataFrame:
     """``(hadm_id, flags)`` for every admission: 1.0 for each of ``codes`` that the patient had before it, else 0.0."""
-    code = F.col("icd9_code")
-    listed = dated_diagnoses(diagnoses.where(code.isin(*codes)), admissions)
-    first_seen = F.array(*[F.min(F.when(code == wanted, F.col("admittime"))) for wanted in codes])
-    patients = listed.groupBy("subject_id").agg(first_seen.alias("first_seen"))
+    listed = dated_diagnoses(diagnoses.where(F.col("icd9_code").isin(*codes)), admissions)
+    by_code = listed.groupBy("subject_id").pivot("icd9_code", list(codes)).agg(F.min("admittime"))
+    patients = by_code.selectExpr("subject_id", "array(* EXCEPT (subject_id)) AS first_seen")
 
     flags = F.transform("first_seen", lambda seen: F.when(seen < F.col("admittime"), 1.0).otherwise(0.0))
     joined = lookup_join(admissions.select("hadm_id", "subject_id", "admittime"), patients, ["subject_id"], "left")

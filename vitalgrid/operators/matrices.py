@@ -6,22 +6,20 @@ in the last projection, so the dense form exists only where it is written or sco
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions import series as fills
-from vitalgrid.functions.arrays import append_to_rows, dense_matrix, let, null_cells, sparse_cells, transpose
+from vitalgrid.functions.arrays import all_numbers, append_to_rows, constant, transpose
 from vitalgrid.operators.ordering import with_running_totals
-from vitalgrid.operators.planning import with_column_once
 from vitalgrid.operators.scaling import quantile_scaled
 from vitalgrid.presets import HOURS
 from vitalgrid.sources.small_tables import collect_small
 
 MAX_COLUMNS = 10_000
-ZERO_BELOW = 1e-9
 STAGES = ("averaged", "filled", "imputed")
 
 
@@ -78,43 +76,36 @@ def imputation_report(series: DataFrame, quantiles: DataFrame) -> DataFrame:
     )
 
 
-def _literal(values: Sequence, element_type: str) -> Column:
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+def _concepts(columns: Sequence[MatrixColumn]) -> Column:
+    return constant((column.concept for column in columns), "string")
 
 
 def has_any_column(columns: Sequence[MatrixColumn]) -> Column:
     """Whether an admission has a series for at least one of ``columns``."""
-    return F.arrays_overlap(F.map_keys("series"), _literal([column.concept for column in columns], "string"))
+    return F.arrays_overlap(F.map_keys("series"), _concepts(columns))
 
 
-def _points_of(concept: Column) -> Column:
-    return F.try_element_at("series", concept)
-
+def _matrix(columns: Sequence[MatrixColumn], expand: Callable[[Column, Column], Column]) -> Column:
+    """``expand(points, fitted)`` gives the 48 cells of one column; ``points`` is null where nothing was measured."""
+    fitted = constant(
+        (column._asdict() for column in columns), "struct<concept: string, q05: double, q95: double, fill_mean: double>"
+    )
+    points = F.transform(_concepts(columns), lambda concept: F.try_element_at("series", concept))
+    matrix = transpose(F.zip_with(points, fitted, expand), HOURS, len(columns))
+    return matrix if columns else matrix.cast("array<array<float>>")
 
-def _hourly_matrix(columns: Sequence[MatrixColumn]) -> Column:
-    concepts = _literal([column.concept for column in columns], "string")
-    q05 = _literal([column.q05 for column in columns], "double")
-    q95 = _literal([column.q95 for column in columns], "double")
-    fill_means = _literal([column.fill_mean for column in columns], "float")
 
-    def complete(points: Column, index: Column) -> Column:
-        measured = fills.filled(
-            points, lambda point: quantile_scaled(point["value"], q05[index], q95[index]).cast("float")
-        )
-        return F.coalesce(measured, F.array_repeat(fill_means[index], HOURS))
+def _complete(points: Column, fitted: Column) -> Column:
+    def scaled(point: Column) -> Column:
+        return quantile_scaled(point["value"], fitted["q05"], fitted["q95"]).cast("float")
 
-    return transpose(F.transform(F.transform(concepts, _points_of), complete), HOURS)
+    return F.coalesce(fills.filled(points, scaled), F.array_repeat(fitted["fill_mean"].cast("float"), HOURS))
 
 
 def checked_matrix(matrix: Column) -> Column:
-    """The matrix itself, or an error that names the admission if it has a missing hour or a null cell."""
-
-    def checked(bound: Column) -> Column:
-        whole = (F.size(bound) == HOURS) & (null_cells(bound) == 0)
-        problem = F.format_string("The matrix of admission %d has a missing hour or a null cell.", "hadm_id")
-        return F.when(whole, bound).otherwise(F.raise_error(problem))
-
-    return let(matrix, checked)
+    """The matrix itself, or an error that names the admission if it has a missing hour or a cell without a number."""
+    problem = F.format_string("The matrix of admission %d has a missing hour, or a null or NaN cell.", "hadm_id")
+    return F.when((F.size(matrix) == HOURS) & all_numbers(matrix), matrix).otherwise(F.raise_error(problem))
 
 
 def build_matrices(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFrame:
@@ -122,51 +113,24 @@ def build_matrices(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFram
 
     A ``static`` column, if there is one, is appended to every hour. Concepts without a column are ignored.
     """
-    matrix = _hourly_matrix(columns)
+    matrix = _matrix(columns, _complete)
     if "static" in rows.columns:
         matrix = append_to_rows(matrix, F.col("static").cast("array<float>"))
-    return rows.withColumn("sequence", checked_matrix(matrix)).drop("series", "static")
+    built = rows.withColumn("sequence", matrix).drop("series", "static")
+    return built.withColumn("sequence", checked_matrix(F.col("sequence")))
 
 
 def matrices_by_stage(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFrame:
     """Three rows per admission, with ``sequence`` as it stands at ``stage`` averaged, filled and imputed."""
-    points = F.transform(_literal([column.concept for column in columns], "string"), _points_of)
 
-    def partial(expand) -> Column:
-        return transpose(F.transform(points, lambda found: F.coalesce(expand(found), fills.empty_series())), HOURS)
+    def unfinished(expand: Callable[[Column], Column]) -> Column:
+        return _matrix(columns, lambda points, _: F.coalesce(expand(points), fills.empty_series()).cast("array<float>"))
 
     stage = F.col("stage")
     sequence = (
-        F.when(stage == "averaged", partial(fills.unfilled))
-        .when(stage == "filled", partial(fills.filled))
-        .otherwise(_hourly_matrix(columns))
+        F.when(stage == "averaged", unfinished(fills.unfilled))
+        .when(stage == "filled", unfinished(fills.filled))
+        .otherwise(_matrix(columns, _complete))
     )
-    staged = rows.withColumn("stage", F.explode(F.lit(list(STAGES))))
+    staged = rows.withColumn("stage", F.explode(constant(STAGES, "string")))
     return staged.withColumn("sequence", sequence).drop("series")
-
-
-def to_sparse(dataset: DataFrame) -> DataFrame:
-    """Replace ``sequence`` by ``steps``, ``width``, its non-zero ``cells`` and a ``checksum`` of the dense form."""
-    zero = F.lit(0).cast("float")
-    flushed = F.transform(
-        "sequence", lambda row: F.transform(row, lambda cell: F.when(F.abs(cell) < ZERO_BELOW, zero).otherwise(cell))
-    )
-    dense = F.col("dense")
-    return with_column_once(dataset, "dense", flushed).select(
-        *dataset.drop("sequence").columns,
-        F.size(dense).alias("steps"),
-        F.size(dense[0]).alias("width"),
-        sparse_cells(dense).alias("cells"),
-        F.xxhash64(dense).alias("checksum"),
-    )
-
-
-def to_dense(sparse: DataFrame) -> DataFrame:
-    """Undo ``to_sparse``; fail if a restored matrix does not match its checksum."""
-
-    def verified(matrix: Column) -> Column:
-        problem = F.lit("A restored matrix differs from the one that was stored.")
-        return F.when(F.xxhash64(matrix) == F.col("checksum"), matrix).otherwise(F.raise_error(problem))
-
-    restored = let(dense_matrix(F.col("cells"), F.col("steps"), F.col("width")), verified)
-    return sparse.withColumn("sequence", restored).drop("steps", "width", "cells", "checksum")

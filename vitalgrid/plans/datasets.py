@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.operators import cleaning, matrices, staging
+from vitalgrid.functions.arrays import constant
+from vitalgrid.operators import cleaning, matrices, sparse, staging
 from vitalgrid.plans.features import (
     TEMPORAL_AND_STATIC,
     TEMPORAL_ONLY,
@@ -59,11 +60,9 @@ def combined_dataset(spark: SparkSession, source_dir: str, output_dir: str | Non
 def approx_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices scaled by estimated percentiles, which every row lists."""
     rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY, exact=False)
-    estimates = [
-        F.lit([getattr(column, name) for column in state.hourly]).cast("array<double>").alias(name)
-        for name in ("q05", "q95")
-    ]
-    return _store(rows, state, output_dir, "temporal_only_estimated").select("hadm_id", "label", *estimates, "sequence")
+    q05 = constant((column.q05 for column in state.hourly), "double").alias("q05")
+    q95 = constant((column.q95 for column in state.hourly), "double").alias("q95")
+    return _store(rows, state, output_dir, "temporal_only_estimated").select("hadm_id", "label", q05, q95, "sequence")
 
 
 def legacy_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,8 +78,8 @@ def sparse_dataset(spark: SparkSession, source_dir: str, output_dir: str | None
     rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_and_static_sparse") as version:
         state.save(spark, version.path)
-        stored = write_rows(matrices.to_sparse(rows), version)
-        matrices.to_dense(stored).write.format("noop").mode("append").save()
+        stored = write_rows(sparse.to_sparse(rows, state.width), version)
+        sparse.to_dense(stored).write.format("noop").mode("append").save()
     return stored.drop("checksum")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.functions import series as fills
+from vitalgrid.functions.arrays import constant
 from vitalgrid.functions.times import HOUR_SECONDS, floor_bin
 from vitalgrid.operators import binning, cleaning, matrices, scaling, staging
 from vitalgrid.plans.features import HourlyInputs, clean_rows, cohort, stored_measurements
@@ -60,9 +61,11 @@ def hourly_means(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_means_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lay out scaled hourly means as one row per admission and concept, with columns ``h0`` to ``h47``."""
     measurements = stored_measurements(_clean(spark, source_dir))
-    scaled = scaling.scale_by_quantiles(measurements, scaling.fit_quantiles(measurements))
-    wide = scaled.groupBy("hadm_id", "concept").pivot("hour_bin", list(range(HOURS))).avg("scaled")
-    return wide.toDF("hadm_id", "concept", *[f"h{hour}" for hour in range(HOURS)])
+    # Hour 48 stays in, so that a concept seen only then still gets its row.
+    cells = binning.binned_means(measurements, binning.CELL_KEYS)
+    scaled = scaling.scale_by_quantiles(cells, scaling.fit_quantiles(measurements), "mean_value")
+    series = binning.concept_series(scaled, "scaled").withColumn("hours", fills.unfilled(F.col("points")))
+    return series.selectExpr("hadm_id", "concept", *[f"hours[{hour}] AS h{hour}" for hour in range(HOURS)])
 
 
 def floor_binned_means(spark: SparkSession, source_dir: str, bin_hours: int = 12) -> DataFrame:
@@ -101,7 +104,7 @@ def concept_fill_means(spark: SparkSession, source_dir: str, output_dir: str | N
 
 def hourly_cell_maps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gather each admission's filled cells in one map keyed like ``Lactate_47``, and look that cell up."""
-    suffixes = F.lit([f"_{hour}" for hour in range(HOURS)])
+    suffixes = constant((f"_{hour}" for hour in range(HOURS)), "string")
     keys = F.transform(F.map_keys("series"), lambda concept: F.transform(suffixes, lambda end: F.concat(concept, end)))
     values = F.transform(F.map_values("series"), lambda points: fills.filled(points))
     return (

@@ -55,6 +55,18 @@ class AppendTable(_ChangeLog):
     def append(self, rows: DataFrame, change_id: str) -> None:
         self._apply(rows, change_id)
 
+    def append_unseen(self, rows: DataFrame, key: str, change_id: str) -> DataFrame:
+        """Append and return one copy of each row whose ``key`` the table lacks. Rows with equal keys are copies."""
+        if not self.has_change(change_id):
+            unseen = rows.select(self.columns).distinct()
+            if any(self._output.finished()):
+                unseen = materialize(unseen)
+                # Narrowing the table down first means that few new rows cost a scan of its keys, but no shuffle.
+                seen = self.read().select(key).join(unseen, key, "left_semi")
+                unseen = unseen.join(seen, key, "left_anti")
+            self.append(unseen, change_id)
+        return self.rows_of_change(change_id)
+
     def read(self) -> DataFrame:
         return self._scan(list(self._output.finished())).drop(_VERSION)
 

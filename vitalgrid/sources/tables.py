@@ -57,12 +57,14 @@ class SourceFolder:
         multiline = self.spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
         return read_csv(self.spark, path, schema, multiline)
 
-    def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows of a Parquet table as its files arrive."""
         path = self.path(name)
         if not path.lower().endswith(".parquet"):
             raise ValueError(f"Only Parquet tables can be streamed, not {path}.")
-        reader = self.spark.readStream.schema(TABLES[name].ddl).option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{files.literal(path[:-1])}[{path[-1]}]")
 

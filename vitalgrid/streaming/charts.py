@@ -14,11 +14,12 @@ from vitalgrid.plans.staging import BRIEF_COLUMNS
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
 from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.schemas import STAGED_CHART
-from vitalgrid.sources.scratch import materialize, output_folder
+from vitalgrid.sources.scratch import output_folder
 from vitalgrid.sources.tables import SourceFolder
 from vitalgrid.streaming.runner import CATCH_UP, Pace, run_stream
 
 _CHART_COLUMNS = ("row_id", "hadm_id", "itemid", "charttime", "valuenum")
+_READING_DDL = "row_id bigint, hadm_id bigint, concept string, hour_bin int, value double"
 
 
 def _arriving_rows(source: SourceFolder, pace: Pace) -> DataFrame:
@@ -47,18 +48,18 @@ def stream_hourly_means(
 ) -> DataFrame:
     """Keep hourly means current from a stream that delivers some rows late or more than once.
 
-    A repeat may come at any time, so the ids of usable rows are remembered for good, in the state store.
+    A repeat may come at any time, so the readings that were counted are kept for good. They go to a Parquet table,
+    which takes a few bytes per row and, unlike streaming state, merges a flood of copies before any shuffle.
     """
     source = SourceFolder(spark, source_dir)
     folder = f"{output_folder(spark, output_dir)}/live_hourly_means"
+    counted = AppendTable(spark, f"{folder}/counted_readings", _READING_DDL)
     means = hourly_means_table(spark, folder)
 
-    def apply(first_arrivals: DataFrame, change_id: str) -> None:
-        # Stored first, so that the state store sees the whole batch exactly once, also when the change is skipped.
-        fold_into_means(means, clean_rows(source, materialize(first_arrivals)), change_id)
+    def apply(batch: DataFrame, change_id: str) -> None:
+        fold_into_means(means, counted.append_unseen(clean_rows(source, batch), "row_id", change_id), change_id)
 
-    rows = _arriving_rows(source, pace).dropna().dropDuplicates(["row_id"]).drop("row_id")
-    run_stream(rows, apply, f"{folder}/checkpoint", pace)
+    run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
     return means.read().drop("origin")
 
 

@@ -16,10 +16,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Pace:
     """How much input a micro-batch takes, and how often to look for more, such as ``"1 minute"``.
 
-    Without ``poll_every``, a job works through the files that are there and then returns.
+    By default a job takes all waiting files in one batch, which reads its stored tables least often, and returns.
     """
 
-    max_batch_bytes: int = 64 * 2**30
+    max_batch_bytes: int | None = None
     poll_every: str | None = None
 
 
