@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, write_table
+from tests.support import assert_matches_sql, copy_tables, rows_of, run_sql, write_table
 from vitalgrid.plans import deliveries, deliveries_sql
 
 NOON = datetime(2201, 1, 1, 12)
@@ -32,8 +32,8 @@ def deliver(folder, *numbers):
     for number in numbers:
         name, day, lines = FILES[number]
         place = {"file_name": name, "delivered_at": datetime(2202, 1, day)}
-        rows = [place | {"line_id": 100 * number + n, "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
-        write_table(folder, "chart_lines", rows)
+        rows = [{"line_id": 100 * number + n, "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
+        write_table(folder, "chart_lines", [place | row for row in rows])
     return str(folder)
 
 
@@ -75,8 +75,14 @@ def test_merge_gives_the_same_rows_in_any_order(spark, tmp_path, arrivals):
     ]
 
 
-def test_refreshing_twice_counts_late_rows_once(spark, data_dir, tmp_path):
-    folder = data_dir / "sf0.001"
-    for _ in range(2):
-        means = deliveries.refresh_hourly_means(spark, str(folder), tmp_path)
-    assert_matches_sql(means, deliveries_sql.REFRESH_HOURLY_MEANS, folder)
+def test_each_refresh_counts_every_late_row_once(spark, data_dir, tmp_path):
+    whole = data_dir / "sf0.001"
+    source = copy_tables(whole, tmp_path / "source", without=("chartevents",))
+    held_back = "coalesce(storetime > charttime + INTERVAL 3 DAYS, false)"
+    for arriving in (f"NOT {held_back}", held_back):
+        rows = run_sql(f"SELECT * FROM chartevents WHERE {arriving}", whole)
+        assert rows.num_rows > 0
+        write_table(source, "chartevents", rows)
+        deliveries.refresh_hourly_means(spark, source, tmp_path)
+    means = deliveries.refresh_hourly_means(spark, source, tmp_path)
+    assert_matches_sql(means, deliveries_sql.REFRESH_HOURLY_MEANS, whole)

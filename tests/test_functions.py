@@ -22,7 +22,8 @@ def check(spark, expression, expected: dict, data_type="string"):
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     good = {"12": 12.0, "  +1.5 ": 1.5, "-.5": -0.5, "5.": 5.0, "9600e-2": 96.0, "1E3": 1000.0, "007": 7.0}
-    bad = ["", " ", ".", "-", "1e", "1e999", "-1e999", "NaN", "Infinity", "1f", "1d", "0x1p3", "12,5", "９８", "1\n", "\t1"]
+    bad = ["", " ", ".", "-", "1e", "1e999", "-1e999", "NaN", "Infinity"]
+    bad += ["1f", "1d", "0x1p3", "12,5", "９８", "1\n", "\t1"]
     check(spark, parsing.to_number, good | dict.fromkeys([*bad, None]))
 
 
@@ -32,7 +33,7 @@ def test_ids_are_up_to_18_plain_digits(spark):
 
 
 def test_times_must_be_real_and_exactly_formatted(spark):
-    good = {"2204-02-29 23:59:59": datetime(2204, 2, 29, 23, 59, 59), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
+    good = {text: datetime.fromisoformat(text) for text in ("2204-02-29 23:59:59", "2024-03-10 02:30:00")}
     bad = ["2200-02-29 00:00:00", "2201-01-01 24:00:00", "2201-01-01T00:00:00", "2201-1-1 00:00:00", "2201-01-01"]
     check(spark, parsing.to_time, good | dict.fromkeys(bad))
 
@@ -107,7 +108,8 @@ def test_fills_agree_with_pandas(spark, observations):
 
 
 def test_padding_adds_zeros_and_cuts_nothing(spark):
-    padded = evaluate(spark, lambda m: arrays.pad_matrix(m, F.lit(3), F.lit(2)), [[[7], [1, 2, 3]]], "array<array<int>>")
+    ragged = [[7], [1, 2, 3]]
+    padded = evaluate(spark, lambda m: arrays.pad_matrix(m, F.lit(3), F.lit(2)), [ragged], "array<array<int>>")
     assert padded == [[[7, 0], [1, 2, 3], [0, 0]]]
 
 

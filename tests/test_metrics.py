@@ -17,7 +17,8 @@ def write_log(folder, groups: dict[tuple, list[tuple]]) -> str:
 
 
 def with_recalls(alive_hits, alive, dead_hits, dead):
-    return [(0, 0.0, float(n >= alive_hits)) for n in range(alive)] + [(1, 0.0, float(n < dead_hits)) for n in range(dead)]
+    survivors = [(0, 0.0, float(n >= alive_hits)) for n in range(alive)]
+    return survivors + [(1, 0.0, float(n < dead_hits)) for n in range(dead)]
 
 
 def test_report_on_ten_samples(spark, tmp_path):

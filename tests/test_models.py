@@ -7,7 +7,7 @@ import pytest
 from tests.support import pairwise_auc, run_sql
 from vitalgrid.models import gru, passes, recurrent
 from vitalgrid.models.base import DivergedError
-from vitalgrid.models.pooled import PooledLogistic
+from vitalgrid.models.logistic import PooledLogistic
 from vitalgrid.models.recurrent import Recurrent
 from vitalgrid.plans import datasets_sql, scoring
 from vitalgrid.sources.small_tables import small_table
@@ -99,7 +99,7 @@ def samples_table(spark, matrices, labels):
 
 
 def trained(architecture, table, max_epochs):
-    with passes.cached_shards(table, table.count(), architecture.encode) as shards:
+    with passes.cached_shards(table, 4, architecture.encode) as shards:
         return architecture.train(shards, 2, max_epochs)
 
 
@@ -112,7 +112,7 @@ def test_training_learns_and_ignores_layout(spark, architecture, monkeypatch):
     margins = architecture.margins(trained(architecture, table, 3)[-1], held_out)
     assert pairwise_auc(labels[200:], margins) > 0.95
 
-    monkeypatch.setattr(passes, "MAX_PARTIALS_FETCHED", 1)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
     again = trained(architecture, table.repartition(5), 3)[-1]
     np.testing.assert_allclose(architecture.margins(again, held_out), margins, atol=1e-6)
 

@@ -41,9 +41,8 @@ def test_no_patient_is_on_both_sides(spark, data_dir):
 
 def test_batches_do_not_depend_on_layout(spark, any_size):
     samples = spark.range(10).select("id", (F.col("id") % 2).alias("label"), F.array(F.array("id")).alias("sequence"))
-    first, second = (
-        rows_of(pack_batches(rows, "id", draw("id", "shuffle", 0), size=4)) for rows in (samples, samples.repartition(3))
-    )
+    order = draw("id", "shuffle", 0)
+    first, second = (rows_of(pack_batches(rows, "id", order, size=4)) for rows in (samples, samples.repartition(3)))
     assert first == second
     assert [len(batch[1]) for batch in first] == [4, 4, 2]
 

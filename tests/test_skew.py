@@ -27,8 +27,8 @@ def test_salting_does_not_change_a_join(spark, nothing_is_small, how):
     keys = [1] * 60 + [None] * 30 + [9] * 30 + [2, 3, 4]
     rows = small_table(spark, [(key, "same") for key in keys], "key bigint, payload string")
     lookup = small_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (7, "e")], "key bigint, found string")
-    hot_keys = find_hot_keys(rows, ["key"], min_rows=30)
-    assert len(hot_keys) == 3
+    hot_keys = find_hot_keys(rows, ["key"], rows_per_task=10)
+    assert sorted(hot_keys.values()) == [3, 3, 6]
     assert rows_of(salted_join(rows, lookup, ["key"], how, hot_keys)) == rows_of(rows.join(lookup, "key", how))
 
 

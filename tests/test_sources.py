@@ -4,28 +4,54 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings, write_files
+from vitalgrid.sources import csv_files
 from vitalgrid.sources.csv_files import read_csv, read_written_csv, write_csv
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
 from vitalgrid.sources.outputs import Output, load_table, save_table
 from vitalgrid.sources.schemas import TableSchema
 from vitalgrid.sources.scratch import materialize, shared_folder
 from vitalgrid.sources.small_tables import collect_small, small_table
-from vitalgrid.sources.tables import MULTILINE_SETTING, SourceFolder, open_splits
+from vitalgrid.sources.tables import SourceFolder, open_splits
 
 NOTES = TableSchema({"id": "bigint", "at": "timestamp_ntz", "text": "string"}, optional=("at",))
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+def awkward_notes():
     awkward = ['"', ",", "\n", "\r", " ", "\\", "é", "#"]
     texts = [None] + ["".join(marks) for length in range(4) for marks in itertools.product(awkward, repeat=length)]
-    rows = [(2**40 + number, datetime(2201, 3, 8, 2, 30, 0, number), text) for number, text in enumerate(texts)]
+    return [(2**40 + number, datetime(2201, 3, 8, 2, 30, 0, number), text) for number, text in enumerate(texts)]
+
+
+@pytest.fixture
+def every_file_is_huge(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "HUGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
+        yield
+
+
+def test_any_text_survives_csv(spark, tmp_path):
     folder = str(tmp_path / "notes")
-    write_csv(small_table(spark, rows, NOTES.ddl), folder)
-    assert rows_of(read_written_csv(spark, folder, NOTES)) == rows
-    assert rows_of(read_csv(spark, folder, NOTES)) == rows
+    write_csv(small_table(spark, awkward_notes(), NOTES.ddl), folder)
+    assert rows_of(read_written_csv(spark, folder, NOTES)) == awkward_notes()
+    assert rows_of(read_csv(spark, folder, NOTES)) == awkward_notes()
+
+
+def test_any_text_survives_a_split_through_its_file(spark, tmp_path, every_file_is_huge, nothing_is_small):
+    folder = str(tmp_path / "notes")
+    write_csv(small_table(spark, awkward_notes(), NOTES.ddl).coalesce(2), folder)
+    assert rows_of(read_csv(spark, folder, NOTES)) == awkward_notes()
+
+
+def test_huge_file_may_end_lines_with_returns_but_not_hold_a_stray_quote(spark, tmp_path, every_file_is_huge):
+    # The second file is corrupted on purpose.
+    write_files(tmp_path, {"good.csv": 'id,text\r\n1,"a\r\n\r\nb"\r\n\r\n2,c\r\n', "bad.csv": 'id,text\n1,a"\n2,b"\n'})
+    assert rows_of(read_csv(spark, f"{tmp_path}/good.csv", NOTES), "id", "text") == [(1, "a\r\n\r\nb"), (2, "c")]
+    with pytest.raises(SparkRuntimeException, match="stray"):
+        read_csv(spark, f"{tmp_path}/bad.csv", NOTES).collect()
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
@@ -49,17 +75,15 @@ def test_missing_column_or_table_is_an_error(spark, tmp_path):
         source.table("admissions")
 
 
-def test_one_large_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
-    folder = write_files(tmp_path, {"ICUSTAYS.csv": "HADM_ID,LOS\n" + "1,2.5\n" * 5000})
-    with settings(spark, {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "8192"}):
-        stays = SourceFolder(spark, folder).table("icustays")
-        sizes = stays.groupBy(F.spark_partition_id()).count().collect()
+def test_huge_file_is_read_by_many_tasks(spark, tmp_path, every_file_is_huge):
+    folder = write_files(tmp_path, {"ICUSTAYS.csv": "HADM_ID,LOS\n" + '1,"2.5"\n' * 5000})
+    sizes = SourceFolder(spark, folder).table("icustays").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1 and sum(size["count"] for size in sizes) == 5000
 
 
 def test_built_in_item_rules_equal_the_supplied_ones(spark, data_dir, tmp_path):
-    built_in, supplied = (SourceFolder(spark, folder).table("item_rules") for folder in (tmp_path, data_dir / "sf0.001"))
-    assert rows_of(built_in) == rows_of(supplied)
+    built_in, supplied = (SourceFolder(spark, folder) for folder in (tmp_path, data_dir / "sf0.001"))
+    assert rows_of(built_in.table("item_rules")) == rows_of(supplied.table("item_rules"))
 
 
 def test_two_splits_may_not_share_a_folder(spark):

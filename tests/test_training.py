@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from tests import ward
 from tests.support import assert_same_table, copy_tables, pairwise_auc, run_sql, write_files, write_table
-from vitalgrid.models import linear
+from vitalgrid.models import visit_codes
 from vitalgrid.plans import datasets_sql, scoring, training, visits, visits_sql
 from vitalgrid.plans.experiment import SavedModel
 
@@ -52,7 +52,8 @@ def test_test_labels_take_no_part_in_the_three_way_experiment(spark, data_dir, t
     in_test = pc.is_in(admissions["hadm_id"], pa.array(scores.index[scores.split == "test"]))
     flipped = pc.if_else(in_test, pc.subtract(1, flag), flag).cast(pa.int32())
     source = copy_tables(folder, tmp_path / "flipped", without=("admissions",))
-    write_table(source, "admissions", admissions.drop("hospital_expire_flag").append_column("hospital_expire_flag", flipped))
+    relabelled = admissions.drop("hospital_expire_flag").append_column("hospital_expire_flag", flipped)
+    write_table(source, "admissions", relabelled)
     again = training.train_three_way_model(spark, str(source)).toPandas().set_index("hadm_id").sort_index()
     pd.testing.assert_frame_equal(again.drop(columns="label"), scores.drop(columns="label"), rtol=1e-7)
 
@@ -66,7 +67,8 @@ def test_recurrent_network_learns_and_is_saved_like_the_supplied_ones(spark, dat
     assert auc_of(scores, "validation") == pytest.approx(curve.score_auc.max(), abs=1e-4)
 
     def layout(table):
-        return list(table.columns), {row.layer: (np.stack(row.weights).shape, len(row.bias)) for row in table.itertuples()}
+        shapes = {row.layer: (np.stack(row.weights).shape, len(row.bias)) for row in table.itertuples()}
+        return list(table.columns), shapes
 
     supplied = pd.read_parquet(folder / "gru_weights.parquet").query("model_name == 'temporal_only'")
     assert layout(stored(tmp_path, "model/*/weights")) == layout(supplied)
@@ -76,7 +78,7 @@ def test_saved_combined_network_scores_raw_rows_as_in_training(spark, data_dir,
     folder = str(data_dir / "sf0.01")
     scores = training.train_combined_gru_model(spark, folder, tmp_path)
     assert auc_of(scores.toPandas(), "validation") >= 0.7
-    again = scoring.score_admissions(spark, folder, f"{tmp_path}/models/gru_combined/model")
+    again = scoring.score_admissions(spark, folder, f"{tmp_path}/models/temporal_and_static-gru-two_way/model")
     again = again.join(scores, "hadm_id", "left_semi")
     assert_same_table(*(side.select("hadm_id", "score").toArrow() for side in (again, scores)))
 
@@ -87,10 +89,12 @@ def test_saved_model_scores_new_admissions(spark, data_dir, tmp_path):
     assert set(scores.split) == {"validation", "test"}
     assert pairwise_auc(scores.label, scores.score) >= 0.75
 
-    ((weights, bias),) = SavedModel.load(spark, f"{tmp_path}/models/train_folder/model").layers.values()
+    model = SavedModel.load(spark, f"{tmp_path}/models/temporal_only-logistic-folders/model")
+    ((weights, bias),) = model.layers.values()
     for sample in run_sql(f"{datasets_sql.TRAIN_FITTED_DATASET} WHERE split <> 'train'", folder).to_pylist():
         daily = np.arcsinh(sample["sequence"]).reshape(2, 24, -1).mean(axis=1).ravel()
-        assert scores.score[sample["hadm_id"]] == pytest.approx(1 / (1 + np.exp(-weights[0] @ daily - bias[0])), abs=1e-6)
+        margin = weights[0] @ daily + bias[0]
+        assert scores.score[sample["hadm_id"]] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-6)
 
 
 def test_baseline_reaches_the_least_objective(spark, data_dir):
@@ -126,4 +130,4 @@ def test_visit_model_learns_and_reloads(spark, data_dir, tmp_path):
     (saved,) = tmp_path.glob("models/visits/model/*")
     assert_same_table(pq.read_table(saved / "vocabulary"), run_sql(visits_sql.CODE_VOCABULARY, folder))
     reloaded = PipelineModel.load(str(saved / "classifier"))
-    assert_same_table(linear.score_visits(visits.visit_dataset(spark, str(folder)), reloaded).toArrow(), scores)
+    assert_same_table(visit_codes.score(visits.visit_dataset(spark, str(folder)), reloaded).toArrow(), scores)

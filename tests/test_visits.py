@@ -36,7 +36,8 @@ def test_three_csv_folders_become_sequences(spark, folders, tmp_path):
 
 
 def test_extending_keeps_ids_and_is_idempotent(spark, folders, tmp_path):
-    expected = [(*entry, False) for entry in TRAIN_VOCABULARY] + [("diagnosis", "428", 7, True), ("drug", "999", 8, True)]
+    expected = [(*entry, False) for entry in TRAIN_VOCABULARY]
+    expected += [("diagnosis", "428", 7, True), ("drug", "999", 8, True)]
     for _ in range(2):
         assert rows_of(visits.extend_vocabulary(spark, tmp_path, tmp_path / "out", split="test")) == sorted(expected)
 

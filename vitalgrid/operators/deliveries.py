@@ -24,8 +24,9 @@ _READERS = {"row_id": to_id, "hadm_id": to_id, "itemid": lambda text: text, "cha
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its first line, the column ``names`` in lower case, and the position of each chart column."""
     first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line_text").alias("header_text"))
-    named = first.withColumn("names", F.transform(csv_fields(F.col("header_text")), lambda name: F.lower(unquote(name))))
-    return named.withColumns({f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in _READERS})
+    names = F.transform(csv_fields(F.col("header_text")), lambda name: F.lower(unquote(name)))
+    positions = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in _READERS}
+    return first.withColumn("names", names).withColumns(positions)
 
 
 def _split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.arrays import constant
 from vitalgrid.operators.planning import is_small
 from vitalgrid.sources.scratch import materialize
 
-HOT_KEY_ROWS = 200_000
+ROWS_PER_TASK = 50_000
 MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_PER_TASK = 25
 _SALT = "_salt"
 
 
@@ -30,18 +31,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """Hashes of the keys that hold about ``min_rows`` rows or more, estimated from a sample of the key columns.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> dict[int, int]:
+    """The hashes of the keys with more than ``rows_per_task`` rows, each with the number of tasks that it needs.
 
-    Only the heaviest ``MAX_HOT_KEYS`` are listed; any other key holds under a thousandth of the rows.
+    Sizes are estimated from a sample of the key columns. Only the heaviest ``MAX_HOT_KEYS`` are listed; any other
+    key holds under a thousandth of the rows, and is joined in the ordinary way.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in heaviest.collect()]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    tasks = F.ceil(F.count("*") / (rows_per_task * fraction)).alias("tasks")
+    sized = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).agg(tasks)
+    return dict(sized.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS).collect())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list[int]) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: dict[int, int]) -> DataFrame:
     """A shuffle join that spreads each hot key's rows and repeats its lookup rows to meet them.
 
     The result is the same for any ``hot_keys``. The salt is the number of the partition that a row comes from:
@@ -49,8 +51,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, h
     """
     if not hot_keys:
         return rows.join(lookup, keys, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise TypeError(f"Both sides must have the same types for {keys}, or equal keys would hash differently.")
+    key_hash = F.xxhash64(*keys)
+    tasks_by_hash = F.map_from_arrays(constant(hot_keys, "bigint"), constant(hot_keys.values(), "int"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(key_hash.isin(*hot_keys), F.least(tasks_by_hash[key_hash], F.lit(partitions))).otherwise(1)
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % ways)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)

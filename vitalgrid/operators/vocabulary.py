@@ -22,7 +22,7 @@ VOCABULARY_DDL = "domain string, code string, code_id int"
 
 
 def raw_codes(table: Callable[[str], DataFrame]) -> DataFrame:
-    """The three code tables, fetched through ``table``, as one: ``(split, domain, row_id, subject_id, hadm_id, code)``."""
+    """The three code tables that ``table`` gives, as ``(split, domain, row_id, subject_id, hadm_id, code)``."""
     parts = [
         table(name).select(
             F.col("folder").alias("split"),

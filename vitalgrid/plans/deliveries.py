@@ -13,7 +13,7 @@ from vitalgrid.operators import binning, deliveries
 from vitalgrid.plans.features import clean_rows
 from vitalgrid.sources.incremental import KeyedTable
 from vitalgrid.sources.outputs import save_table
-from vitalgrid.sources.scratch import output_folder
+from vitalgrid.sources.scratch import materialize, output_folder
 from vitalgrid.sources.tables import SourceFolder
 
 LATE_AFTER_HOURS = 24
@@ -73,27 +73,27 @@ def merge_chart_deliveries(spark: SparkSession, source_dir: str, output_dir: str
     return chart.read().select("row_id", *deliveries.CHART_VALUES, "origin")
 
 
-def hourly_means_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored hourly means under ``output_dir``."""
-    return KeyedTable(spark, f"{output_dir}/hourly_means", f"{binning.CELL_DDL}, origin string", binning.CELL_KEYS)
-
-
-def fold_into_means(means: KeyedTable, measurements: DataFrame, delivery_id: str) -> None:
-    """Add a delivery of clean measurements to the cells it touches. The same ``delivery_id`` counts only once."""
-    cells = binning.hourly_cells(measurements).withColumn("origin", F.lit("inserted"))
-    means.merge(cells, lambda parts: binning.pool_cells(parts, _merged_origin()), delivery_id)
-
-
 def refresh_hourly_means(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the hourly means of rows recorded on time, then fold in those recorded more than a day late."""
+    """Fold chart rows that were recorded more than a day late into the stored hourly means.
+
+    The first run stores the means of the rows recorded on time. Every run then rebuilds just the cells that late
+    rows touch, from those stored means and all late rows so far, so no row can count twice.
+    """
     source = SourceFolder(spark, source_dir)
     chart = source.table("chartevents")
     deadline = F.col("charttime") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    late = F.coalesce(F.col("storetime") > deadline, F.lit(False))
+    is_late = F.coalesce(F.col("storetime") > deadline, F.lit(False))
+    path = f"{output_folder(spark, output_dir)}/hourly_means"
+    means = KeyedTable(spark, path, f"{binning.CELL_DDL}, origin string", binning.CELL_KEYS)
+
+    def cells(rows: DataFrame, origin: str) -> DataFrame:
+        return binning.hourly_cells(clean_rows(source, rows)).withColumn("origin", F.lit(origin))
 
-    means = hourly_means_table(spark, output_folder(spark, output_dir))
     if not means.has_change(_FIRST_LOAD):
-        on_time = binning.hourly_cells(clean_rows(source, chart.where(~late)))
-        means.upsert(on_time.withColumn("origin", F.lit("kept")), _FIRST_LOAD)
-    fold_into_means(means, clean_rows(source, chart.where(late)), "late-rows")
+        means.upsert(cells(chart.where(~is_late), "kept"), _FIRST_LOAD)
+    delivery = source.fingerprint("chartevents")
+    if not means.has_change(delivery):
+        late = materialize(cells(chart.where(is_late), "inserted"))
+        on_time = means.rows_of_change(_FIRST_LOAD).join(late, means.keys, "left_semi")
+        means.upsert(binning.pool_cells(on_time.unionByName(late), _merged_origin()), delivery)
     return means.read()

@@ -9,6 +9,7 @@ from vitalgrid.operators import sampling, staging
 from vitalgrid.operators.sampling import BATCH_SIZE
 from vitalgrid.plans.datasets import temporal_dataset
 from vitalgrid.plans.visits import visit_dataset
+from vitalgrid.sources.scratch import materialize
 from vitalgrid.sources.tables import SourceFolder
 
 
@@ -26,7 +27,8 @@ def split_admissions(spark: SparkSession, source_dir: str, seed: int = 0) -> Dat
 def split_by_patient(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """Split the labelled admissions' patients exactly 80/20, so that no patient falls on both sides."""
     labelled = _labelled_admissions(spark, source_dir)
-    split = sampling.fit_split(labelled.select("subject_id").distinct(), "subject_id", sampling.TWO_WAY, seed)
+    patients = materialize(labelled.select("subject_id").distinct())
+    split = sampling.fit_split(patients, "subject_id", sampling.TWO_WAY, seed)
     return labelled.select("hadm_id", "subject_id", "label", split.alias("split"))
 
 

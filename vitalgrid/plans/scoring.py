@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalgrid.models import recurrent
 from vitalgrid.models.base import score_matrices
 from vitalgrid.models.layers import Layers, read_layers
-from vitalgrid.models.pooled import PooledLogistic
+from vitalgrid.models.logistic import PooledLogistic
 from vitalgrid.operators import binning, cleaning, staging
 from vitalgrid.plans.datasets import fitted_variant, folder_samples
 from vitalgrid.plans.experiment import Experiment, SavedModel
@@ -62,6 +62,6 @@ def saved_model_scores(spark: SparkSession, source_dir: str, output_dir: str | N
     output_dir = output_folder(spark, output_dir)
     source = SourceFolder(spark, source_dir)
     samples, state = folder_split_samples(source)
-    experiment = Experiment("train_folder", PooledLogistic())
+    experiment = Experiment(f"{TEMPORAL_ONLY}-logistic-folders", PooledLogistic())
     experiment.train(samples.where(F.col("split") == "train"), state, source, output_dir)
     return score_admissions(spark, source_dir, experiment.model_dir(output_dir), output_dir, skip_folder="train")

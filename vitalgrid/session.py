@@ -13,7 +13,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # A row is often a whole matrix, so Arrow batches are bounded by bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # One job compiles more classes than the default cache holds, and each epoch or micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,22 +9,26 @@ import csv
 import functools
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.sources import files
+from vitalgrid.sources.csv_records import has_line_breaks_in_fields, read_records
 from vitalgrid.sources.schemas import TableSchema
 from vitalgrid.sources.small_tables import small_table
 
-# A file whose fields may hold line breaks is read by one task, so written files are kept to this many rows.
-ROWS_PER_FILE = 1_000_000
+# Spark gives a file whose fields may hold line breaks to a single task. So written files are kept short, and huge
+# files from elsewhere are read in another way.
+ROWS_PER_FILE = 500_000
+HUGE_FILE_BYTES = 256 * 2**20
 HEADER_READERS = 32
 
 # Spark reads its null text, by default the empty string, as null even when quoted. Unicode reserves these
 # two characters for internal use, so naming them instead leaves only unquoted empty fields null.
-_NULL_TEXT = "\ufdd0\ufdd1"
+_READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0\ufdd1"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -35,48 +39,58 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: TableSchema, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read a CSV file, or a folder of them, binding each file's columns by its own header.
 
     Header case, column order and extra columns do not matter. A value that does not fit its type is null.
-    Pass ``multiline=False`` if no field holds a line break: Spark can then split one huge file among many tasks.
+    A huge file is shared among many tasks, even if its fields hold line breaks.
     """
-    layouts = _files_by_header(spark, path)
-    if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [path])
-    parts = [_read_layout(spark, paths, header, schema, multiline) for header, paths in layouts.items()]
+    paths = sorted(unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles())
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        layouts = list(pool.map(functools.partial(_layout, spark), paths))
+    groups = defaultdict(list)
+    for file_path, layout in zip(paths, layouts):
+        if layout is not None:
+            groups[layout].append(file_path)
+    parts = [_read_files(spark, members, layout, schema) for layout, members in groups.items()]
     return functools.reduce(DataFrame.union, parts) if parts else small_table(spark, [], schema.ddl)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """Read back what ``write_csv`` wrote from rows of ``schema``, without opening each file for its header first."""
-    return _read_layout(spark, [folder], tuple(schema.types), schema, multiline=True)
+    return _read_files(spark, [folder], _Layout(tuple(schema.types), huge=False), schema)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    paths = sorted(unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles())
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        lines = list(pool.map(functools.partial(files.first_line, spark), paths))
-    layouts = defaultdict(list)
-    for file_path, line in zip(paths, lines):
-        if line is not None:
-            names = next(csv.reader([line.removeprefix("\ufeff")]))
-            layouts[tuple(name.strip().lower() for name in names)].append(file_path)
-    return layouts
-
-
-def _read_layout(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: TableSchema, multiline: bool
-) -> DataFrame:
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    huge: bool
+
+
+def _layout(spark: SparkSession, path: str) -> _Layout | None:
+    line = files.first_line(spark, path)
+    if line is None:
+        return None
+    names = next(csv.reader([line.removeprefix("\ufeff")]))
+    # A gzip file can only be read from its start, however large it is.
+    huge = files.byte_size(spark, path) > HUGE_FILE_BYTES and not path.endswith(".gz")
+    return _Layout(tuple(name.strip().lower() for name in names), huge)
+
+
+def _read_files(spark: SparkSession, paths: list[str], layout: _Layout, schema: TableSchema) -> DataFrame:
+    header = layout.header
     missing = [name for name in schema.types if name not in header and name not in schema.optional]
     if missing:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
-    positions = ", ".join(f"field_{number} string" for number in range(len(header)))
     patterns = [files.literal(path) for path in paths]
-    fields = spark.read.csv(patterns, positions, header=True, escape='"', multiLine=multiline, nullValue=_NULL_TEXT)
+    positions = ", ".join(f"field_{number} string" for number in range(len(header)))
+    if layout.huge and has_line_breaks_in_fields(spark, patterns):
+        parsed = F.from_csv("record", positions, _READ_OPTIONS)
+        fields = read_records(spark, patterns).select(F.inline(F.array(parsed)))
+    else:
+        fields = spark.read.csv(patterns, positions, header=True, multiLine=not layout.huge, **_READ_OPTIONS)
 
-    def bound(name: str, data_type: str):
-        text = F.col(f"field_{header.index(name)}") if name in header else F.lit(None)
-        return text.try_cast(data_type).alias(name)
+    def bound(name: str, data_type: str) -> str:
+        text = f"field_{header.index(name)}" if name in header else "NULL"
+        return f"try_cast({text} AS {data_type}) AS {name}"
 
-    return fields.select([bound(name, data_type) for name, data_type in schema.types.items()])
+    return fields.selectExpr(*[bound(name, data_type) for name, data_type in schema.types.items()])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalgrid.sources import files
 from vitalgrid.sources.outputs import Output, Version
 
 # A reader decodes up to 4,096 rows at once but never more than a row group, and a row here is a whole matrix.

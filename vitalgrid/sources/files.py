@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,13 +52,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A newly made folder of a unique name. It goes when it is closed, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

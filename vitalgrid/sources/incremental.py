@@ -1,7 +1,12 @@
-"""Parquet tables that grow by named changes. Applying a change again does nothing, which makes retries safe."""
+"""Parquet tables that grow by named changes. Applying a change again does nothing, which makes retries safe.
+
+A change writes only its own rows, as a new version of an ``Output``. Changes are folded into a snapshot once they
+add up to half the size of the last one, or once there are too many to read quickly.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +18,40 @@ from vitalgrid.sources.outputs import Output, Version
 from vitalgrid.sources.scratch import materialize
 from vitalgrid.sources.small_tables import small_table
 
-MIN_CHANGES_TO_COMPACT = 4
+MIN_CHANGES_PER_SNAPSHOT = 4
+MAX_CHANGES_PER_SNAPSHOT = 200
 _SNAPSHOT = "snapshot"
 _VERSION = "table_version"
 
 
-class _ChangeLog:
+class _IncrementalTable(ABC):
+    """An instance sees the table as it was when opened, plus its own changes."""
+
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         self.spark = spark
         self.columns = StructType.fromDDL(ddl).names
-        self._output = Output(spark, path)
         self._stored_ddl = f"{ddl}, {_VERSION} int"
+        self._output = Output(spark, path)
+        self._by_label: dict[str, Version] = {}
+        # The last snapshot, or else the first change, followed by all later changes.
+        self._live: list[Version] = []
+        for version in sorted(self._output.finished()):
+            self._note(version)
 
-    def _version_of(self, change_id: str) -> Version | None:
-        return next(self._output.finished(f"change-{change_id}"), None)
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
 
     def has_change(self, change_id: str) -> bool:
-        return self._version_of(change_id) is not None
+        return f"change-{change_id}" in self._by_label
 
     def rows_of_change(self, change_id: str) -> DataFrame:
         """The rows that an applied change wrote."""
-        return self._scan([self._version_of(change_id)]).drop(_VERSION)
+        return self._scan([self._by_label[f"change-{change_id}"]]).drop(_VERSION)
+
+    def _note(self, version: Version) -> None:
+        self._by_label[version.label] = version
+        self._live = [version] if version.label == _SNAPSHOT else [*self._live, version]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -43,15 +61,27 @@ class _ChangeLog:
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._output.new_version(label) as version:
             rows.select(*self.columns, F.lit(version.number).alias(_VERSION)).write.parquet(version.path)
+        self._note(version)
 
     def _apply(self, rows: DataFrame, change_id: str) -> None:
         if not self.has_change(change_id):
             self._write(rows, f"change-{change_id}")
+        if self._snapshot_is_due():
+            self._write(self.read(), _SNAPSHOT)
+
+    def _snapshot_is_due(self) -> bool:
+        if len(self._live) <= MIN_CHANGES_PER_SNAPSHOT:
+            return False
+        base, *changes = (files.byte_size(self.spark, version.path) for version in self._live)
+        return 2 * sum(changes) >= base or len(changes) >= MAX_CHANGES_PER_SNAPSHOT
 
 
-class AppendTable(_ChangeLog):
+class AppendTable(_IncrementalTable):
     """A table to which each change adds rows."""
 
+    def read(self) -> DataFrame:
+        return self._scan(self._live).drop(_VERSION)
+
     def append(self, rows: DataFrame, change_id: str) -> None:
         self._apply(rows, change_id)
 
@@ -59,7 +89,7 @@ class AppendTable(_ChangeLog):
         """Append and return one copy of each row whose ``key`` the table lacks. Rows with equal keys are copies."""
         if not self.has_change(change_id):
             unseen = rows.select(self.columns).distinct()
-            if any(self._output.finished()):
+            if self._live:
                 unseen = materialize(unseen)
                 # Narrowing the table down first means that few new rows cost a scan of its keys, but no shuffle.
                 seen = self.read().select(key).join(unseen, key, "left_semi")
@@ -67,30 +97,14 @@ class AppendTable(_ChangeLog):
             self.append(unseen, change_id)
         return self.rows_of_change(change_id)
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._output.finished())).drop(_VERSION)
-
 
-class KeyedTable(_ChangeLog):
-    """A table with one row per key. A change writes only the rows it touches.
-
-    Changes are folded into a new snapshot once they add up to half its size, so the cost of rewriting stays in
-    proportion to what came in.
-    """
+class KeyedTable(_IncrementalTable):
+    """A table with one row per key, in which a later change wins. Keys are never null."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
         super().__init__(spark, path, ddl)
         self.keys = list(keys)
 
-    def _live_versions(self) -> list[Version]:
-        """The last snapshot, or else the first change, followed by all later changes."""
-        versions = []
-        for version in self._output.finished():
-            versions.insert(0, version)
-            if version.label == _SNAPSHOT:
-                break
-        return versions
-
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The current rows; if ``touching`` is given, only those that match it in its columns, which are keys."""
 
@@ -98,13 +112,12 @@ class KeyedTable(_ChangeLog):
             rows = self._scan(versions)
             return rows if touching is None else rows.join(touching, touching.columns, "left_semi")
 
-        versions = self._live_versions()
-        base = scan(versions[:1])
-        if len(versions) <= 1:
+        base = scan(self._live[:1])
+        if len(self._live) <= 1:
             return base.select(self.columns)
-        changes = scan(versions[1:])
+        changes = scan(self._live[1:])
         untouched = base.join(changes, self.keys, "left_anti")
-        if len(versions) > 2:
+        if len(self._live) > 2:
             newest = F.max_by(F.struct(*self.columns), _VERSION)
             changes = changes.groupBy(self.keys).agg(newest.alias("newest")).select("newest.*")
         return untouched.select(self.columns).union(changes.select(self.columns))
@@ -112,21 +125,12 @@ class KeyedTable(_ChangeLog):
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Store ``rows``, one per key, in place of the rows with the same keys."""
         self._apply(rows, change_id)
-        base, *changes = self._live_versions()
-        if len(changes) >= MIN_CHANGES_TO_COMPACT:
-            changed_bytes = sum(files.byte_size(self.spark, change.path) for change in changes)
-            if 2 * changed_bytes >= files.byte_size(self.spark, base.path):
-                self.compact()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str) -> None:
         """Fold in ``rows``, one per key. ``combine`` reduces them and their stored partners to one row per key."""
         if self.has_change(change_id):
             return
-        if self._live_versions():
+        if self._live:
             incoming = materialize(rows.select(self.columns))
             rows = combine(incoming.unionByName(self.read(touching=incoming.select(self.keys))))
         self.upsert(rows, change_id)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, so that readers no longer resolve changes."""
-        self._write(self.read(), _SNAPSHOT)

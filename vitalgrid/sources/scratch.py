@@ -6,6 +6,9 @@ import functools
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,20 +38,33 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-@functools.cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/vitalgrid-scratch-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+def _new_scratch_folder(spark: SparkSession) -> files.TransientFolder:
+    return files.TransientFolder(spark, shared_folder(spark), "vitalgrid-scratch-")
+
+
+_application_folder = functools.cache(_new_scratch_folder)
+_block_folder: ContextVar[files.TransientFolder | None] = ContextVar("block_folder", default=None)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends, rather than with the application."""
+    with closing(_new_scratch_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    """A new path for an intermediate result."""
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into an intermediate Parquet table.
 
     This cuts the lineage as a checkpoint would, and later steps also get column pruning and a true size.
     """

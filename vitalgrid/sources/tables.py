@@ -17,9 +17,6 @@ from vitalgrid.sources.small_tables import small_table
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz", ".csv.bz2")
 
-# Set to false for exports that have no line break inside a field, so that large files are read in parallel.
-MULTILINE_SETTING = "spark.vitalgrid.csv.multiLine"
-
 
 class Tables(Protocol):
     """Anything that gives source tables by name."""
@@ -54,8 +51,7 @@ class SourceFolder:
         path = self.path(name)
         if path.lower().endswith(".parquet"):
             return self.spark.read.schema(schema.ddl).parquet(files.literal(path))
-        multiline = self.spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
-        return read_csv(self.spark, path, schema, multiline)
+        return read_csv(self.spark, path, schema)
 
     def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows of a Parquet table as its files arrive."""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalgrid.models.base import score_matrices
 from vitalgrid.models.recurrent import Recurrent
 from vitalgrid.operators import binning
-from vitalgrid.plans.deliveries import fold_into_means, hourly_means_table
 from vitalgrid.plans.features import TEMPORAL_ONLY, FeatureState, HourlyInputs, clean_rows, staged_rows
 from vitalgrid.plans.scoring import supplied_network
 from vitalgrid.plans.staging import BRIEF_COLUMNS
@@ -54,13 +53,14 @@ def stream_hourly_means(
     source = SourceFolder(spark, source_dir)
     folder = f"{output_folder(spark, output_dir)}/live_hourly_means"
     counted = AppendTable(spark, f"{folder}/counted_readings", _READING_DDL)
-    means = hourly_means_table(spark, folder)
+    means = KeyedTable(spark, f"{folder}/rows", binning.CELL_DDL, binning.CELL_KEYS)
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        fold_into_means(means, counted.append_unseen(clean_rows(source, batch), "row_id", change_id), change_id)
+        readings = counted.append_unseen(clean_rows(source, batch), "row_id", change_id)
+        means.merge(binning.hourly_cells(readings), binning.pool_cells, change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
-    return means.read().drop("origin")
+    return means.read()
 
 
 def stream_latest_measurements(

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalgrid.sources.scratch import short_lived_scratch
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,8 +47,13 @@ def run_stream(rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpo
     After a failure, Spark replays the same rows under the same ``change_id``, and the tables skip a change that they
     already hold. Each batch is an ordinary DataFrame, so the batch operators and their care for hot keys apply.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            apply(batch, f"batch-{number}")
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    writer = rows.writeStream.outputMode("update").foreachBatch(process)
     with _state_on_disk(rows.sparkSession):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
     try:
