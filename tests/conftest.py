@@ -5,6 +5,7 @@ import pytest
 
 from tests import ward
 from tests.support import settings, write_files
+from vitalgrid.operators import planning
 from vitalgrid.session import build_session
 
 
@@ -32,8 +33,9 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def nothing_is_small(spark):
+def nothing_is_small(spark, monkeypatch):
     """Make every table count as too large for one task, so that the plans meant for a cluster run."""
+    monkeypatch.setattr(planning, "ALWAYS_SMALL_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         yield
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_table, copy_tables, run_sql, settings, write_table
 from vitalgrid.plans import deliveries_sql, measurements_sql, scoring
-from vitalgrid.plans.features import HourlyInputs, clean_rows
+from vitalgrid.plans.features import FeatureState, HourlyInputs, clean_rows
 from vitalgrid.plans.visits import code_vocabulary
 from vitalgrid.sources import files
 from vitalgrid.sources.outputs import Output
@@ -92,7 +92,7 @@ def test_visit_sequences(spark, run_in_pieces, whole, output_dir):
 
 def test_scores_equal_the_batch_scores(spark, run_in_pieces, whole, output_dir):
     with Output(spark, f"{output_dir}/live_gru_scores/feature_state").new_version() as version:
-        HourlyInputs(clean_rows(SourceFolder(spark, whole))).fit().save(spark, version.path)
+        FeatureState(HourlyInputs(clean_rows(SourceFolder(spark, whole))).fit()).save(spark, version.path)
     live = run_in_pieces(charts.stream_gru_scores, "chartevents")
     batch = scoring.gru_scores(spark, whole).select("hadm_id", "score")
     assert_same_table(live.join(batch, "hadm_id", "left_semi").drop("readings").toArrow(), batch.toArrow())

@@ -111,11 +111,11 @@ def checked_matrix(matrix: Column) -> Column:
 def build_matrices(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFrame:
     """Replace ``series`` by ``sequence``: scaled, filled both ways, and imputed for the concepts it lacks.
 
-    A ``static`` column, if there is one, is appended to every hour. Concepts without a column are ignored.
+    A float array ``static``, if there is one, is appended to every hour. Concepts without a column are ignored.
     """
     matrix = _matrix(columns, _complete)
     if "static" in rows.columns:
-        matrix = append_to_rows(matrix, F.col("static").cast("array<float>"))
+        matrix = append_to_rows(matrix, F.col("static"))
     built = rows.withColumn("sequence", matrix).drop("series", "static")
     return built.withColumn("sequence", checked_matrix(F.col("sequence")))
 

@@ -32,15 +32,12 @@ def with_running_totals(
     return _range_totals(ranged, group, order, amounts)
 
 
-def _up_to_row(partition: Sequence[str], order: Sequence[Column | str]):
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _window_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    so_far = _up_to_row(group, order)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
         "*",
         *[F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts],
@@ -51,26 +48,26 @@ def _window_totals(
 def _range_totals(
     ranged: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    sums = ranged.groupBy(_RANGE, *group).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    # These windows see one row per range, so their size is bounded by the number of shuffle partitions.
-    earlier = _up_to_row(group, [_RANGE]).rowsBetween(Window.unboundedPreceding, -1)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Sum within each piece, which is a group's part of one range, and add what lies in the group's other pieces."""
     # A struct as the key lets null group values match.
     piece = F.struct(_RANGE, *group).alias("_piece")
-    offsets = sums.select(
+    sums = ranged.groupBy(_RANGE, *group).agg(F.lit(1).alias("piece"), *[F.sum(name).alias(name) for name in amounts])
+    split_groups = _window_totals(sums, group, [_RANGE], ["piece", *amounts]).where(F.col("total_piece") > 1)
+    by_range = Window.partitionBy(*group).orderBy(_RANGE)
+    across = split_groups.select(
         piece,
-        *[F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"_before_{amount}") for amount in amounts],
-        *[F.sum(amount).over(whole).alias(f"total_{amount}") for amount in amounts],
+        *[F.lag(f"running_{name}").over(by_range).alias(f"_before_{name}") for name in amounts],
+        *[F.col(f"total_{name}").alias(f"_overall_{name}") for name in amounts],
     )
-    within = _up_to_row(["_piece"], order)
-    return (
-        ranged.select("*", piece)
-        .join(offsets, "_piece")
-        .select(
-            *ranged.drop(_RANGE).columns,
-            *[(F.col(f"_before_{name}") + F.sum(name).over(within)).alias(f"running_{name}") for name in amounts],
-            *[f"total_{amount}" for amount in amounts],
-        )
+
+    ranges = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within = _window_totals(ranged.repartitionById(ranges, _RANGE), [_RANGE, *group], order, amounts)
+    # Only a range's first and last group can be split, so at most two rows per range are broadcast.
+    joined = within.select("*", piece).join(F.broadcast(across), "_piece", "left")
+    return joined.select(
+        *ranged.drop(_RANGE).columns,
+        *[(F.zeroifnull(f"_before_{name}") + F.col(f"running_{name}")).alias(f"running_{name}") for name in amounts],
+        *[F.coalesce(f"_overall_{name}", f"total_{name}").alias(f"total_{name}") for name in amounts],
     )
 
 

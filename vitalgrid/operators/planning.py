@@ -1,10 +1,19 @@
-"""Small aids for shaping a query's plan."""
+"""Small aids for shaping how a job runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import contextvars
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Even with automatic broadcasts off, no large table should be shuffled to meet a page of settings.
+ALWAYS_SMALL_BYTES = 2**20
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, and so fits in a single task.
@@ -12,8 +21,16 @@ def is_small(rows: DataFrame) -> bool:
     This reads Spark's own size estimate and runs no job. The estimate assumes that filters drop nothing and that
     joins multiply, so a derived table may have to be materialized before it counts as small.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, ALWAYS_SMALL_BYTES)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        targets = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
+        return [step.result() for step in running]
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

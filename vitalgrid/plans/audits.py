@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid.operators import audits, cleaning, matrices, staging, vocabulary
+from vitalgrid.operators.planning import together
 from vitalgrid.plans.datasets import store_variants
 from vitalgrid.plans.features import VARIANTS, HourlyInputs, clean_rows, staged_rows
 from vitalgrid.plans.visits import VISITS, split_source, visit_dataset
@@ -59,9 +60,12 @@ def dataset_shapes(spark: SparkSession, source_dir: str, output_dir: str | None
     """Store the hourly and visit datasets, load each by name, and report the sizes that a trainer needs."""
     output_dir = output_folder(spark, output_dir)
     source = SourceFolder(spark, source_dir)
-    store_variants(source, clean_rows(source), output_dir)
-    visit_schema = visit_dataset(spark, source_dir, output_dir).schema
+    _, visits = together(
+        spark,
+        lambda: store_variants(source, clean_rows(source), output_dir),
+        lambda: visit_dataset(spark, source_dir, output_dir),
+    )
 
     stored = {variant: load_dataset(spark, output_dir, variant) for variant in VARIANTS}
-    stored |= {f"{VISITS}_{split}": load_dataset(spark, output_dir, VISITS, split, visit_schema) for split in SPLITS}
+    stored |= {f"{VISITS}_{split}": load_dataset(spark, output_dir, VISITS, split, visits.schema) for split in SPLITS}
     return audits.shapes(stored)

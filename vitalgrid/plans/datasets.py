@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.arrays import constant
 from vitalgrid.operators import cleaning, matrices, sparse, staging
+from vitalgrid.operators.matrices import MatrixColumn
+from vitalgrid.operators.planning import together
 from vitalgrid.plans.features import (
     TEMPORAL_AND_STATIC,
     TEMPORAL_ONLY,
@@ -14,68 +20,82 @@ from vitalgrid.plans.features import (
     FeatureState,
     HourlyInputs,
     clean_rows,
+    fit_static,
     staged_rows,
     train_folder_ids,
 )
 from vitalgrid.plans.staging import stage_chart_events
 from vitalgrid.sources.datasets import load_dataset, new_dataset, write_rows
-from vitalgrid.sources.scratch import output_folder
+from vitalgrid.sources.scratch import materialize, output_folder
 from vitalgrid.sources.tables import SourceFolder, Tables
 
 
-def _labelled_matrices(source: Tables, inputs: HourlyInputs, state: FeatureState) -> DataFrame:
-    labelled = inputs.series.join(staging.labels(source.table("admissions")), "hadm_id")
-    return state.build(labelled, source).select("hadm_id", "label", "sequence")
+class Dataset(NamedTuple):
+    """Samples that are not yet stored, and the fitted state that makes them."""
 
+    rows: DataFrame
+    state: FeatureState
 
-def _store(
-    rows: DataFrame, state: FeatureState, output_dir: str | None, name: str, partition_by: str | None = None
-) -> DataFrame:
-    spark = rows.sparkSession
-    with new_dataset(spark, output_folder(spark, output_dir), name) as version:
-        state.save(spark, version.path)
-        stored = write_rows(rows, version, partition_by)
-    return stored
+    def store(self, output_dir: str | None, name: str) -> DataFrame:
+        """Replace the dataset of that name, and return its rows as stored."""
+        spark = self.rows.sparkSession
+        with new_dataset(spark, output_folder(spark, output_dir), name) as version:
+            steps = partial(write_rows, self.rows, version), partial(self.state.save, spark, version.path)
+            stored, _ = together(spark, *steps)
+        return stored
 
 
-def fitted_variant(source: Tables, variant: str, exact: bool = True) -> tuple[DataFrame, FeatureState]:
-    """A variant's ``(hadm_id, label, sequence)``, not yet stored, and its state, fitted on all admissions."""
-    inputs = HourlyInputs(clean_rows(source))
-    state = inputs.fit(exact=exact).for_variant(variant, source)
-    return _labelled_matrices(source, inputs, state), state
+def fit_variants(source: Tables, clean: DataFrame, variants: Sequence[str], exact: bool = True) -> list[Dataset]:
+    """Each variant's ``(hadm_id, label, sequence)``, fitted on all admissions, from one pass over ``clean``."""
+
+    def hourly_part() -> tuple[DataFrame, list[MatrixColumn]]:
+        inputs = HourlyInputs(clean)
+        return inputs.series, inputs.fit(exact=exact)
+
+    def static_part(variant: str) -> tuple[DataFrame, FeatureState]:
+        state = fit_static(variant, source)
+        return materialize(state.add_static(staging.labels(source.table("admissions")), source)), state
+
+    (series, columns), *statics = together(source.spark, hourly_part, *[partial(static_part, v) for v in variants])
+    return [
+        Dataset(matrices.build_matrices(series.join(labelled, "hadm_id"), columns), state.with_hourly(columns))
+        for labelled, state in statics
+    ]
+
+
+def fit_variant(source: Tables, variant: str, exact: bool = True) -> Dataset:
+    """One variant, from the whole chart table."""
+    return fit_variants(source, clean_rows(source), [variant], exact)[0]
 
 
 def temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store each labelled admission's matrix of cleaned, scaled and gap-filled measurements."""
-    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY)
-    return _store(rows, state, output_dir, TEMPORAL_ONLY)
+    return fit_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY).store(output_dir, TEMPORAL_ONLY)
 
 
 def combined_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices widened with 25 prior-diagnosis flags and 4 demographic codes."""
-    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
-    return _store(rows, state, output_dir, TEMPORAL_AND_STATIC)
+    return fit_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC).store(output_dir, TEMPORAL_AND_STATIC)
 
 
 def approx_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices scaled by estimated percentiles, which every row lists."""
-    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY, exact=False)
-    q05 = constant((column.q05 for column in state.hourly), "double").alias("q05")
-    q95 = constant((column.q95 for column in state.hourly), "double").alias("q95")
-    return _store(rows, state, output_dir, "temporal_only_estimated").select("hadm_id", "label", q05, q95, "sequence")
+    dataset = fit_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY, exact=False)
+    q05 = constant((column.q05 for column in dataset.state.hourly), "double").alias("q05")
+    q95 = constant((column.q95 for column in dataset.state.hourly), "double").alias("q95")
+    return dataset.store(output_dir, "temporal_only_estimated").select("hadm_id", "label", q05, q95, "sequence")
 
 
 def legacy_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly matrices under the looser legacy cleaning rules, to compare with older results."""
     source = SourceFolder(spark, source_dir)
-    inputs = HourlyInputs(cleaning.clean(staged_rows(source), cleaning.legacy_rules(source.table("item_rules"))))
-    state = inputs.fit()
-    return _store(_labelled_matrices(source, inputs, state), state, output_dir, "temporal_only_legacy")
+    clean = cleaning.clean(staged_rows(source), cleaning.legacy_rules(source.table("item_rules")))
+    return fit_variants(source, clean, [TEMPORAL_ONLY])[0].store(output_dir, "temporal_only_legacy")
 
 
 def sparse_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the combined matrices by their non-zero cells. The result counts only if every matrix restores."""
-    rows, state = fitted_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
+    rows, state = fit_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_and_static_sparse") as version:
         state.save(spark, version.path)
         stored = write_rows(sparse.to_sparse(rows, state.width), version)
@@ -96,7 +116,7 @@ def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str |
     source = SourceFolder(spark, source_dir)
     inputs = HourlyInputs(clean_rows(source))
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_only_train_fitted") as version:
-        inputs.fit(train_folder_ids(source)).save(spark, version.path)
+        FeatureState(inputs.fit(train_folder_ids(source))).save(spark, version.path)
         state = FeatureState.load(spark, version.path)
         labelled = folder_samples(source, inputs.series, state).where(F.col("label").isNotNull())
         stored = write_rows(state.build(labelled, source), version, partition_by="split")
@@ -105,11 +125,8 @@ def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str |
 
 def store_variants(source: Tables, clean: DataFrame, output_dir: str) -> None:
     """Store both dataset variants from one pass over the ``clean`` measurements."""
-    inputs = HourlyInputs(clean)
-    hourly_state = inputs.fit()
-    for variant in VARIANTS:
-        state = hourly_state.for_variant(variant, source)
-        _store(_labelled_matrices(source, inputs, state), state, output_dir, variant)
+    for variant, dataset in zip(VARIANTS, fit_variants(source, clean, VARIANTS)):
+        dataset.store(output_dir, variant)
 
 
 def hourly_datasets_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

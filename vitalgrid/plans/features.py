@@ -40,6 +40,11 @@ def clean_rows(source: Tables, chart: DataFrame | None = None) -> DataFrame:
     return cleaning.clean(staged_rows(source, chart), source.table("item_rules"))
 
 
+def admission_ages(source: Tables) -> DataFrame:
+    """Age and recorded categories of every admission of a known patient."""
+    return demographics.admission_ages(source.table("admissions"), source.table("patients"))
+
+
 def train_folder_ids(source: Tables) -> DataFrame:
     """The ``hadm_id`` of every admission in the train folder."""
     return source.table("admissions").where(F.col("folder") == "train").select("hadm_id")
@@ -65,42 +70,34 @@ class FeatureState:
         categories = 0 if self.dictionary is None else len(demographics.ATTRIBUTES)
         return len(self.hourly) + len(self.history_codes) + categories
 
-    def with_demographics(self, source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
-        """Add age cuts and a dictionary, fitted on all admissions or on the ids in ``fit_on``."""
-        ages = demographics.admission_ages(source.table("admissions"), source.table("patients"))
-        if fit_on is not None:
-            ages = ages.join(fit_on, "hadm_id", "left_semi")
-        ages = materialize(ages)
-        cuts = demographics.fit_age_cuts(ages)
-        dictionary = materialize(demographics.fit_dictionary(demographics.with_age_group(ages, cuts)))
-        return replace(self, age_cuts=cuts, dictionary=dictionary)
-
-    def for_variant(self, variant: str, source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
-        """Add what the named dataset variant needs beyond the hourly columns."""
-        if variant not in VARIANTS:
-            raise ValueError(f"Unknown variant {variant!r}; choose one of {', '.join(VARIANTS)}.")
-        if variant == TEMPORAL_ONLY:
-            return self
-        return replace(self, history_codes=HISTORY_CODES).with_demographics(source, fit_on)
+    def with_hourly(self, columns: Sequence[MatrixColumn]) -> FeatureState:
+        return replace(self, hourly=columns)
 
     def encoded_demographics(self, source: Tables) -> DataFrame:
         """``(hadm_id, features)`` for every admission of a known patient."""
-        ages = demographics.admission_ages(source.table("admissions"), source.table("patients"))
-        return demographics.encode_demographics(demographics.with_age_group(ages, self.age_cuts), self.dictionary)
+        grouped = demographics.with_age_group(admission_ages(source), self.age_cuts)
+        return demographics.encode_demographics(grouped, self.dictionary)
 
-    def build(self, series: DataFrame, source: Tables) -> DataFrame:
-        """Replace ``series`` by the matrix ``sequence``. With demographics, admissions of unknown patients drop."""
-        static = []
+    def add_static(self, rows: DataFrame, source: Tables) -> DataFrame:
+        """Add each admission's history flags and demographic codes as ``static``, if the state has any.
+
+        Admissions of unknown patients have no demographics, and drop.
+        """
+        parts = {}
         if self.history_codes:
-            flags = history.history_flags(source.table("diagnoses_icd"), source.table("admissions"), self.history_codes)
-            series = series.join(flags, "hadm_id")
-            static.append("flags")
+            diagnoses, admissions = source.table("diagnoses_icd"), source.table("admissions")
+            parts["flags"] = history.history_flags(diagnoses, admissions, self.history_codes)
         if self.dictionary is not None:
-            series = series.join(self.encoded_demographics(source), "hadm_id")
-            static.append("features")
-        if static:
-            series = series.withColumn("static", F.concat(*static)).drop(*static)
-        return matrices.build_matrices(series, self.hourly)
+            parts["features"] = self.encoded_demographics(source)
+        if not parts:
+            return rows
+        for part in parts.values():
+            rows = rows.join(part, "hadm_id")
+        return rows.withColumn("static", F.concat(*parts).cast("array<float>")).drop(*parts)
+
+    def build(self, series: DataFrame, source: Tables) -> DataFrame:
+        """Replace each admission's ``series`` by its matrix, ``sequence``."""
+        return matrices.build_matrices(self.add_static(series, source), self.hourly)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``columns``, with one row per matrix column, and ``dictionary`` if there is one."""
@@ -128,6 +125,24 @@ class FeatureState:
         return replace(state, age_cuts=cuts, dictionary=dictionary)
 
 
+def fit_demographics(source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
+    """Fit age cuts and the category dictionary on all admissions, or on the ids in ``fit_on``."""
+    ages = admission_ages(source)
+    ages = materialize(ages if fit_on is None else ages.join(fit_on, "hadm_id", "left_semi"))
+    cuts = demographics.fit_age_cuts(ages)
+    dictionary = demographics.fit_dictionary(demographics.with_age_group(ages, cuts))
+    return FeatureState(age_cuts=cuts, dictionary=materialize(dictionary))
+
+
+def fit_static(variant: str, source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
+    """Fit what the named dataset variant needs beyond the hourly columns."""
+    if variant == TEMPORAL_ONLY:
+        return FeatureState()
+    if variant == TEMPORAL_AND_STATIC:
+        return replace(fit_demographics(source, fit_on), history_codes=HISTORY_CODES)
+    raise ValueError(f"Unknown variant {variant!r}; choose one of {', '.join(VARIANTS)}.")
+
+
 class HourlyInputs:
     """Clean measurements and each admission's unscaled series, computed once for any number of fits and variants."""
 
@@ -135,10 +150,10 @@ class HourlyInputs:
         self.measurements = stored_measurements(clean)
         self.series = materialize(binning.admission_series(binning.hourly_cells(self.measurements)).drop("readings"))
 
-    def fit(self, fit_on: DataFrame | None = None, exact: bool = True) -> FeatureState:
+    def fit(self, fit_on: DataFrame | None = None, exact: bool = True) -> list[MatrixColumn]:
         """Fit quantiles, fill means and column order on all admissions, or on the ids in ``fit_on``."""
         measurements, series = self.measurements, self.series
         if fit_on is not None:
             measurements = lookup_join(measurements, fit_on, ["hadm_id"], "left_semi")
             series = series.join(fit_on, "hadm_id", "left_semi")
-        return FeatureState(matrices.fit_columns(series, scaling.fit_quantiles(measurements, exact)))
+        return matrices.fit_columns(series, scaling.fit_quantiles(measurements, exact))

@@ -10,7 +10,7 @@ from vitalgrid.models.base import score_matrices
 from vitalgrid.models.layers import Layers, read_layers
 from vitalgrid.models.logistic import PooledLogistic
 from vitalgrid.operators import binning, cleaning, staging
-from vitalgrid.plans.datasets import fitted_variant, folder_samples
+from vitalgrid.plans.datasets import fit_variant, folder_samples
 from vitalgrid.plans.experiment import Experiment, SavedModel
 from vitalgrid.plans.features import TEMPORAL_AND_STATIC, TEMPORAL_ONLY, FeatureState, cohort
 from vitalgrid.plans.training import folder_split_samples
@@ -29,7 +29,7 @@ def supplied_network(source: Tables, model_name: str, state: FeatureState) -> La
 def gru_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every labelled hourly matrix with the supplied recurrent network, and store the scores."""
     source = SourceFolder(spark, source_dir)
-    dataset, state = fitted_variant(source, TEMPORAL_ONLY)
+    dataset, state = fit_variant(source, TEMPORAL_ONLY)
     scored = score_matrices(dataset, recurrent.Recurrent(), supplied_network(source, TEMPORAL_ONLY, state))
     scores = scored.select("hadm_id", "label", "logit_0", "logit_1", "score")
     return save_table(scores, f"{output_folder(spark, output_dir)}/gru_scores")
@@ -38,7 +38,7 @@ def gru_scores(spark: SparkSession, source_dir: str, output_dir: str | None = No
 def gru_scores_by_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every combined matrix after each of its 48 hours with the supplied recurrent network."""
     source = SourceFolder(spark, source_dir)
-    dataset, state = fitted_variant(source, TEMPORAL_AND_STATIC)
+    dataset, state = fit_variant(source, TEMPORAL_AND_STATIC)
     return recurrent.scores_by_length(dataset, supplied_network(source, TEMPORAL_AND_STATIC, state))
 
 

@@ -84,7 +84,7 @@ def _saved_state(source: SourceFolder, path: str) -> FeatureState:
     output = Output(source.spark, path)
     if not any(output.finished()):
         with output.new_version() as version:
-            HourlyInputs(clean_rows(source)).fit().save(source.spark, version.path)
+            FeatureState(HourlyInputs(clean_rows(source)).fit()).save(source.spark, version.path)
     return FeatureState.load(source.spark, output.current().path)
 
 
