@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import pairwise_auc, run_sql
+from tests.support import pairwise_auc, run_sql, settings
 from vitalgrid.models import gru, passes, recurrent
 from vitalgrid.models.base import DivergedError
 from vitalgrid.models.logistic import PooledLogistic
@@ -105,6 +105,7 @@ def trained(architecture, table, max_epochs):
 
 @pytest.mark.parametrize("architecture", [PooledLogistic(), Recurrent(batch_size=10)], ids=["pooled", "recurrent"])
 def test_training_learns_and_ignores_layout(spark, architecture, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_SAMPLES", 30)
     random = np.random.default_rng(0)
     labels = random.integers(0, 2, 400)
     matrices = random.normal(labels[:, None, None] * [1.0, 0.0], size=(400, 48, 2)).astype(np.float32)
@@ -113,7 +114,8 @@ def test_training_learns_and_ignores_layout(spark, architecture, monkeypatch):
     assert pairwise_auc(labels[200:], margins) > 0.95
 
     monkeypatch.setattr(passes, "FAN_IN", 2)
-    again = trained(architecture, table.repartition(5), 3)[-1]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        again = trained(architecture, table.repartition(5), 3)[-1]
     np.testing.assert_allclose(architecture.margins(again, held_out), margins, atol=1e-6)
 
 

@@ -8,12 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings, write_files
-from vitalgrid.sources import csv_files
+from vitalgrid.operators.planning import together
+from vitalgrid.sources import csv_files, files
 from vitalgrid.sources.csv_files import read_csv, read_written_csv, write_csv
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
 from vitalgrid.sources.outputs import Output, load_table, save_table
 from vitalgrid.sources.schemas import TableSchema
-from vitalgrid.sources.scratch import materialize, shared_folder
+from vitalgrid.sources.scratch import materialize, shared_folder, short_lived_scratch
 from vitalgrid.sources.small_tables import collect_small, small_table
 from vitalgrid.sources.tables import SourceFolder, open_splits
 
@@ -56,8 +57,8 @@ def test_huge_file_may_end_lines_with_returns_but_not_hold_a_stray_quote(spark,
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "two words [1]"
-    files = {"a.csv": "ID,Extra,TEXT\n1,x,007\nbad,x,y\n", "b[2].csv": '\ufeff"text","id"\r\n" b ",2\r\n', "c.csv": ""}
-    write_files(folder, files)
+    texts = {"a.csv": "ID,Extra,TEXT\n1,x,007\nbad,x,y\n", "b[2].csv": '\ufeff"text","id"\r\n" b ",2\r\n', "c.csv": ""}
+    write_files(folder, texts)
     (folder / "d.csv.gz").write_bytes(gzip.compress(b"at,id,text\n2201-01-01 00:00:00,3,\n"))
     assert rows_of(read_csv(spark, str(folder), NOTES)) == [
         (None, None, "y"),
@@ -128,6 +129,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_scratch(spark):
+        (passing,) = together(spark, lambda: materialize(spark.range(5)).inputFiles())
+    assert passing and not any(files.exists(spark, path) for path in passing)
+    assert lasting.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,8 +1,11 @@
-"""Every batch job with an exact result, against the same result stated in DuckDB SQL."""
+"""Every batch job with an exact result, against the same result stated in DuckDB SQL, on dirty tables."""
+
+import re
 
 import pyarrow as pa
 import pytest
 
+from tests.dirt import dirty_copy
 from tests.support import assert_matches_sql, assert_same_table, plan_of
 from vitalgrid.plans import (
     admissions,
@@ -97,9 +100,13 @@ SIZE_SENSITIVE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def folder(data_dir, tmp_path_factory):
+    return dirty_copy(data_dir / "sf0.01", tmp_path_factory.mktemp("dirty"))
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_sql(spark, data_dir, job):
-    folder = data_dir / "sf0.01"
+def test_job_agrees_with_sql(spark, folder, job):
     result = job(spark, str(folder))
     assert_matches_sql(result, STATEMENTS[job], folder)
     plan = plan_of(result)
@@ -107,11 +114,12 @@ def test_job_agrees_with_sql(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", SIZE_SENSITIVE)
-def test_plan_for_large_tables_agrees_with_sql(spark, data_dir, nothing_is_small, job):
-    folder = data_dir / "sf0.001"
+def test_plan_for_large_tables_agrees_with_sql(spark, folder, nothing_is_small, job):
     result = job(spark, str(folder))
     assert_matches_sql(result, STATEMENTS[job], folder)
-    assert "Broadcast" not in plan_of(result)
+    # All that may still be broadcast are the totals of split groups, of which there are two per range.
+    broadcast_keys = re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", plan_of(result))
+    assert broadcast_keys == (["_piece"] if job in (evaluation.roc_curve, evaluation.batch_metrics) else [])
 
 
 @pytest.mark.parametrize("other", [[[1.0, 2.001]], [[1.0, None]], [[1.0], [2.0]], [[2.0, 1.0]], [[1, 2]]])

@@ -45,12 +45,12 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 def concept_series(cells: DataFrame, value: str = "mean_value") -> DataFrame:
     """``(hadm_id, concept, points, readings)``, with the observed ``(hour_bin, value)`` points in hour order."""
     points = F.sort_array(F.collect_list(F.struct("hour_bin", F.col(value).alias("value"))))
-    return cells.groupBy("hadm_id", "concept").agg(points.alias("points"), F.sum("readings").alias("readings"))
+    # Lists do not shrink by being started early, so the cells are shuffled first; by admission, to serve any grouping.
+    by_concept = cells.repartition("hadm_id").groupBy("hadm_id", "concept")
+    return by_concept.agg(points.alias("points"), F.sum("readings").alias("readings"))
 
 
 def admission_series(cells: DataFrame, value: str = "mean_value") -> DataFrame:
     """``(hadm_id, series, readings)``, where ``series`` maps each measured concept to its points."""
-    # One shuffle by admission serves both groupings.
-    by_concept = concept_series(cells.repartition("hadm_id"), value)
-    series = F.map_from_entries(F.collect_list(F.struct("concept", "points")))
-    return by_concept.groupBy("hadm_id").agg(series.alias("series"), F.sum("readings").alias("readings"))
+    series = F.map_from_entries(F.collect_list(F.struct("concept", "points"))).alias("series")
+    return concept_series(cells, value).groupBy("hadm_id").agg(series, F.sum("readings").alias("readings"))

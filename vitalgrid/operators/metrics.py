@@ -19,6 +19,10 @@ from vitalgrid.operators.ordering import with_running_totals
 GROUP = ("run_name", "epoch", "split")
 CLASSES = {0: "alive", 1: "dead"}
 SKETCH_POINTS = 1000
+SUMS_DDL = (
+    "run_name string, epoch int, split string, "
+    "alive_as_alive bigint, alive_as_dead bigint, dead_as_alive bigint, dead_as_dead bigint, loss_sum double"
+)
 
 
 def distinct_entries(log: DataFrame) -> DataFrame:
@@ -38,8 +42,12 @@ def samples(log: DataFrame) -> DataFrame:
     return distinct_entries(usable_samples(log))
 
 
+def _cell_name(label: int, prediction: int) -> str:
+    return f"{CLASSES[label]}_as_{CLASSES[prediction]}"
+
+
 def _cell(label: int, prediction: int) -> Column:
-    return F.col(f"label_{label}_as_{prediction}")
+    return F.col(_cell_name(label, prediction))
 
 
 def _support(label: int) -> Column:
@@ -55,7 +63,7 @@ def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFra
     margin = F.col("margin")
     weights = {0: F.col("negatives"), 1: F.col("positives")}
     cells = [
-        F.sum(F.when(predicted_class(margin) == guess, weight).otherwise(0)).alias(f"label_{label}_as_{guess}")
+        F.sum(F.when(predicted_class(margin) == guess, weight).otherwise(0)).alias(_cell_name(label, guess))
         for label, weight in weights.items()
         for guess in CLASSES
     ]
@@ -63,20 +71,20 @@ def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFra
         F.when(weight > 0, weight * cross_entropy(margin, F.lit(label))).otherwise(0.0)
         for label, weight in weights.items()
     )
+    return _with_ratios(weighted.groupBy(*group).agg(*cells, F.sum(loss).alias("loss_sum"), *extra))
+
+
+def _with_ratios(sums: DataFrame) -> DataFrame:
     size, hits = _support(0) + _support(1), _cell(0, 0) + _cell(1, 1)
     recalls = [F.try_divide(_cell(label, label), _support(label)) for label in CLASSES]
-    return (
-        weighted.groupBy(*group)
-        .agg(*cells, F.sum(loss).alias("loss_sum"), *extra)
-        .withColumns(
-            {
-                "samples": size,
-                "hits": hits,
-                "loss": F.col("loss_sum") / size,
-                "accuracy": 100.0 * hits / size,
-                "class_auc": sum(recalls) / 2,
-            }
-        )
+    return sums.withColumns(
+        {
+            "samples": size,
+            "hits": hits,
+            "loss": F.col("loss_sum") / size,
+            "accuracy": 100.0 * hits / size,
+            "class_auc": sum(recalls) / 2,
+        }
     )
 
 
@@ -88,6 +96,12 @@ def tally(rows: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     return _tally(_with_class_weights(rows), group)
 
 
+def pool_tallies(tallies: DataFrame) -> DataFrame:
+    """The ``tally`` of all samples behind several partial ones. It needs only the columns in ``SUMS_DDL``."""
+    sums = [*(_cell_name(label, guess) for label in CLASSES for guess in CLASSES), "loss_sum"]
+    return _with_ratios(tallies.groupBy(*GROUP).agg(*[F.sum(name).alias(name) for name in sums]))
+
+
 def _class_counts_by_margin(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     by_margin = _with_class_weights(rows).groupBy(*group, "margin")
     return by_margin.agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))

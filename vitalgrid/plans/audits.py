@@ -53,7 +53,7 @@ def validate_hourly_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     source = SourceFolder(spark, source_dir)
     inputs = HourlyInputs(clean_rows(source))
     with_outcome = inputs.series.join(staging.outcomes(source.table("admissions")), "hadm_id")
-    return audits.matrix_defects(matrices.matrices_by_stage(with_outcome, inputs.fit().hourly), matrices.STAGES)
+    return audits.matrix_defects(matrices.matrices_by_stage(with_outcome, inputs.fit()), matrices.STAGES)
 
 
 def dataset_shapes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from vitalgrid.functions import series as fills
 from vitalgrid.functions.arrays import constant
 from vitalgrid.functions.times import HOUR_SECONDS, floor_bin
 from vitalgrid.operators import binning, cleaning, matrices, scaling, staging
+from vitalgrid.operators.planning import with_column_once
 from vitalgrid.plans.features import HourlyInputs, clean_rows, cohort, stored_measurements
 from vitalgrid.presets import HOURS
 from vitalgrid.sources.outputs import save_table
@@ -64,7 +65,7 @@ def hourly_means_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     # Hour 48 stays in, so that a concept seen only then still gets its row.
     cells = binning.binned_means(measurements, binning.CELL_KEYS)
     scaled = scaling.scale_by_quantiles(cells, scaling.fit_quantiles(measurements), "mean_value")
-    series = binning.concept_series(scaled, "scaled").withColumn("hours", fills.unfilled(F.col("points")))
+    series = with_column_once(binning.concept_series(scaled, "scaled"), "hours", fills.unfilled(F.col("points")))
     return series.selectExpr("hadm_id", "concept", *[f"hours[{hour}] AS h{hour}" for hour in range(HOURS)])
 
 

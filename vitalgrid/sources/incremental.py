@@ -88,15 +88,17 @@ class AppendTable(_IncrementalTable):
     def append_unseen(self, rows: DataFrame, key: str, change_id: str) -> DataFrame:
         """Append and return one copy of each row whose ``key`` the table lacks. Rows with equal keys are copies."""
         if not self.has_change(change_id):
-            unseen = rows.select(self.columns).distinct()
-            if self._live:
-                unseen = materialize(unseen)
-                # Narrowing the table down first means that few new rows cost a scan of its keys, but no shuffle.
-                seen = self.read().select(key).join(unseen, key, "left_semi")
-                unseen = unseen.join(seen, key, "left_anti")
-            self.append(unseen, change_id)
+            once = rows.select(self.columns).distinct()
+            self.append(self._without_stored(once, key) if self._live else once, change_id)
         return self.rows_of_change(change_id)
 
+    def _without_stored(self, rows: DataFrame, key: str) -> DataFrame:
+        rows = materialize(rows)
+        # Ids tend to rise with time, so their range lets the scan skip most of the table. Matching the rest against
+        # the new rows first means that a small change shuffles none of it.
+        nearby = self.read().select(key).where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        return rows.join(nearby.join(rows, key, "left_semi"), key, "left_anti")
+
 
 class KeyedTable(_IncrementalTable):
     """A table with one row per key, in which a later change wins. Keys are never null."""

@@ -7,6 +7,8 @@ Only one job at a time may write to an output.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,10 +39,14 @@ class Output:
         matches = filter(None, map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path)))
         return sorted(Version(int(match[1]), match[2] or "", f"{self.path}/{match[0]}") for match in matches)
 
-    def finished(self, label: str | None = None) -> Iterator[Version]:
-        """The finished versions, newest first; only those with ``label`` if one is given."""
+    @functools.cached_property
+    def _unused_numbers(self) -> Iterator[int]:
+        return itertools.count(max((version.number for version in self._started()), default=0) + 1)
+
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
         for version in reversed(self._started()):
-            if label in (None, version.label) and files.exists(self.spark, f"{version.path}/{MARKER}"):
+            if files.exists(self.spark, f"{version.path}/{MARKER}"):
                 yield version
 
     def current(self) -> Version:
@@ -53,7 +59,7 @@ class Output:
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Give the block a path to write to, and mark it finished if the block succeeds."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = next(self._unused_numbers)
         name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}.")

@@ -47,8 +47,7 @@ def stream_hourly_means(
 ) -> DataFrame:
     """Keep hourly means current from a stream that delivers some rows late or more than once.
 
-    A repeat may come at any time, so the readings that were counted are kept for good. They go to a Parquet table,
-    which takes a few bytes per row and, unlike streaming state, merges a flood of copies before any shuffle.
+    A repeat may come at any time, so the readings that were counted are kept for good, at a few bytes each.
     """
     source = SourceFolder(spark, source_dir)
     folder = f"{output_folder(spark, output_dir)}/live_hourly_means"

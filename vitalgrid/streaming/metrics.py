@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid.operators import metrics
-from vitalgrid.sources.incremental import KeyedTable
-from vitalgrid.sources.scratch import materialize, output_folder
+from vitalgrid.sources.incremental import AppendTable, KeyedTable
+from vitalgrid.sources.scratch import output_folder
 from vitalgrid.sources.tables import SourceFolder
 from vitalgrid.streaming.runner import CATCH_UP, Pace, run_stream
 
-_METRICS_DDL = (
-    "run_name string, epoch int, split string, samples bigint, loss double, accuracy double, class_auc double"
-)
+_SAMPLE_DDL = "log_id bigint, run_name string, epoch int, split string, label int, margin double"
 
 
 def stream_epoch_metrics(
@@ -20,12 +18,13 @@ def stream_epoch_metrics(
 ) -> DataFrame:
     """Follow a trainer's log, keeping loss, accuracy and class AUC current for each run, epoch and split."""
     folder = f"{output_folder(spark, output_dir)}/live_epoch_metrics"
-    table = KeyedTable(spark, f"{folder}/rows", _METRICS_DDL, metrics.GROUP)
+    counted = AppendTable(spark, f"{folder}/counted_samples", _SAMPLE_DDL)
+    sums = KeyedTable(spark, f"{folder}/rows", metrics.SUMS_DDL, metrics.GROUP)
 
-    def apply(changed_groups: DataFrame, change_id: str) -> None:
-        # Stored first, so that the state store sees the whole batch exactly once, also when the change is skipped.
-        table.upsert(materialize(changed_groups), change_id)
+    def apply(samples: DataFrame, change_id: str) -> None:
+        unseen = counted.append_unseen(samples, "log_id", change_id)
+        sums.merge(metrics.tally(unseen), metrics.pool_tallies, change_id)
 
     log = SourceFolder(spark, source_dir).stream("eval_logits", pace.max_batch_bytes)
-    run_stream(metrics.tally(metrics.samples(log)), apply, f"{folder}/checkpoint", pace)
-    return table.read()
+    run_stream(metrics.usable_samples(log).select(counted.columns), apply, f"{folder}/checkpoint", pace)
+    return metrics.pool_tallies(sums.read()).select(*metrics.GROUP, "samples", "loss", "accuracy", "class_auc")

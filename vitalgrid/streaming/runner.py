@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vitalgrid.sources.scratch import short_lived_scratch
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,24 +24,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started in the block off the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def run_stream(rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint_dir: str, pace: Pace) -> None:
     """Call ``apply(batch, change_id)`` for each micro-batch.
 
     After a failure, Spark replays the same rows under the same ``change_id``, and the tables skip a change that they
     already hold. Each batch is an ordinary DataFrame, so the batch operators and their care for hot keys apply.
+    For the same reason, what a job must remember lies in its tables rather than in streaming state.
     """
 
     def process(batch: DataFrame, number: int) -> None:
@@ -53,9 +37,7 @@ def run_stream(rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpo
             apply(batch, f"batch-{number}")
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(process)
-    with _state_on_disk(rows.sparkSession):
-        query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    query = rows.writeStream.foreachBatch(process).trigger(**trigger).start(checkpointLocation=checkpoint_dir)
     try:
         query.awaitTermination()
     finally:
