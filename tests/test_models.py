@@ -124,3 +124,16 @@ def test_nan_loss_stops_training(spark, architecture):
     table = samples_table(spark, np.full((4, 48, 2), np.nan), [0, 1, 0, 1])
     with pytest.raises(DivergedError):
         trained(architecture, table, 3)
+
+
+def test_losing_the_cached_shards_does_not_change_the_model(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    table = samples_table(spark, random.normal(size=(80, 48, 2)), random.integers(0, 2, 80))
+    undisturbed = trained(Recurrent(batch_size=5), table, 2)[-1]
+
+    def after_loss(shards, *arguments):
+        shards.rows.unpersist(blocking=True)
+        return passes.sum_over_shards(shards, *arguments)
+
+    monkeypatch.setattr(recurrent, "sum_over_shards", after_loss)
+    np.testing.assert_equal(trained(Recurrent(batch_size=5), table, 2)[-1], undisturbed)

@@ -89,6 +89,20 @@ def test_exact_quantiles_take_the_ceiling_rank(spark, any_size):
     ]
 
 
+def test_exact_quantiles_of_continuous_crowded_and_extreme_values(spark, nothing_is_small):
+    chance = random.Random(4)
+    spreads = {
+        None: lambda: chance.gauss(0, 0.01),
+        "crowded": lambda: 7 + chance.random() * 1e-12,
+        "extreme": lambda: chance.choice([-1, 1]) * 10 ** chance.uniform(-320, 308),
+        "vital": lambda: chance.gauss(80, 1),
+    }
+    groups = {name: sorted([-math.inf, math.inf, *(draw() for _ in range(2998))]) for name, draw in spreads.items()}
+    rows = small_table(spark, [(name, value) for name in groups for value in groups[name]], "name string, value double")
+    expected = [(name, 3000, values[149], values[2849], math.inf) for name, values in groups.items()]
+    assert rows_of(exact_quantiles(rows, ["name"], "value", SHARES)) == expected
+
+
 @pytest.mark.parametrize("size", [1, 21, 300_000])
 def test_estimated_quantiles_are_close_in_rank(spark, size):
     ranks = spark.range(size, numPartitions=16).select((F.col("id") * 7919 % size + 1).alias("rank"))

@@ -116,6 +116,12 @@ def test_baseline_reaches_the_least_objective(spark, data_dir):
     assert objective(weights.to_numpy()) == pytest.approx(objective(best), abs=1e-3)
 
 
+@pytest.mark.parametrize("option", [{"variant": "x"}, {"model": "x"}, {"split": "x"}, {"epochs": 0}])
+def test_bad_option_fails_before_anything_is_read(spark, option):
+    with pytest.raises(ValueError):
+        training.train_model(spark, "no such folder", **option)
+
+
 def test_baseline_needs_both_classes(spark, tmp_path):
     files = ward.HOURLY_FILES | {"ADMISSIONS.csv": ward.ADMISSIONS.replace("1,train", "0,train")}
     assert training.fit_logistic_baseline(spark, write_files(tmp_path, files)).count() == 0

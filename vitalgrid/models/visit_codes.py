@@ -14,7 +14,7 @@ from vitalgrid.models.base import check_loss
 # The penalty on the weights is added to the summed loss, so it fades as samples grow in number.
 RIDGE = 30
 SLOTS_PER_CODE = 8
-MAX_SLOTS = 2**22
+MAX_SLOTS = 2**18
 
 
 def _with_codes(dataset: DataFrame) -> DataFrame:

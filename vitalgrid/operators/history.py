@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.operators.joins import lookup_join
+from vitalgrid.operators.planning import shuffle_partitions
 from vitalgrid.presets import HISTORY_CODES
 
+ADMISSIONS_PER_TASK = 1000
+
 
 def dated_diagnoses(diagnoses: DataFrame, admissions: DataFrame) -> DataFrame:
     """``(subject_id, icd9_code, admittime)`` for each coded diagnosis whose admission has a known time."""
@@ -28,7 +31,10 @@ def prior_codes(diagnoses: DataFrame, admissions: DataFrame) -> DataFrame:
         .groupBy("subject_id", "icd9_code")
         .agg(F.min("admittime").alias("first_seen"))
     )
-    known = lookup_join(admissions.select("hadm_id", "subject_id", "admittime"), sightings, ["subject_id"])
+    # An admission fans out to all its patient's codes, so admissions are spread more widely than their size suggests.
+    times = admissions.select("hadm_id", "subject_id", "admittime")
+    spread = times.repartition(shuffle_partitions(admissions.sparkSession), "hadm_id")
+    known = lookup_join(spread, sightings, ["subject_id"], rows_per_task=ADMISSIONS_PER_TASK)
     return known.where(F.col("first_seen") < F.col("admittime")).select("hadm_id", "icd9_code", "first_seen")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.arrays import constant
-from vitalgrid.operators.planning import is_small
+from vitalgrid.operators.planning import is_small, shuffle_partitions
 from vitalgrid.sources.scratch import materialize
 
 ROWS_PER_TASK = 50_000
@@ -17,18 +17,20 @@ _SAMPLED_ROWS_PER_TASK = 25
 _SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Join ``rows`` to ``lookup`` with ``how`` being ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The lookup is broadcast only if it is measured to be small. Otherwise both sides are shuffled, with the hot keys
-    of ``rows`` spread over many tasks.
+    of ``rows`` spread so that a task gets about ``rows_per_task`` of each.
     """
     keys = list(keys)
     if not is_small(lookup):
         lookup = materialize(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys))
+    return salted_join(rows, lookup, keys, how, find_hot_keys(rows, keys, rows_per_task))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> dict[int, int]:
@@ -55,7 +57,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, h
         raise TypeError(f"Both sides must have the same types for {keys}, or equal keys would hash differently.")
     key_hash = F.xxhash64(*keys)
     tasks_by_hash = F.map_from_arrays(constant(hot_keys, "bigint"), constant(hot_keys.values(), "int"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     ways = F.when(key_hash.isin(*hot_keys), F.least(tasks_by_hash[key_hash], F.lit(partitions))).otherwise(1)
     spread = rows.withColumn(_SALT, F.spark_partition_id() % ways)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))

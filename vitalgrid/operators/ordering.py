@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.operators.planning import is_small
+from vitalgrid.operators.planning import is_small, shuffle_partitions
 from vitalgrid.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -24,17 +24,18 @@ def with_running_totals(
     each task sums within its range and adds the totals of the ranges before it.
     """
     if is_small(rows):
-        return _window_totals(rows, group, order, amounts)
+        return window_totals(rows, group, order, amounts)
     # Stored, because range boundaries come from a sample and both uses below must see the same ones.
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id()))
     if is_small(ranged):
-        return _window_totals(ranged.drop(_RANGE), group, order, amounts)
+        return window_totals(ranged.drop(_RANGE), group, order, amounts)
     return _range_totals(ranged, group, order, amounts)
 
 
-def _window_totals(
+def window_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
+    """``with_running_totals`` for groups that are known to fit in one task."""
     in_order = Window.partitionBy(*group).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -52,7 +53,7 @@ def _range_totals(
     # A struct as the key lets null group values match.
     piece = F.struct(_RANGE, *group).alias("_piece")
     sums = ranged.groupBy(_RANGE, *group).agg(F.lit(1).alias("piece"), *[F.sum(name).alias(name) for name in amounts])
-    split_groups = _window_totals(sums, group, [_RANGE], ["piece", *amounts]).where(F.col("total_piece") > 1)
+    split_groups = window_totals(sums, group, [_RANGE], ["piece", *amounts]).where(F.col("total_piece") > 1)
     by_range = Window.partitionBy(*group).orderBy(_RANGE)
     across = split_groups.select(
         piece,
@@ -60,8 +61,8 @@ def _range_totals(
         *[F.col(f"total_{name}").alias(f"_overall_{name}") for name in amounts],
     )
 
-    ranges = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    within = _window_totals(ranged.repartitionById(ranges, _RANGE), [_RANGE, *group], order, amounts)
+    ranges = shuffle_partitions(ranged.sparkSession)
+    within = window_totals(ranged.repartitionById(ranges, _RANGE), [_RANGE, *group], order, amounts)
     # Only a range's first and last group can be split, so at most two rows per range are broadcast.
     joined = within.select("*", piece).join(F.broadcast(across), "_piece", "left")
     return joined.select(

@@ -25,6 +25,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, ALWAYS_SMALL_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -5,31 +5,67 @@ Both forms return, per group, ``readings`` (n), ``max_value`` and one column per
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import functools
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalgrid.operators.ordering import with_running_totals
+from vitalgrid.operators.joins import lookup_join
+from vitalgrid.operators.ordering import window_totals, with_running_totals
+from vitalgrid.operators.planning import is_small
+from vitalgrid.sources.scratch import materialize
 
+# A band spans about a thousandth of its values' magnitude. All doubles together fall into 1.5 million bands.
+BANDS_PER_LOG_UNIT = 1024
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Exact quantiles from the counts of distinct values. Unlike ``percentile_disc``, no task holds a whole group."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ranked = with_running_totals(counts, group, [value], ["count"])
 
-    def at(share: Fraction):
-        reached = F.col("running_count") * share.denominator >= F.col("total_count") * share.numerator
-        return F.min(F.when(reached, F.col(value)))
+def _reaches(rank: Column, share: Fraction) -> Column:
+    return rank * share.denominator >= F.col("total_count") * share.numerator
+
 
+def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
+    """Exact quantiles from running counts of values. Unlike ``percentile_disc``, no task holds a large group."""
+    values = rows.select(*group, value).dropna(subset=value)
+    if is_small(values):
+        counts = values.groupBy(*group, value).count()
+    else:
+        counts = _lumped_counts(values, group, value, shares.values())
+    ranked, rank = with_running_totals(counts, group, [value], ["count"]), F.col("running_count")
     return ranked.groupBy(*group).agg(
         F.sum("count").alias("readings"),
-        *[at(share).alias(name) for name, share in shares.items()],
+        *[F.min(F.when(_reaches(rank, share), F.col(value))).alias(name) for name, share in shares.items()],
         F.max(value).alias("max_value"),
     )
 
 
+def _lumped_counts(values: DataFrame, group: Sequence[str], value: str, shares: Iterable[Fraction]) -> DataFrame:
+    """Counts that are exact near the wanted ranks. Elsewhere, a whole band of values counts as its greatest.
+
+    So even if all values differ, only the few in the bands that hold a wanted rank are ever shuffled.
+    """
+    number = F.col(value)
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT).alias("band")
+    bands = values.groupBy(*group, band).agg(
+        F.max(value).alias(value), F.count("*").alias("count"), (F.min(value) < F.max(value)).alias("mixed")
+    )
+    last, before = F.col("running_count"), F.col("running_count") - F.col("count")
+    holds_rank = functools.reduce(operator.or_, [_reaches(last, share) & ~_reaches(before, share) for share in shares])
+    ranked = window_totals(bands, group, ["band"], ["count"])
+    judged = materialize(ranked.withColumn("needs_detail", F.col("mixed") & holds_rank))
+
+    lumped = judged.where(~F.col("needs_detail")).select(*group, value, "count")
+    # A struct as the key lets null group values match.
+    key = F.struct(*group, band).alias("key")
+    unsettled = judged.where("needs_detail").select(key)
+    if unsettled.isEmpty():
+        return lumped
+    inside = lookup_join(values.select("*", key), unsettled, ["key"], "left_semi")
+    return lumped.unionByName(inside.groupBy(*group, value).count())
+
+
 def approx_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, Fraction], accuracy: int = 20_000
 ) -> DataFrame:
