@@ -119,7 +119,9 @@ def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str |
         FeatureState(inputs.fit(train_folder_ids(source))).save(spark, version.path)
         state = FeatureState.load(spark, version.path)
         labelled = folder_samples(source, inputs.series, state).where(F.col("label").isNotNull())
-        stored = write_rows(state.build(labelled, source), version, partition_by="split")
+        # A partitioned write sorts by split, which is cheaper while the rows are still sparse.
+        rows = state.build(labelled.sortWithinPartitions("split"), source)
+        stored = write_rows(rows, version, partition_by="split")
     return stored
 
 

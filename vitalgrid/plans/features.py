@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.operators import binning, cleaning, demographics, history, matrices, scaling, staging
@@ -29,15 +29,19 @@ def cohort(source: Tables) -> DataFrame:
     return staging.cohort(source.table("admissions"), source.table("icustays"))
 
 
-def staged_rows(source: Tables, chart: DataFrame | None = None) -> DataFrame:
-    """The cohort's mapped rows inside the window, out of ``chart`` or else the whole chart table."""
+def staged_rows(source: Tables, chart: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+    """The cohort's mapped rows inside the window, out of ``chart`` or else the whole chart table.
+
+    ``only`` is a condition on ``admissions`` that narrows the cohort.
+    """
     chart = source.table("chartevents") if chart is None else chart
-    return staging.stage_chart(chart, source.table("item_rules"), cohort(source))
+    admissions = cohort(source) if only is None else cohort(source).where(only)
+    return staging.stage_chart(chart, source.table("item_rules"), admissions)
 
 
-def clean_rows(source: Tables, chart: DataFrame | None = None) -> DataFrame:
+def clean_rows(source: Tables, chart: DataFrame | None = None, only: Column | None = None) -> DataFrame:
     """The staged rows that hold a plausible number, with it as ``value``."""
-    return cleaning.clean(staged_rows(source, chart), source.table("item_rules"))
+    return cleaning.clean(staged_rows(source, chart, only), source.table("item_rules"))
 
 
 def admission_ages(source: Tables) -> DataFrame:

@@ -9,11 +9,11 @@ from vitalgrid.models import recurrent
 from vitalgrid.models.base import score_matrices
 from vitalgrid.models.layers import Layers, read_layers
 from vitalgrid.models.logistic import PooledLogistic
-from vitalgrid.operators import binning, cleaning, staging
+from vitalgrid.operators import binning
 from vitalgrid.plans.datasets import fit_variant, folder_samples
 from vitalgrid.plans.experiment import Experiment, SavedModel
-from vitalgrid.plans.features import TEMPORAL_AND_STATIC, TEMPORAL_ONLY, FeatureState, cohort
-from vitalgrid.plans.training import folder_split_samples
+from vitalgrid.plans.features import TEMPORAL_AND_STATIC, TEMPORAL_ONLY, FeatureState, clean_rows
+from vitalgrid.plans.training import train_folder_samples
 from vitalgrid.sources.outputs import save_table
 from vitalgrid.sources.scratch import output_folder
 from vitalgrid.sources.tables import SourceFolder, Tables
@@ -48,10 +48,7 @@ def score_admissions(
     """Score the cohort from its raw chart rows with nothing but a saved model, and store the scores."""
     source = SourceFolder(spark, source_dir)
     model = SavedModel.load(spark, model_dir)
-    admissions, rules = cohort(source), source.table("item_rules")
-    if skip_folder is not None:
-        admissions = admissions.where(~F.col("folder").eqNullSafe(skip_folder))
-    clean = cleaning.clean(staging.stage_chart(source.table("chartevents"), rules, admissions), rules)
+    clean = clean_rows(source, only=None if skip_folder is None else ~F.col("folder").eqNullSafe(skip_folder))
     samples = folder_samples(source, binning.admission_series(binning.hourly_cells(clean)), model.state)
     scores = model.score(samples, source).select("hadm_id", "split", "label", "score", "prediction")
     return save_table(scores, f"{output_folder(spark, output_dir)}/scores")
@@ -61,7 +58,7 @@ def saved_model_scores(spark: SparkSession, source_dir: str, output_dir: str | N
     """Train and save a model on the train folder, then score all other admissions from what was saved."""
     output_dir = output_folder(spark, output_dir)
     source = SourceFolder(spark, source_dir)
-    samples, state = folder_split_samples(source)
+    samples, state = train_folder_samples(source)
     experiment = Experiment(f"{TEMPORAL_ONLY}-logistic-folders", PooledLogistic())
-    experiment.train(samples.where(F.col("split") == "train"), state, source, output_dir)
+    experiment.train(samples, state, source, output_dir)
     return score_admissions(spark, source_dir, experiment.model_dir(output_dir), output_dir, skip_folder="train")
