@@ -7,7 +7,7 @@ import pytest
 from tests.support import pairwise_auc, run_sql, settings
 from vitalgrid.models import gru, passes, recurrent
 from vitalgrid.models.base import DivergedError
-from vitalgrid.models.logistic import PooledLogistic
+from vitalgrid.models.logistic import PooledLogistic, fit_cell_weights
 from vitalgrid.models.recurrent import Recurrent
 from vitalgrid.plans import datasets_sql, scoring
 from vitalgrid.sources.small_tables import small_table
@@ -137,3 +137,15 @@ def test_losing_the_cached_shards_does_not_change_the_model(spark, monkeypatch):
 
     monkeypatch.setattr(recurrent, "sum_over_shards", after_loss)
     np.testing.assert_equal(trained(Recurrent(batch_size=5), table, 2)[-1], undisturbed)
+
+
+def test_absurd_reading_that_agrees_with_its_label_does_not_move_the_weights(spark):
+    random = np.random.default_rng(0)
+    labels = np.arange(60) % 2
+    matrices = random.normal(labels[:, None, None], size=(60, 1, 2)).repeat(48, axis=1)
+
+    def weights(size):
+        matrices[1, :, 0] = size
+        return fit_cell_weights(samples_table(spark, matrices, labels), 45, 96, penalty=0.005, tolerance=1e-10)
+
+    np.testing.assert_allclose(weights(1e9), weights(100), atol=1e-4)
