@@ -19,14 +19,11 @@ def constant(elements: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(elements))), f"array<{element_type}>")
 
 
-def transpose(columns: Column, steps: int, width: int) -> Column:
-    """Turn ``width`` columns, each ``steps`` long, into an array of rows."""
-
-    def rows(bound: Column) -> Column:
-        # Spelling out each row is several times faster than a second lambda that runs once per cell.
-        return F.transform(constant(range(steps), "int"), lambda step: F.array(*[bound[n][step] for n in range(width)]))
-
-    return let(columns, rows)
+def transpose(name: str, steps: int, width: int) -> Column:
+    """Turn the named array of ``width`` columns, each ``steps`` long, into an array of rows."""
+    # Spelling out each row is several times faster than a second lambda that runs once per cell.
+    row = ", ".join(f"bound[{number}][step]" for number in range(width))
+    return F.expr(f"transform(array({name}), bound -> transform(sequence(0, {steps - 1}), step -> array({row})))[0]")
 
 
 def row_widths(matrix: Column) -> Column:

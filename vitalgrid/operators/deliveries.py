@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.arrays import constant
 from vitalgrid.functions.parsing import csv_fields, is_integer, to_id, to_number, to_time, unquote
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.planning import with_column_once
@@ -22,11 +23,11 @@ _READERS = {"row_id": to_id, "hadm_id": to_id, "itemid": lambda text: text, "cha
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its first line, the column ``names`` in lower case, and the position of each chart column."""
+    """Per file: its first line, the column ``names`` in lower case, and the ``positions`` of the chart columns."""
     first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line_text").alias("header_text"))
     names = F.transform(csv_fields(F.col("header_text")), lambda name: F.lower(unquote(name)))
-    positions = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in _READERS}
-    return first.withColumn("names", names).withColumns(positions)
+    positions = F.transform(constant(_READERS, "string"), lambda name: F.array_position("names", name).cast("int") - 1)
+    return first.withColumn("names", names).withColumn("positions", positions)
 
 
 def _split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def _split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return with_column_once(body, "fields", csv_fields(F.col("line_text")))
 
 
-def _value(name: str) -> Column:
-    return _READERS[name](unquote(F.get("fields", f"{name}_at")))
+def _text_at(position: Column) -> Column:
+    return unquote(F.get("fields", position))
 
 
 def _layout_fault() -> Column:
@@ -50,13 +51,15 @@ def _layout_fault() -> Column:
 
 
 def _fault() -> Column:
-    return _layout_fault().when(_value("row_id").isNull(), "bad_row_id")
+    row_id = to_id(_text_at(F.col("positions")[list(_READERS).index("row_id")]))
+    return _layout_fault().when(row_id.isNull(), "bad_row_id")
 
 
 def accepted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The loadable lines as typed chart rows with their ``PRECEDENCE`` columns. A bad value is null."""
     accepted = _split_lines(lines, headers).where(_fault().isNull())
-    return accepted.select(*[_value(name).alias(name) for name in _READERS], *PRECEDENCE)
+    values = [read(F.col("texts")[number]).alias(name) for number, (name, read) in enumerate(_READERS.items())]
+    return with_column_once(accepted, "texts", F.transform("positions", _text_at)).select(*values, *PRECEDENCE)
 
 
 def rejected_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

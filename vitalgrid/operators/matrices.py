@@ -85,14 +85,21 @@ def has_any_column(columns: Sequence[MatrixColumn]) -> Column:
     return F.arrays_overlap(F.map_keys("series"), _concepts(columns))
 
 
-def _matrix(columns: Sequence[MatrixColumn], expand: Callable[[Column, Column], Column]) -> Column:
-    """``expand(points, fitted)`` gives the 48 cells of one column; ``points`` is null where nothing was measured."""
+def _with_matrix(
+    rows: DataFrame, columns: Sequence[MatrixColumn], expand: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Replace ``series`` by ``sequence``.
+
+    ``expand(points, fitted)`` gives the 48 cells of one column; ``points`` is null where nothing was measured.
+    """
     fitted = constant(
         (column._asdict() for column in columns), "struct<concept: string, q05: double, q95: double, fill_mean: double>"
     )
     points = F.transform(_concepts(columns), lambda concept: F.try_element_at("series", concept))
-    matrix = transpose(F.zip_with(points, fitted, expand), HOURS, len(columns))
-    return matrix if columns else matrix.cast("array<array<float>>")
+    by_column = rows.withColumn("by_column", F.zip_with(points, fitted, expand))
+    matrix = transpose("by_column", HOURS, len(columns))
+    typed = matrix if columns else matrix.cast("array<array<float>>")
+    return by_column.withColumn("sequence", typed).drop("series", "by_column")
 
 
 def _complete(points: Column, fitted: Column) -> Column:
@@ -113,24 +120,19 @@ def build_matrices(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFram
 
     A float array ``static``, if there is one, is appended to every hour. Concepts without a column are ignored.
     """
-    matrix = _matrix(columns, _complete)
+    built = _with_matrix(rows, columns, _complete)
     if "static" in rows.columns:
-        matrix = append_to_rows(matrix, F.col("static"))
-    built = rows.withColumn("sequence", matrix).drop("series", "static")
+        built = built.withColumn("sequence", append_to_rows(F.col("sequence"), F.col("static"))).drop("static")
     return built.withColumn("sequence", checked_matrix(F.col("sequence")))
 
 
 def matrices_by_stage(rows: DataFrame, columns: Sequence[MatrixColumn]) -> DataFrame:
     """Three rows per admission, with ``sequence`` as it stands at ``stage`` averaged, filled and imputed."""
 
-    def unfinished(expand: Callable[[Column], Column]) -> Column:
-        return _matrix(columns, lambda points, _: F.coalesce(expand(points), fills.empty_series()).cast("array<float>"))
+    def at_stage(points: Column, fitted: Column) -> Column:
+        stage = F.col("stage")
+        so_far = F.when(stage == "averaged", fills.unfilled(points)).otherwise(fills.filled(points))
+        unfinished = F.coalesce(so_far, fills.empty_series()).cast("array<float>")
+        return F.when(stage == "imputed", _complete(points, fitted)).otherwise(unfinished)
 
-    stage = F.col("stage")
-    sequence = (
-        F.when(stage == "averaged", unfinished(fills.unfilled))
-        .when(stage == "filled", unfinished(fills.filled))
-        .otherwise(_matrix(columns, _complete))
-    )
-    staged = rows.withColumn("stage", F.explode(constant(STAGES, "string")))
-    return staged.withColumn("sequence", sequence).drop("series")
+    return _with_matrix(rows.withColumn("stage", F.explode(constant(STAGES, "string"))), columns, at_stage)

@@ -51,7 +51,7 @@ def _cell(label: int, prediction: int) -> Column:
 
 
 def _support(label: int) -> Column:
-    return _cell(label, 0) + _cell(label, 1)
+    return F.col(CLASSES[label])
 
 
 def _with_class_weights(rows: DataFrame) -> DataFrame:
@@ -75,16 +75,17 @@ def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFra
 
 
 def _with_ratios(sums: DataFrame) -> DataFrame:
-    size, hits = _support(0) + _support(1), _cell(0, 0) + _cell(1, 1)
-    recalls = [F.try_divide(_cell(label, label), _support(label)) for label in CLASSES]
-    return sums.withColumns(
-        {
-            "samples": size,
-            "hits": hits,
-            "loss": F.col("loss_sum") / size,
-            "accuracy": 100.0 * hits / size,
-            "class_auc": sum(recalls) / 2,
-        }
+    return sums.selectExpr(
+        "*",
+        "alive_as_alive + alive_as_dead AS alive",
+        "dead_as_alive + dead_as_dead AS dead",
+        "alive_as_alive + dead_as_dead AS hits",
+    ).selectExpr(
+        "*",
+        "alive + dead AS samples",
+        "loss_sum / (alive + dead) AS loss",
+        "100 * hits / (alive + dead) AS accuracy",
+        "(try_divide(alive_as_alive, alive) + try_divide(dead_as_dead, dead)) / 2 AS class_auc",
     )
 
 

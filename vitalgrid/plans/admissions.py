@@ -10,6 +10,7 @@ from vitalgrid.plans.features import admission_ages, cohort, fit_demographics
 from vitalgrid.presets import HISTORY_CODES
 from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.scratch import materialize, output_folder
+from vitalgrid.sources.small_tables import small_table
 from vitalgrid.sources.tables import SourceFolder, Tables
 
 
@@ -41,25 +42,21 @@ def patient_diagnosis_timeline(spark: SparkSession, source_dir: str) -> DataFram
 def mortality_by_prior_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how common each history flag is in the labelled cohort, and the death rate where it is set."""
     outcomes = staging.labels(cohort(SourceFolder(spark, source_dir)))
-    flagged = history_features(spark, source_dir).join(outcomes, "hadm_id")
-
-    def counts(number: int, code: str):
-        has_flag = F.col("flags")[number] == 1
-        return F.struct(
-            F.lit(number).alias("flag_no"),
-            F.lit(code).alias("icd9_code"),
+    has_flag = F.col("flag") == 1
+    counts = (
+        history_features(spark, source_dir)
+        .join(outcomes, "hadm_id")
+        .select("label", F.posexplode("flags").alias("flag_no", "flag"))
+        .groupBy("flag_no")
+        .agg(
+            F.count("*").alias("admissions"),
             F.count_if(has_flag).alias("flagged"),
             F.count_if(has_flag & (F.col("label") == 1)).alias("deaths"),
         )
-
-    per_flag = F.array(*[counts(number, code) for number, code in enumerate(HISTORY_CODES)])
-    return (
-        flagged.agg(F.count("*").alias("admissions"), per_flag.alias("per_flag"))
-        .select("admissions", F.inline("per_flag"))
-        .withColumn("prevalence", F.try_divide("flagged", "admissions"))
-        .withColumn("death_rate", F.try_divide("deaths", "flagged"))
-        .drop("admissions")
     )
+    codes = small_table(spark, enumerate(HISTORY_CODES), "flag_no int, icd9_code string")
+    rates = {"prevalence": F.try_divide("flagged", "admissions"), "death_rate": F.try_divide("deaths", "flagged")}
+    return codes.join(counts, "flag_no", "left").fillna(0).withColumns(rates).drop("admissions")
 
 
 def admission_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ _READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0\ufdd1"}
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder of CSV files, each with a header."""
-    text = rows.select([F.col(name).cast("string") for name in rows.columns])
+    text = rows.selectExpr(*[f"string(`{name}`) AS `{name}`" for name in rows.columns])
     text.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
