@@ -35,7 +35,7 @@ ODD_ROWS = [
     (4, "Plain words, twice."),
     (4, "Plain words, twice."),
     (5, "Plain words, twice."),
-    (-6, "İstanbul ΟΔΟΣ é 日本語  　 x\x00y 🙂 it's  <|endoftext|> 12345"),
+    (-6, "İstanbul ΟΔΟΣ e\u0301 日本語\u00a0 \u3000 x\x00y 🙂 it's  <|endoftext|> 12345"),
     (7, "1234 ... !!!"),
     (2**40, prose(0, 450_000)),
     (None, "A text without an id."),

@@ -84,7 +84,7 @@ class SecretScanner:
 
     def _is_random(self, match: re.Match) -> bool:
         labelled = self._label.search(match.string, max(0, match.start() - _LABEL_REACH), match.start())
-        return not labelled and not self._known.fullmatch(match[0]) and self.characters_per_token(match[0]) < self._ratio
+        return not (labelled or self._known.fullmatch(match[0])) and self.characters_per_token(match[0]) < self._ratio
 
     def _spans(self, text: str, kinds: list[str]) -> list[Span]:
         spans, covered = [], np.zeros(len(text), bool)
