@@ -23,7 +23,8 @@ from vitalgrid.llm.token_files import read_token_files, tokens_at, write_token_f
 from vitalgrid.llm.tokenizing import library_encoder, vocabulary_path
 from vitalgrid.sources.small_tables import small_table
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　́éàßΣİ1.!a'", "  ", "'s", "'ll", "aaaa", "the", "<|endoftext|>", "<|"]
+CHARACTERS = " \n\t\x1c\x85\xa0\u2003\u3000\u0301éàßΣİ1.!,=\u0338a'"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "'ll", "aaaa", "the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=6)
 
 
@@ -52,6 +53,13 @@ def test_any_ids_decode_as_in_the_library(codecs, ids):
     assert decoder.decode(pa.array([packed(ids)]))[0].as_py() == tokenizer(name).decode(ids, skip_special_tokens=False)
 
 
+def test_cuts_after_any_character_change_no_ids(codecs):
+    name, own, by_words, _ = codecs
+    text = "".join(f"a{character}. b{character}  \n" for character in map(chr, range(0x3100)))
+    column = pa.array([text], pa.binary())
+    assert own.encode(column)[0].as_py() == by_words.encode(column)[0].as_py() == packed(library_ids(name, text))
+
+
 def test_very_long_words_merge_as_in_the_library(codecs):
     name, own, *_ = codecs
     texts = ["a" * 30_001, "=" * 9_999, prose(1, 5000).replace(" ", "")]
@@ -63,8 +71,9 @@ def test_merges_out_of_order_are_refused():
         MergeTable([(2, 0, 3), (0, 1, 2)])
 
 
-def test_a_full_cache_starts_afresh_without_changing_results(monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHE_BYTES", 500)
+@pytest.mark.parametrize(("limit", "value"), [("CACHE_BYTES", 500), ("_SLOT_BITS", 2)])
+def test_a_full_or_crowded_cache_changes_no_ids(monkeypatch, limit, value):
+    monkeypatch.setattr(word_cache, limit, value)
     encoder = library_encoder(vocabulary_path(BYTE_VOCABULARY))
     for text in (prose(seed, 50) for seed in range(4)):
         assert encoder.encode(pa.array([text], pa.binary()))[0].as_py() == packed(library_ids(BYTE_VOCABULARY, text))

@@ -11,14 +11,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from vitalgrid.llm.batches import TOKEN_ID, unflatten
-from vitalgrid.llm.word_cache import WordCache
+from vitalgrid.llm.word_cache import SIGNS, SPACES, WordCache
 
 # The split pattern of word-level BPE vocabularies: contractions, letters, single digits and runs of other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalising steps whose effect on a word does not depend on the words around it.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
@@ -49,9 +48,10 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 
 def encodes_words_alone(settings: dict) -> bool:
-    """Whether a tokenizer is known to give the same ids when a text is cut before the space that ends a word."""
+    """Whether a tokenizer is known to give the same ids when a text is cut as ``WordCache`` cuts it."""
     first, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    added = settings["added_tokens"]
 
     def maps_bytes(step: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
@@ -60,7 +60,7 @@ def encodes_words_alone(settings: dict) -> bool:
         (first == word_split or (maps_bytes(first) and first.get("use_regex", True)))
         and all(map(maps_bytes, later))
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(set(token["content"]) & set(SPACES + SIGNS) or token["rstrip"] for token in added)
     )
 
 

@@ -6,64 +6,107 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from vitalgrid.llm.batches import bounds_of, chunks, flatten, unflatten
+from vitalgrid.llm.batches import chunks, flatten, unflatten
 
-CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+CACHE_BYTES = 64 * 2**20
+# A text is cut before a space that follows anything but white space, and before a sign that follows a letter.
+SPACES, SIGNS = " \t\r\n", '!"#$%&()*+,-./:;=?@'
+
+_SLOT_BITS = 22
 _NEW_BYTES_AT_ONCE = 2**16
-_LAST_WHITE_SPACE = 0x3000
+_LAST_WHITE_SPACE, _LAST_OF_TWO_BYTES = 0x3000, 0x7FF
+_HASHED_BYTES = 24
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _stays_a_letter(character: str) -> bool:
+    """A dotted capital I, for one, ends in a combining mark once it is in lower case."""
+    return (character + character.lower()).isalpha()
 
 
-def _white_space_endings() -> np.ndarray:
-    """For each pair of bytes, whether a white-space character can end with it."""
+def _endings(test: Callable[[str], bool], last_code_point: int) -> np.ndarray:
+    """For each pair of bytes, whether a character that passes the test can end with it."""
     endings = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))):
+    for character in filter(test, map(chr, range(last_code_point + 1))):
         *leading, last = character.encode()
         endings[leading[-1] if leading else slice(None), last] = True
     return endings
 
 
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each non-empty word's length and first bytes."""
+    data, bounds = flatten(words)
+    hashes = np.diff(bounds).astype(np.uint64)
+    for place in range(_HASHED_BYTES):
+        hashes = (hashes + data[np.minimum(bounds[:-1] + place, bounds[1:] - 1)]) * _ODD_MULTIPLIER
+    return (hashes >> (64 - _SLOT_BITS)).astype(np.int64)
+
+
+class _Values:
+    """A growing list of binary values, without a Python object for each. Value 0 is empty."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._bounds) // 8 - 1
+
+    def size(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flatten(values)
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(entries)
+
+
 class WordCache:
     """Encodes texts through ``encode_words``, which gives the packed ids of each string in a list.
 
-    A text is cut before every space that follows something other than white space, so the encoder must give the same
-    ids with and without such cuts; if it does not, pass ``cut=False``. The cache starts afresh at ``CACHE_BYTES``.
-    Broadcast an instance, and each Python worker keeps its cache from task to task.
+    Texts are cut where words end, so the encoder must give the same ids with and without such cuts; if it does not,
+    pass ``cut=False``. A hash only proposes an entry, whose word is then compared in full. The cache starts afresh at
+    ``CACHE_BYTES``. Broadcast an instance, and each Python worker keeps its cache from task to task.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array], cut: bool = True):
         self._encode_words = encode_words
-        self._may_cut_after = ~_white_space_endings() & cut
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._kind_of_byte = np.zeros(256, np.uint8)
+        if cut:
+            self._kind_of_byte[list(SPACES.encode())], self._kind_of_byte[list(SIGNS.encode())] = 1, 2
+        no_space, letter = ~_endings(str.isspace, _LAST_WHITE_SPACE), _endings(_stays_a_letter, _LAST_OF_TWO_BYTES)
+        self._may_follow = np.array([no_space, letter])
+        self._words, self._ids, self._entry_in_slot = _Values(), _Values(), None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each UTF-8 text. Invalid bytes count as U+FFFD."""
         data, bounds = flatten(texts)
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+        kinds = self._kind_of_byte[data]
+        marks = np.flatnonzero(kinds[2:] > 0) + 2
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._may_cut_after[data[spaces - 2], data[spaces - 1]]
+        is_cut[marks] = self._may_follow[kinds[marks] - 1, data[marks - 2], data[marks - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = unflatten(data, cuts).dictionary_encode()
-        ids, word_bounds = flatten(self._look_up(_as_list(words.dictionary)).take(words.indices))
+        ids, word_bounds = flatten(self._look_up(words.dictionary).take(words.indices))
         return unflatten(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for part in chunks(bounds_of([len(words[place]) for place in new]), _NEW_BYTES_AT_ONCE):
-            encoded = self._encode_words([words[place].decode(errors="replace") for place in new[part]])
-            for place, packed in zip(new[part], _as_list(encoded)):
-                ids[place] = self._known[words[place]] = packed
-                self._bytes += len(words[place]) + len(packed) + _BYTES_PER_ENTRY
-        return pa.array(ids, pa.large_binary())
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    """Like ``to_pylist``, but many times faster."""
-    return values.to_numpy(zero_copy_only=False).tolist()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._entry_in_slot is None or self._words.size() + self._ids.size() > CACHE_BYTES:
+            self._words, self._ids, self._entry_in_slot = _Values(), _Values(), np.zeros(2**_SLOT_BITS, np.int32)
+        slots = _slots_of(words)
+        entries = self._entry_in_slot[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new_words, entries[unknown] = words.take(unknown), len(self._words) + np.arange(len(unknown))
+        for part in chunks(flatten(new_words)[1], _NEW_BYTES_AT_ONCE):
+            spelled = [word.decode(errors="replace") for word in np.asarray(new_words[part])]
+            self._ids.extend(self._encode_words(spelled))
+            self._words.extend(new_words[part])
+        self._entry_in_slot[slots[unknown]] = entries[unknown]
+        return self._ids.take(entries)
