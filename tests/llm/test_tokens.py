@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import json
+import random
 import zlib
 from pathlib import Path
 
@@ -60,6 +61,14 @@ def test_cuts_after_any_character_change_no_ids(codecs):
     assert own.encode(column)[0].as_py() == by_words.encode(column)[0].as_py() == packed(library_ids(name, text))
 
 
+def test_any_letters_side_by_side_encode_as_in_the_library(codecs):
+    name, own, by_words, _ = codecs
+    letters, draw = list(filter(str.isalpha, map(chr, range(0x900)))), random.Random(0)
+    text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 4))) for _ in range(20_000))
+    column = pa.array([text], pa.binary())
+    assert own.encode(column)[0].as_py() == by_words.encode(column)[0].as_py() == packed(library_ids(name, text))
+
+
 def test_very_long_words_merge_as_in_the_library(codecs):
     name, own, *_ = codecs
     texts = ["a" * 30_001, "=" * 9_999, prose(1, 5000).replace(" ", "")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.llm.batches import TOKEN_ID, bounds_of, find_sorted, flatten, map_chunks, owners_of, unflatten, utf8
 from vitalgrid.llm.sharing import share
-from vitalgrid.llm.tokenizing import encodes_words_alone, read_tokenizer
+from vitalgrid.llm.tokenizing import WordSplitter, encodes_words_alone, read_tokenizer
 from vitalgrid.llm.word_cache import WordCache
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -87,7 +87,7 @@ class BpeEncoder:
             raise ValueError(f"{path} must hold a BPE model with a pre-tokenizer, and without {unsupported}.")
 
         self.encodes_words_alone = encodes_words_alone(settings)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._splitter = WordSplitter(tokenizer, settings)
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -102,13 +102,11 @@ class BpeEncoder:
 
     def _split(self, text: str) -> list[str | int]:
         """The words of a text, with each added token, such as an end-of-text mark, as its id."""
+        if word := self._splitter.plain_word(text):
+            return [word]
         words = []
         for part in filter(None, self._added_pattern.split(text)):
-            if part in self._added:
-                words.append(self._added[part])
-            else:
-                normalized = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                words.extend(word for word, _ in self._splitter.pre_tokenize_str(normalized))
+            words += [self._added[part]] if part in self._added else self._splitter.split(part)
         return words
 
     def _first_symbols(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,8 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# The alphabets of two-byte characters. None of their letters combines with another when it is normalised.
+_PROBED_CHARACTERS = 0x800
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -64,14 +67,47 @@ def encodes_words_alone(settings: dict) -> bool:
     )
 
 
+class WordSplitter:
+    """A tokenizer's normalising and splitting into words, which cost more than merging does.
+
+    Most strings are one word: some letters after at most a space. If the tokenizer encodes words alone, each character
+    of such a string has a fixed spelling, which is asked for once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._spellings: dict[int, str] = {}
+        self._plain = re.compile("(?!)")
+        if encodes_words_alone(settings) and not any(token["content"].isalpha() for token in settings["added_tokens"]):
+            probes = {code: self.split(f"a{chr(code)}a") for code in range(_PROBED_CHARACTERS) if chr(code).isalpha()}
+            letters = {code: words[0][1:-1] for code, words in probes.items() if len(words) == 1}
+            self._spellings = letters | {ord(" "): self.split(" a")[0][:-1]}
+            self._plain = re.compile(f" ?[{''.join(map(chr, letters))}]+")
+
+    def plain_word(self, text: str) -> str | None:
+        """The one word that the text splits into, if that is known without asking the library."""
+        return text.translate(self._spellings) if self._plain.fullmatch(text) else None
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text without added tokens."""
+        normalized = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
+
+
 def library_encoder(path: str) -> WordCache:
     """An encoder that gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
     tokenizer, settings = read_tokenizer(path)
-
-    def encode_words(words: list[str]) -> pa.Array:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return unflatten(np.array(encoding.ids, TOKEN_ID), bounds)
+    splitter = WordSplitter(tokenizer, settings)
+
+    def encode_words(texts: list[str]) -> pa.Array:
+        tokenize, ids, bounds = tokenizer.model.tokenize, [], [0]
+        for text, word in zip(texts, map(splitter.plain_word, texts)):
+            if word:
+                ids += [token.id for token in tokenize(word)]
+            else:
+                ids += tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return unflatten(np.array(ids, TOKEN_ID), np.array(bounds))
 
     return WordCache(encode_words, cut=encodes_words_alone(settings))
 
