@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import ward
-from tests.support import settings, write_files
+from tests.support import plan_of, settings, write_files
 from vitalgrid.operators import planning
 from vitalgrid.session import build_session
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,6 +52,19 @@ def any_size(request):
         request.getfixturevalue("nothing_is_small")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every frame that is written during the test, intermediate results included."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        plans.append(plan_of(frame))
+        start_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 @pytest.fixture
 def ward_dir(tmp_path) -> str:
     return write_files(tmp_path / "ward", ward.HOURLY_FILES)

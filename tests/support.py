@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import contextmanager, redirect_stdout
+import itertools
+import os
+import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vitalgrid.sources import files
 from vitalgrid.sources.schemas import TABLES
 
 
@@ -34,19 +38,36 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_after_versions(count: int):
+    """Raise ``InterruptedError`` right after the block has finished that many versions of any outputs."""
+    finish, finished = files.touch, itertools.count(1)
+
+    def finish_then_crash(session, path):
+        finish(session, path)
+        if next(finished) == count:
+            raise InterruptedError("crashed on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "touch", finish_then_crash)
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     selected = frame.select(*columns) if columns else frame
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def write_table(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
+def write_table(folder: Path, name: str, rows: list[dict] | pa.Table, days_old: int = 0) -> None:
     """Add one file to a source table. Columns that a row leaves out are null."""
     if isinstance(rows, list):
         rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name].ddl)))
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    path = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
+    pq.write_table(rows, path)
+    os.utime(path, (time.time() - days_old * 86400,) * 2)
 
 
 def copy_tables(source: Path, target: Path, without: tuple[str, ...] = ()) -> Path:
@@ -56,9 +77,9 @@ def copy_tables(source: Path, target: Path, without: tuple[str, ...] = ()) -> Pa
     return target
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
+def write_files(folder: Path, texts: dict[str, str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
-    for name, text in files.items():
+    for name, text in texts.items():
         (folder / name).write_text(text.lstrip("\n"), encoding="utf-8", newline="")
     return str(folder)
 
@@ -71,17 +92,16 @@ def pairwise_auc(labels, scores) -> float:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain("formatted")`` prints. Several threads may ask at once."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            pattern = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -8,23 +8,19 @@ from __future__ import annotations
 import csv
 import functools
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.sources import files
-from vitalgrid.sources.csv_records import has_line_breaks_in_fields, read_records
+from vitalgrid.sources.csv_records import CsvFile, read_records, survey
 from vitalgrid.sources.schemas import TableSchema
 from vitalgrid.sources.small_tables import small_table
 
-# Spark gives a file whose fields may hold line breaks to a single task. So written files are kept short, and huge
-# files from elsewhere are read in another way.
+# Spark's own reader gives a file whose fields may hold line breaks to a single task, so written files are kept short.
 ROWS_PER_FILE = 500_000
-HUGE_FILE_BYTES = 256 * 2**20
-HEADER_READERS = 32
 
 # Spark reads its null text, by default the empty string, as null even when quoted. Unicode reserves these
 # two characters for internal use, so naming them instead leaves only unquoted empty fields null.
@@ -39,58 +35,46 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read a CSV file, or a folder of them, binding each file's columns by its own header.
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: TableSchema) -> DataFrame:
+    """Read CSV files or folders of them, binding each file's columns by its own header.
 
-    Header case, column order and extra columns do not matter. A value that does not fit its type is null.
-    A huge file is shared among many tasks, even if its fields hold line breaks.
+    Header case, column order and extra columns do not matter. A value that does not fit its type is null, and blank
+    lines and repeated headers are skipped. A huge file is shared among many tasks, even if its fields hold line breaks.
     """
-    paths = sorted(unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles())
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        layouts = list(pool.map(functools.partial(_layout, spark), paths))
     groups = defaultdict(list)
-    for file_path, layout in zip(paths, layouts):
-        if layout is not None:
-            groups[layout].append(file_path)
-    parts = [_read_files(spark, members, layout, schema) for layout, members in groups.items()]
-    return functools.reduce(DataFrame.union, parts) if parts else small_table(spark, [], schema.ddl)
+    for file in survey(spark, [paths] if isinstance(paths, str) else paths):
+        groups[file.header, file.has_open_lines].append(file)
+    parts = [_read_alike(spark, members, schema) for members in groups.values()] or [small_table(spark, [], schema.ddl)]
+    shared = [name for name in schema.types if all(name in part.columns for part in parts)]
+    return functools.reduce(DataFrame.union, [part.select(shared) for part in parts])
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
-    """Read back what ``write_csv`` wrote from rows of ``schema``, without opening each file for its header first."""
-    return _read_files(spark, [folder], _Layout(tuple(schema.types), huge=False), schema)
-
-
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    huge: bool
-
-
-def _layout(spark: SparkSession, path: str) -> _Layout | None:
-    line = files.first_line(spark, path)
-    if line is None:
-        return None
-    names = next(csv.reader([line.removeprefix("\ufeff")]))
-    # A gzip file can only be read from its start, however large it is.
-    huge = files.byte_size(spark, path) > HUGE_FILE_BYTES and not path.endswith(".gz")
-    return _Layout(tuple(name.strip().lower() for name in names), huge)
-
-
-def _read_files(spark: SparkSession, paths: list[str], layout: _Layout, schema: TableSchema) -> DataFrame:
-    header = layout.header
-    missing = [name for name in schema.types if name not in header and name not in schema.optional]
-    if missing:
-        raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
-    patterns = [files.literal(path) for path in paths]
-    positions = ", ".join(f"field_{number} string" for number in range(len(header)))
-    if layout.huge and has_line_breaks_in_fields(spark, patterns):
-        parsed = F.from_csv("record", positions, _READ_OPTIONS)
-        fields = read_records(spark, patterns).select(F.inline(F.array(parsed)))
-    else:
-        fields = spark.read.csv(patterns, positions, header=True, multiLine=not layout.huge, **_READ_OPTIONS)
+    """Read back what ``write_csv`` wrote from rows of ``schema``. Such files are short and sound, so one pass does."""
+    names = list(schema.types)
+    fields = spark.read.csv(files.literal(folder), _positions(names), header=True, multiLine=True, **_READ_OPTIONS)
+    return _bound(fields, names, schema)
 
+
+def _positions(names: Sequence[str]) -> str:
+    return ", ".join(f"field_{number} string" for number in range(len(names)))
+
+
+def _bound(fields: DataFrame, names: list[str], schema: TableSchema) -> DataFrame:
     def bound(name: str, data_type: str) -> str:
-        text = f"field_{header.index(name)}" if name in header else "NULL"
+        text = f"field_{names.index(name)}" if name in names else "NULL"
         return f"try_cast({text} AS {data_type}) AS {name}"
 
     return fields.selectExpr(*[bound(name, data_type) for name, data_type in schema.types.items()])
+
+
+def _read_alike(spark: SparkSession, alike: list[CsvFile], schema: TableSchema) -> DataFrame:
+    path, header = unquote(alike[0].uri), alike[0].header
+    if "\r" in header:
+        raise ValueError(f"The lines of {path} must end in a line feed.")
+    names = [name.strip().lower() for name in next(csv.reader([header]), [])]
+    available = schema.within(names, path)
+    record = F.col("record")
+    body = read_records(spark, alike).where((F.trim(record) != "") & (record != header))
+    fields = body.select(F.inline(F.array(F.from_csv(record, _positions(names), _READ_OPTIONS))))
+    return _bound(fields, names, available)

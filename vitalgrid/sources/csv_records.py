@@ -1,48 +1,155 @@
-"""Reading huge CSV files in parallel although their quoted fields hold line breaks.
+"""Cutting CSV files into records in parallel, by one rule whatever their size.
 
-A line with an odd number of quotes either opens or closes a record that spans lines. So a running count of such
-lines tells for any line which record it belongs to, wherever the file was split.
+A record ends at a line feed outside quotes; a carriage return before that is dropped, and any other is text. A quote
+opens a quoted field only at the start of a field. So each line maps "inside quotes or not" to the same after it, and
+a first pass that sums up each input block tells where every block begins. Only records cut by a boundary are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+import sys
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.parsing import csv_fields
-from vitalgrid.operators.ordering import with_running_totals
+from vitalgrid.sources import files
+from vitalgrid.sources.scratch import materialize
+
+# Tasks carry this module's functions with them, so executors need only NumPy and Arrow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_RECORD_BYTES = 16 * 2**20
+
+_QUOTED, _PLAIN = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_OPENING = f'(?:(?:"{_QUOTED}")?{_PLAIN},)*"{_QUOTED}'
+# Lines that end inside quotes if they begin outside, and those that do so if they begin inside.
+_OPENS, _STAYS_OPEN = f"^{_OPENING}$", f'^{_QUOTED}(?:"{_PLAIN},{_OPENING})?$'
+_CLOSED_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?+'
+
 
+class CsvFile(NamedTuple):
+    """A surveyed file. ``blocks`` gives, by byte offset, whether a block begins in quotes, and in which record."""
 
-def _lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    text = F.col("value")
-    return spark.read.text(patterns, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # A task reads its lines in file order, also when it is retried.
-        F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
-        F.lit(1).alias("line"),
-        ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2).alias("odd"),
+    uri: str
+    header: str
+    has_open_lines: bool
+    blocks: dict[int, tuple[bool, int]]
+
+
+def _lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.read.text([files.literal(path) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "binary(value) AS line"
     )
 
 
-def has_line_breaks_in_fields(spark: SparkSession, patterns: list[str]) -> bool:
-    return not _lines(spark, patterns).where(F.col("odd") == 1).isEmpty()
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    """Consecutive lines of one block, with that block's file and offset."""
+    for batch in filter(len, batches):
+        uris, blocks, lines = batch.columns
+        moved = pc.or_(pc.not_equal(uris[1:], uris[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        for start, stop in itertools.pairwise([0, *np.flatnonzero(moved) + 1, len(batch)]):
+            yield (uris[start].as_py(), blocks[start].as_py()), lines[start:stop]
+
+
+def _open_after(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends inside quotes: in row 0 if the first begins outside, and in row 1 if it begins inside."""
+    opens, stays_open = (np.array(pc.match_substring_regex(lines, pattern)) for pattern in (_OPENS, _STAYS_OPEN))
+    # Some lines end the same way however they begin. From the latest of those, the others keep or flip the state.
+    settled_at = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)) + 1, 0))
+    flips = np.append(0, np.cumsum(opens & ~stays_open))
+    flipped = (flips[1:] - flips[settled_at]) % 2 == 1
+    return np.array([np.append(begins_inside, opens)[settled_at] ^ flipped for begins_inside in (False, True)])
+
+
+def _sum_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and for both ways that it may begin, how it ends and how many records end in it."""
+    for (uri, block), stretches in itertools.groupby(_stretches(batches), key=lambda stretch: stretch[0]):
+        header, inside, records, lines_seen = b"", np.array([0, 1]), np.zeros(2, int), 0
+        for _, lines in stretches:
+            if block == lines_seen == 0:
+                header = lines[0].as_py()
+            states = _open_after(lines)[inside]
+            inside, records = states[:, -1].astype(int), records + (~states).sum(axis=1)
+            lines_seen += len(lines)
+        summary = {"uri": uri, "block": block, "header": header, "lines": lines_seen}
+        yield pa.RecordBatch.from_pylist([summary | {"inside": inside, "records": records}])
+
+
+def survey(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
+    """Read the files at ``paths`` once, and fail if one ends inside quotes. One row per input block is fetched."""
+    ddl = "uri string, block bigint, header binary, lines bigint, inside array<bigint>, records array<bigint>"
+    summaries = sorted(_lines(spark, paths).mapInArrow(_sum_up_blocks, ddl).collect())
+    surveyed = []
+    for uri, group in itertools.groupby(summaries, key=lambda summary: summary.uri):
+        own, blocks, inside, records = list(group), {}, False, 0
+        for summary in own:
+            blocks[summary.block] = inside, records
+            inside, records = bool(summary.inside[inside]), records + summary.records[inside]
+        if inside:
+            raise ValueError(f"{unquote(uri)} has an unclosed quote.")
+        header = own[0].header.decode(errors="replace").removesuffix("\r")
+        surveyed.append(CsvFile(uri, header, records < sum(summary.lines for summary in own), blocks))
+    return surveyed
+
+
+def _joined_lines(spark: SparkSession, surveyed: list[CsvFile]) -> DataFrame:
+    """Each record's lines as one ``text``, or as several parts where a block or an Arrow batch ends within it."""
+    starts = {(file.uri, block): start for file in surveyed for block, start in file.blocks.items()}
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uri, block), stretches in itertools.groupby(_stretches(batches), key=lambda stretch: stretch[0]):
+            if (uri, block) not in starts:
+                raise RuntimeError(f"{uri} was split differently when it was surveyed; run the job again.")
+            inside, record = starts[uri, block]
+            for turn, (_, lines) in enumerate(stretches):
+                still_open = _open_after(lines)[int(inside)]
+                bounds = np.concatenate([[0], np.flatnonzero(~still_open[:-1]) + 1, [len(lines)]])
+                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar(b"\n", lines.type))
+                places = [None] * len(texts)
+                for number in [0] * inside + [len(texts) - 1] * bool(still_open[-1]):
+                    places[number] = {"uri": uri, "record": record + number, "block": block, "turn": turn}
+                yield pa.record_batch({"text": texts, "place": pa.array(places, place_type)})
+                inside, record = bool(still_open[-1]), record + int((~still_open).sum())
+
+    place_type = pa.struct({"uri": pa.string(), "record": pa.int64(), "block": pa.int64(), "turn": pa.int64()})
+    ddl = "text binary, place struct<uri: string, record: bigint, block: bigint, turn: bigint>"
+    joined = _lines(spark, [unquote(file.uri) for file in surveyed]).mapInArrow(join, ddl)
+    return joined.withColumn("text", F.col("text").cast("string"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
 
+def read_records(spark: SparkSession, surveyed: list[CsvFile]) -> DataFrame:
+    """The text of every ``record`` of the files, headers included.
 
-def read_records(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    """The text of each ``record`` below the headers. A stray quote is an error, since it would join unrelated lines."""
-    lines = with_running_totals(_lines(spark, patterns), ["file"], ["block", "place"], ["line", "odd"])
-    odd_before = F.col("running_odd") - F.col("odd")
-    body = lines.where(F.col("running_line") > 1).withColumn("whole", (odd_before % 2 == 0) & (F.col("odd") == 0))
-    in_order = F.sort_array(F.collect_list(F.struct("running_line", "text")))["text"]
-    joined = body.where(~F.col("whole")).groupBy("file", F.floor(odd_before / 2)).agg(in_order.alias("parts"))
+    A quote that was left open would swallow the lines after it. So a record that spans lines is an error if one of its
+    closing quotes is followed by more text, or if it is longer than ``MAX_RECORD_BYTES``.
+    """
+    if not any(file.has_open_lines for file in surveyed):
+        lines = _lines(spark, [unquote(file.uri) for file in surveyed])
+        return lines.select(_without_return(F.col("line").cast("string")).alias("record"))
 
-    def without_return(text):
-        return F.regexp_replace(text, r"\r\z", "")
+    problem = F.raise_error(f"{unquote(surveyed[0].uri)} or a file like it has an unclosed quote.")
+    stored = materialize(_joined_lines(spark, surveyed))
+    parts = stored.where(F.col("place").isNotNull()).select("place.*", "text")
+    sizes = parts.groupBy("uri", "record").agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    # Measured first, so that an overlong record is never gathered.
+    sizes.where(F.col("size") > MAX_RECORD_BYTES + 1).select(problem).collect()
+    in_order = F.sort_array(F.collect_list(F.struct("block", "turn", "text")))["text"]
+    mended = parts.groupBy("uri", "record").agg(F.array_join(in_order, "\n").alias("text"))
 
-    record = without_return(F.array_join("parts", "\n"))
-    problem = F.raise_error("A CSV file has a stray or unclosed quote.")
-    spanning = joined.select(F.when(csv_fields(record).isNotNull(), record).otherwise(problem))
-    single = body.where("whole").select(without_return("text").alias("record"))
-    return single.where(F.col("record") != "").union(spanning)
+    text = F.col("text")
+    record = _without_return(text)
+    sound = (F.octet_length(text) <= MAX_RECORD_BYTES) & record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    texts = stored.where(F.col("place").isNull()).select(text).union(mended.select(text))
+    return texts.select(F.when(~text.contains("\n") | sound, record).otherwise(problem).alias("record"))

@@ -4,21 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
-
-
-def _hadoop_conf(spark: SparkSession):
-    return spark.sparkContext._jsc.hadoopConfiguration()
-
-
 def _locate(spark: SparkSession, path: str):
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(_hadoop_conf(spark)), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def literal(path: str) -> str:
@@ -58,6 +51,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if there is one already."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 class TransientFolder:
     """A newly made folder of a unique name. It goes when it is closed, or else when the application ends."""
 
@@ -70,18 +77,3 @@ class TransientFolder:
     def close(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed UTF-8 file; ``None`` if the file is empty."""
-    system, location = _locate(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(_hadoop_conf(spark))
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        text = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        return _java(spark, "java.io.BufferedReader")(text).readLine()
-    finally:
-        stream.close()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 TIME = "timestamp_ntz"
@@ -9,10 +10,22 @@ TIME = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column types by name. A CSV export may leave out the ``optional`` columns, which then read as null."""
+    """Column types by name, and the columns that a source may leave out.
+
+    An ``optional`` column is only carried along, so it then reads as null. Results depend on an ``on_demand`` column,
+    so it is then absent from the table, and exactly those jobs that use it fail, naming it.
+    """
 
     types: dict[str, str]
     optional: tuple[str, ...] = ()
+    on_demand: tuple[str, ...] = ()
+
+    def within(self, found: Collection[str], path: str) -> TableSchema:
+        """The schema to read a source with, given the lower-case names ``found`` in it; fail if it lacks too much."""
+        missing = [name for name in self.types if name not in (*found, *self.optional)]
+        if required := [name for name in missing if name not in self.on_demand]:
+            raise ValueError(f"{path} lacks the columns {', '.join(required)}.")
+        return TableSchema({name: data_type for name, data_type in self.types.items() if name not in missing})
 
     @property
     def ddl(self) -> str:
@@ -50,23 +63,26 @@ TABLES = {
             "hospital_expire_flag": "int",
             "folder": "string",
         },
-        optional=("insurance", "marital_status", "ethnicity", "hospital_expire_flag", "folder"),
+        on_demand=("insurance", "marital_status", "ethnicity", "hospital_expire_flag", "folder"),
     ),
     "patients": TableSchema({"subject_id": "bigint", "dob": TIME}),
-    "icustays": TableSchema({"subject_id": "bigint", "hadm_id": "bigint", "los": "double"}, optional=("subject_id",)),
+    "icustays": TableSchema({"subject_id": "bigint", "hadm_id": "bigint", "los": "double"}, on_demand=("subject_id",)),
     "diagnoses_icd": TableSchema(
         {"row_id": "bigint", "subject_id": "bigint", "hadm_id": "bigint", "icd9_code": "string", "folder": "string"},
-        optional=("row_id", "folder"),
+        optional=("row_id",),
+        on_demand=("folder",),
     ),
     "medications": TableSchema(
         {"row_id": "bigint", "subject_id": "bigint", "hadm_id": "bigint", "drg_code": "string", "folder": "string"},
-        optional=("row_id", "folder"),
+        optional=("row_id",),
+        on_demand=("folder",),
     ),
     "lab": TableSchema(
         {"row_id": "bigint", "subject_id": "bigint", "hadm_id": "bigint", "itemid": "string", "folder": "string"},
-        optional=("row_id", "folder"),
+        optional=("row_id",),
+        on_demand=("folder",),
     ),
-    "mortality": TableSchema({"subject_id": "bigint", "mortality": "int", "folder": "string"}, optional=("folder",)),
+    "mortality": TableSchema({"subject_id": "bigint", "mortality": "int", "folder": "string"}, on_demand=("folder",)),
     "eval_logits": TableSchema(
         {
             "log_id": "bigint",

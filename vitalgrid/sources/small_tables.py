@@ -5,16 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vitalgrid.sources import files
+
+
+def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of Python rows. Going through Arrow gives it a known size and starts no Python worker."""
     schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_as_arrow(rows, schema), schema)
+
+
+def write_small(spark: SparkSession, rows: Iterable[Sequence], ddl: str, folder: str) -> None:
+    """Write Python rows as a new Parquet table. This runs no job, so it is cheap enough to do after every epoch."""
+    content = pa.BufferOutputStream()
+    pq.write_table(_as_arrow(rows, StructType.fromDDL(ddl)), content)
+    files.write_bytes(spark, f"{folder}/part-0.parquet", content.getvalue().to_pybytes())
+
+
+def read_small(spark: SparkSession, folder: str) -> list[Row]:
+    """The rows of a Parquet table that ``write_small`` wrote."""
+    names = [name for name in files.list_names(spark, folder) if name.endswith(".parquet")]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no table.")
+    parts = (pq.ParquetFile(pa.BufferReader(files.read_bytes(spark, f"{folder}/{name}"))).read() for name in names)
+    return [Row(**record) for part in parts for record in part.to_pylist()]
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:

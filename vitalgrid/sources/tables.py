@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from vitalgrid.sources.schemas import TABLES
 from vitalgrid.sources.small_tables import small_table
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz", ".csv.bz2")
+LISTING_DDL = "path string, length bigint, modified timestamp"
+# By default, a stream ignores files that are dated a week before the newest one it has seen.
+_FOREVER = "365000d"
 
 
 class Tables(Protocol):
@@ -27,12 +31,16 @@ class Tables(Protocol):
 
 
 class SourceFolder:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder, in any case."""
+    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder, in any case.
+
+    An instance opens a table once, and then keeps to the files that it found.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._entries = {entry.lower(): entry for entry in files.list_names(spark, self.folder)}
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
         return any(name + suffix in self._entries for suffix in SUFFIXES)
@@ -45,31 +53,52 @@ class SourceFolder:
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared types. A folder without ``item_rules`` gets the built-in ones."""
-        schema = TABLES[name]
         if name == "item_rules" and not self.has(name):
-            return small_table(self.spark, presets.item_rule_rows(), schema.ddl)
-        path = self.path(name)
-        if path.lower().endswith(".parquet"):
-            return self.spark.read.schema(schema.ddl).parquet(files.literal(path))
-        return read_csv(self.spark, path, schema)
+            return small_table(self.spark, presets.item_rule_rows(), TABLES[name].ddl)
+        if name not in self._opened:
+            self._opened[name] = self.rows_in(name, [self.path(name)])
+        return self._opened[name]
+
+    def rows_in(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of a table's files."""
+        if not self._is_parquet(name):
+            return read_csv(self.spark, paths, TABLES[name])
+        return self.spark.read.schema(self._parquet_ddl(name, paths)).parquet(*map(files.literal, paths))
+
+    def _is_parquet(self, name: str) -> bool:
+        return self.path(name).lower().endswith(".parquet")
+
+    def _parquet_ddl(self, name: str, paths: Sequence[str]) -> str:
+        """The declared columns, checked against one of the files."""
+        try:
+            found = self.spark.read.parquet(*map(files.literal, paths)).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # No file has arrived yet.
+            return TABLES[name].ddl
+        return TABLES[name].within([column.lower() for column in found], paths[0]).ddl
 
     def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-        """The rows of a Parquet table as its files arrive."""
+        """The rows of a Parquet table as its files arrive, however old their modification times are."""
         path = self.path(name)
-        if not path.lower().endswith(".parquet"):
+        if not self._is_parquet(name):
             raise ValueError(f"Only Parquet tables can be streamed, not {path}.")
-        reader = self.spark.readStream.schema(TABLES[name].ddl)
+        reader = self.spark.readStream.schema(self._parquet_ddl(name, [path])).option("maxFileAge", _FOREVER)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A stream takes a single file only if it is named by a pattern.
         return reader.parquet(f"{files.literal(path[:-1])}[{path[-1]}]")
 
+    def listing(self, *names: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each of the tables' files. No contents are read."""
+        patterns = [files.literal(self.path(name)) for name in names]
+        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+        return found.select("path", "length", F.col("modificationTime").alias("modified"))
+
     def fingerprint(self, *names: str) -> str:
-        """A digest of the paths, sizes and times of the tables' files. No contents are read."""
-        patterns = [files.literal(self.path(name)) for name in names if self.has(name)]
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
-        digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-        return digest or "empty"
+        """A digest of the ``listing`` of those of the tables that are there."""
+        return self.listing(*filter(self.has, names)).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "empty"
 
 
 class SplitFolders:

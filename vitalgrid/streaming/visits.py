@@ -23,7 +23,8 @@ def stream_visit_sequences(
     histories = KeyedTable(spark, f"{folder}/rows", visits.HISTORY_DDL, visits.PATIENT_KEYS)
 
     def apply(codes: DataFrame, change_id: str) -> None:
-        arrived = visits.visit_codes(vocabulary.encode(codes, known_codes), source.table("admissions"))
+        admissions = SourceFolder(spark, source_dir).table("admissions")
+        arrived = visits.visit_codes(vocabulary.encode(codes, known_codes), admissions)
         histories.merge(visits.visit_histories(arrived), visits.pool_histories, change_id)
 
     codes = vocabulary.rolled_up_codes(lambda name: source.stream(name, pace.max_batch_bytes)).drop("row_id")
