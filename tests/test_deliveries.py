@@ -1,8 +1,18 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, copy_tables, rows_of, run_sql, write_table
+from tests import ward
+from tests.support import (
+    assert_matches_sql,
+    copy_tables,
+    crash_after_versions,
+    rows_of,
+    run_sql,
+    write_files,
+    write_table,
+)
 from vitalgrid.plans import deliveries, deliveries_sql
 
 NOON = datetime(2201, 1, 1, 12)
@@ -86,3 +96,31 @@ def test_each_refresh_counts_every_late_row_once(spark, data_dir, tmp_path):
         deliveries.refresh_hourly_means(spark, source, tmp_path)
     means = deliveries.refresh_hourly_means(spark, source, tmp_path)
     assert_matches_sql(means, deliveries_sql.REFRESH_HOURLY_MEANS, whole)
+
+
+def test_refreshes_add_up_however_rows_are_cut_into_files(spark, data_dir, tmp_path, written_plans):
+    whole, output_dir = data_dir / "sf0.001", tmp_path / "out"
+    source = copy_tables(whole, tmp_path / "source files", without=("chartevents",))
+    pieces = [run_sql(f"SELECT * FROM chartevents WHERE hash(row_id) % 3 = {piece}", whole) for piece in range(3)]
+    write_table(source, "chartevents", pieces[0])
+    deliveries.refresh_hourly_means(spark, source, output_dir)
+    written_plans.clear()
+
+    write_table(source, "chartevents", pieces[1])
+    with crash_after_versions(2), pytest.raises(InterruptedError):
+        deliveries.refresh_hourly_means(spark, source, output_dir)
+    write_table(source, "chartevents", pieces[2], days_old=30)
+    deliveries.refresh_hourly_means(spark, source, output_dir)
+    assert not any("chartevents.parquet/part-0" in plan for plan in written_plans)
+
+    stored = sorted(output_dir.rglob("*"))
+    means = deliveries.refresh_hourly_means(spark, source, output_dir)
+    assert_matches_sql(means, deliveries_sql.REFRESH_HOURLY_MEANS, whole)
+    assert sorted(output_dir.rglob("*")) == stored
+
+
+def test_an_export_that_is_replaced_counts_no_row_twice(spark, ward_dir, tmp_path):
+    deliveries.refresh_hourly_means(spark, ward_dir, tmp_path)
+    write_files(Path(ward_dir), {"CHARTEVENTS.csv": ward.CHARTEVENTS + "21,200,211,2150-01-01 10:00:00,150,\n"})
+    means = deliveries.refresh_hourly_means(spark, ward_dir, tmp_path)
+    assert rows_of(means.where("hadm_id = 200")) == [(200, "HEART_RATE", 10, 140, 2, "kept")]

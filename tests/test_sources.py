@@ -1,71 +1,38 @@
-import gzip
-import itertools
-from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings, write_files
+from tests import ward
+from tests.support import copy_tables, rows_of, settings, write_files, write_table
 from vitalgrid.operators.planning import together
-from vitalgrid.sources import csv_files, files
-from vitalgrid.sources.csv_files import read_csv, read_written_csv, write_csv
+from vitalgrid.plans import datasets, measurements, visits
+from vitalgrid.sources import files
+from vitalgrid.sources.datasets import load_dataset
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
 from vitalgrid.sources.outputs import Output, load_table, save_table
-from vitalgrid.sources.schemas import TableSchema
 from vitalgrid.sources.scratch import materialize, shared_folder, short_lived_scratch
 from vitalgrid.sources.small_tables import collect_small, small_table
 from vitalgrid.sources.tables import SourceFolder, open_splits
 
-NOTES = TableSchema({"id": "bigint", "at": "timestamp_ntz", "text": "string"}, optional=("at",))
 
+def add_totals(parts):
+    return parts.groupBy("key").agg(F.sum("total").alias("total"))
 
-def awkward_notes():
-    awkward = ['"', ",", "\n", "\r", " ", "\\", "é", "#"]
-    texts = [None] + ["".join(marks) for length in range(4) for marks in itertools.product(awkward, repeat=length)]
-    return [(2**40 + number, datetime(2201, 3, 8, 2, 30, 0, number), text) for number, text in enumerate(texts)]
 
+def rows_scanned(frame) -> int:
+    """How many rows the Parquet scans deliver when the frame is computed. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scan for scan in map(leaves.apply, range(leaves.size())) if "parquet" in scan.nodeName()]
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
-@pytest.fixture
-def every_file_is_huge(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "HUGE_FILE_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
-        yield
 
-
-def test_any_text_survives_csv(spark, tmp_path):
-    folder = str(tmp_path / "notes")
-    write_csv(small_table(spark, awkward_notes(), NOTES.ddl), folder)
-    assert rows_of(read_written_csv(spark, folder, NOTES)) == awkward_notes()
-    assert rows_of(read_csv(spark, folder, NOTES)) == awkward_notes()
-
-
-def test_any_text_survives_a_split_through_its_file(spark, tmp_path, every_file_is_huge, nothing_is_small):
-    folder = str(tmp_path / "notes")
-    write_csv(small_table(spark, awkward_notes(), NOTES.ddl).coalesce(2), folder)
-    assert rows_of(read_csv(spark, folder, NOTES)) == awkward_notes()
-
-
-def test_huge_file_may_end_lines_with_returns_but_not_hold_a_stray_quote(spark, tmp_path, every_file_is_huge):
-    # The second file is corrupted on purpose.
-    write_files(tmp_path, {"good.csv": 'id,text\r\n1,"a\r\n\r\nb"\r\n\r\n2,c\r\n', "bad.csv": 'id,text\n1,a"\n2,b"\n'})
-    assert rows_of(read_csv(spark, f"{tmp_path}/good.csv", NOTES), "id", "text") == [(1, "a\r\n\r\nb"), (2, "c")]
-    with pytest.raises(SparkRuntimeException, match="stray"):
-        read_csv(spark, f"{tmp_path}/bad.csv", NOTES).collect()
-
-
-def test_each_file_binds_by_its_own_header(spark, tmp_path):
-    folder = tmp_path / "two words [1]"
-    texts = {"a.csv": "ID,Extra,TEXT\n1,x,007\nbad,x,y\n", "b[2].csv": '\ufeff"text","id"\r\n" b ",2\r\n', "c.csv": ""}
-    write_files(folder, texts)
-    (folder / "d.csv.gz").write_bytes(gzip.compress(b"at,id,text\n2201-01-01 00:00:00,3,\n"))
-    assert rows_of(read_csv(spark, str(folder), NOTES)) == [
-        (None, None, "y"),
-        (1, None, "007"),
-        (2, None, " b "),
-        (3, datetime(2201, 1, 1), None),
-    ]
+def rows_stored(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
 
 
 def test_missing_column_or_table_is_an_error(spark, tmp_path):
@@ -76,10 +43,33 @@ def test_missing_column_or_table_is_an_error(spark, tmp_path):
         source.table("admissions")
 
 
-def test_huge_file_is_read_by_many_tasks(spark, tmp_path, every_file_is_huge):
-    folder = write_files(tmp_path, {"ICUSTAYS.csv": "HADM_ID,LOS\n" + '1,"2.5"\n' * 5000})
-    sizes = SourceFolder(spark, folder).table("icustays").groupBy(F.spark_partition_id()).count().collect()
-    assert len(sizes) > 1 and sum(size["count"] for size in sizes) == 5000
+def test_exports_without_a_needed_column_leave_the_earlier_dataset(spark, ward_dir, tmp_path):
+    before = rows_of(datasets.temporal_dataset(spark, ward_dir, tmp_path))
+    unlabelled = {"ADMISSIONS.csv": ward.ADMISSIONS.replace("HOSPITAL_EXPIRE_FLAG", "OTHER")}
+    folder = write_files(tmp_path / "next", ward.HOURLY_FILES | ward.VISIT_FILES | unlabelled)
+    with pytest.raises(AnalysisException, match="hospital_expire_flag"):
+        datasets.temporal_dataset(spark, folder, tmp_path)
+    with pytest.raises(AnalysisException, match="folder"):
+        visits.visit_dataset(spark, folder, tmp_path)
+    assert rows_of(load_dataset(spark, tmp_path, "temporal_only")) == before
+    assert measurements.hourly_means(spark, folder).count() == 6
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (datasets.temporal_dataset, "admissions", "hospital_expire_flag"),
+        (datasets.temporal_dataset, "chartevents", "valuenum"),
+        (datasets.train_fitted_dataset, "admissions", "folder"),
+        (visits.visit_dataset, "lab", "folder"),
+    ],
+)
+def test_parquet_tables_are_checked_for_needed_columns(spark, data_dir, tmp_path, job, table, column):
+    folder = copy_tables(data_dir / "sf0.001", tmp_path / "source", without=(table,))
+    write_table(folder, table, pq.read_table(data_dir / "sf0.001" / f"{table}.parquet").drop(column))
+    with pytest.raises((ValueError, AnalysisException), match=column):
+        job(spark, folder, tmp_path / "out")
+    assert not list(tmp_path.glob("out/**/_FINISHED"))
 
 
 def test_built_in_item_rules_equal_the_supplied_ones(spark, data_dir, tmp_path):
@@ -103,24 +93,36 @@ def test_rerun_replaces_and_failed_run_changes_nothing(spark, tmp_path):
     assert load_table(spark, path).count() == 2
 
 
-def test_appending_a_change_twice_adds_it_once(spark, tmp_path):
+def test_appended_rows_are_stored_once_and_never_copied(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert rows_of(table.read()) == []
-    for change_id in ("a", "b", "a"):
+    for change_id in "abacdefgh":
         table.append(spark.range(1), change_id)
-    assert rows_of(table.read()) == [(0,), (0,)]
+    assert rows_of(table.read()) == [(0,)] * 8 and rows_stored(tmp_path) == 8
 
 
 def test_keyed_table_merges_each_change_once_across_compaction(spark, tmp_path):
     ddl = "key int, total bigint"
-    table = KeyedTable(spark, str(tmp_path), ddl, ["key"])
     changes = {"a": [0, 1, 2], "b": [1], "c": [], "d": [1, 3], "e": [2], "f": [3, 4]}
     for change_id in "abbcdefab":
-        rows = small_table(spark, [(key, 1) for key in changes[change_id]], ddl)
-        table.merge(rows, lambda parts: parts.groupBy("key").agg(F.sum("total").alias("total")), change_id)
+        table = KeyedTable(spark, str(tmp_path), ddl, ["key"])
+        table.merge(small_table(spark, [(key, 1) for key in changes[change_id]], ddl), add_totals, change_id)
     assert rows_of(table.read()) == [(0, 1), (1, 3), (2, 2), (3, 2), (4, 1)]
     assert rows_of(table.rows_of_change("f")) == [(3, 2), (4, 1)]
-    assert len(list(tmp_path.glob("*snapshot"))) == 1
+    assert len(list(tmp_path.glob("*folded*"))) == 1
+
+
+def test_a_small_change_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    ddl, size = "key bigint, total bigint", 1_000_000
+    table = KeyedTable(spark, str(tmp_path), ddl, ["key"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.merge(spark.range(size).selectExpr(f"id * 7919 % {size} AS key", "1L AS total"), add_totals, "load")
+        for number in range(10):
+            table.merge(small_table(spark, [(number % 2 * 900_000, 1)], ddl), add_totals, f"small-{number}")
+        touched = table.read(touching=small_table(spark, [(0,), (900_000,)], "key bigint"))
+        assert rows_scanned(touched) < size / 20
+    assert rows_of(touched) == [(0, 6), (900_000, 6)] and table.read().count() == size
+    assert list(tmp_path.glob("*folded*")) and rows_stored(tmp_path) < size + 20
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

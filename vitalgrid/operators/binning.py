@@ -22,9 +22,9 @@ def binned_means(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measurements.groupBy(*keys).agg(F.avg("value").alias("mean_value"), F.count("*").alias("readings"))
 
 
-def hourly_cells(measurements: DataFrame) -> DataFrame:
+def hourly_cells(measurements: DataFrame, *extra_keys: str) -> DataFrame:
     """One cell per admission, concept and hour 0 to 47 that has a measurement."""
-    return binned_means(measurements.where(F.col("hour_bin") < HOURS), CELL_KEYS)
+    return binned_means(measurements.where(F.col("hour_bin") < HOURS), [*CELL_KEYS, *extra_keys])
 
 
 def pool_cells(cells: DataFrame, *extra: Column) -> DataFrame:

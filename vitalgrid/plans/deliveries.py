@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.parsing import to_number
 from vitalgrid.operators import binning, deliveries
 from vitalgrid.plans.features import clean_rows
-from vitalgrid.sources.incremental import KeyedTable
-from vitalgrid.sources.outputs import save_table
+from vitalgrid.sources.incremental import AppendTable, KeyedTable
+from vitalgrid.sources.outputs import Output, save_table
 from vitalgrid.sources.scratch import materialize, output_folder
-from vitalgrid.sources.tables import SourceFolder
+from vitalgrid.sources.tables import LISTING_DDL, SourceFolder
 
 LATE_AFTER_HOURS = 24
 _FIRST_LOAD = "first-load"
@@ -26,8 +26,9 @@ def _lines_and_headers(source: SourceFolder) -> tuple[DataFrame, DataFrame]:
 
 
 def _merged_origin() -> Column:
-    """The origin of a key that just received an ``inserted`` row, given that row and any stored one."""
-    return F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated").alias("origin")
+    """The origin of a key, given its new row and any stored one."""
+    inserted, kept = (F.bool_and(F.col("origin") == name) for name in ("inserted", "kept"))
+    return F.when(inserted, "inserted").when(kept, "kept").otherwise("updated").alias("origin")
 
 
 def parse_chart_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,41 +60,70 @@ def merge_chart_deliveries(spark: SparkSession, source_dir: str, output_dir: str
     chart = KeyedTable(spark, path, f"{deliveries.VERSIONED_ROW_DDL}, origin string", ["row_id"])
     changes = deliveries.newest_versions(deliveries.accepted_lines(*_lines_and_headers(source)))
 
+    def newest(versions: DataFrame) -> DataFrame:
+        return deliveries.newest_versions(versions, _merged_origin())
+
     if not chart.has_change(_FIRST_LOAD):
         exported = source.table("chartevents").withColumn("valuenum", to_number(F.col("valuenum")))
         once = exported.select("row_id", *deliveries.CHART_VALUES).distinct()
         undelivered = {name: F.lit(None).cast(changes.schema[name].dataType) for name in deliveries.PRECEDENCE}
-        chart.upsert(once.withColumns({**undelivered, "origin": F.lit("kept")}), _FIRST_LOAD)
+        chart.merge(once.withColumns({**undelivered, "origin": F.lit("kept")}), newest, _FIRST_LOAD)
 
-    chart.merge(
-        changes.withColumn("origin", F.lit("inserted")),
-        lambda versions: deliveries.newest_versions(versions, _merged_origin()),
-        change_id=source.fingerprint("chart_lines"),
-    )
+    chart.merge(changes.withColumn("origin", F.lit("inserted")), newest, source.fingerprint("chart_lines"))
     return chart.read().select("row_id", *deliveries.CHART_VALUES, "origin")
 
 
+class _HourlyMeans:
+    """Stored hourly means, and the chart files that each refresh has folded into them."""
+
+    def __init__(self, source: SourceFolder, folder: str):
+        self._source = source
+        self._files = AppendTable(source.spark, f"{folder}/files", LISTING_DDL)
+        self.cells = KeyedTable(source.spark, f"{folder}/rows", f"{binning.CELL_DDL}, origin string", binning.CELL_KEYS)
+
+    def rests_on(self, listing: DataFrame) -> bool:
+        """Whether every file that was taken in is still there unchanged."""
+        return self._files.read().subtract(listing).isEmpty()
+
+    def take_in(self, listing: DataFrame) -> None:
+        """Fold in the new files. They are recorded first, so that a stopped refresh is finished by the next."""
+        new_files = listing.subtract(self._files.read())
+        if not new_files.isEmpty():
+            self._files.append(new_files, f"refresh-{len(self._files.change_ids()) + 1}")
+        for refresh in self._files.change_ids():
+            if not self.cells.has_change(f"{refresh}-late"):
+                self._fold_in(refresh)
+
+    def _fold_in(self, refresh: str) -> None:
+        paths = [file.path for file in self._files.rows_of_change(refresh).collect()]
+        deadline = F.col("charttime") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+        origin = F.when(F.col("storetime") > deadline, "inserted").otherwise("kept")
+        clean = clean_rows(self._source, self._source.rows_in("chartevents", paths)).withColumn("origin", origin)
+        cells = materialize(binning.hourly_cells(clean, "origin"))
+        for timing, origin in (("on-time", "kept"), ("late", "inserted")):
+            self.cells.merge(
+                cells.where(F.col("origin") == origin),
+                lambda parts: binning.pool_cells(parts, _merged_origin()),
+                f"{refresh}-{timing}",
+            )
+
+
 def refresh_hourly_means(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold chart rows that were recorded more than a day late into the stored hourly means.
+    """Fold chart rows, also those recorded more than a day late, into the stored hourly means.
 
-    The first run stores the means of the rows recorded on time. Every run then rebuilds just the cells that late
-    rows touch, from those stored means and all late rows so far, so no row can count twice.
+    Each run reads only the chart files that are new to it, and merges first their on-time and then their late rows.
+    A cell is ``kept`` if all its rows were on time, ``inserted`` if all were late, and else ``updated``. If an earlier
+    file has changed or gone, the means are built afresh, so they always equal those of the whole chart table.
     """
     source = SourceFolder(spark, source_dir)
-    chart = source.table("chartevents")
-    deadline = F.col("charttime") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    is_late = F.coalesce(F.col("storetime") > deadline, F.lit(False))
-    path = f"{output_folder(spark, output_dir)}/hourly_means"
-    means = KeyedTable(spark, path, f"{binning.CELL_DDL}, origin string", binning.CELL_KEYS)
-
-    def cells(rows: DataFrame, origin: str) -> DataFrame:
-        return binning.hourly_cells(clean_rows(source, rows)).withColumn("origin", F.lit(origin))
-
-    if not means.has_change(_FIRST_LOAD):
-        means.upsert(cells(chart.where(~is_late), "kept"), _FIRST_LOAD)
-    delivery = source.fingerprint("chartevents")
-    if not means.has_change(delivery):
-        late = materialize(cells(chart.where(is_late), "inserted"))
-        on_time = means.rows_of_change(_FIRST_LOAD).join(late, means.keys, "left_semi")
-        means.upsert(binning.pool_cells(on_time.unionByName(late), _merged_origin()), delivery)
-    return means.read()
+    output = Output(spark, f"{output_folder(spark, output_dir)}/refreshed_hourly_means")
+    listing = source.listing("chartevents")
+    earlier = next(output.finished(), None)
+    means = earlier and _HourlyMeans(source, earlier.path)
+    if means and means.rests_on(listing):
+        means.take_in(listing)
+    else:
+        with output.new_version() as version:
+            means = _HourlyMeans(source, version.path)
+            means.take_in(listing)
+    return means.cells.read()

@@ -1,57 +1,72 @@
 """Parquet tables that grow by named changes. Applying a change again does nothing, which makes retries safe.
 
-A change writes only its own rows, as a new version of an ``Output``. Changes are folded into a snapshot once they
-add up to half the size of the last one, or once there are too many to read quickly.
+A change writes only its own rows, as a new version of an ``Output``, and reads only the stored key ranges that it
+touches. So its cost follows its own size and not the table's.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from vitalgrid.sources import files
 from vitalgrid.sources.outputs import Output, Version
 from vitalgrid.sources.scratch import materialize
 from vitalgrid.sources.small_tables import small_table
 
-MIN_CHANGES_PER_SNAPSHOT = 4
-MAX_CHANGES_PER_SNAPSHOT = 200
-_SNAPSHOT = "snapshot"
+LEAST_VERSIONS_PER_FOLD = 5
+_RANGE_BITS = 6
+_CHANGE, _FOLDED = "change-", "folded-from-"
 _VERSION = "table_version"
 
 
-class _IncrementalTable(ABC):
+def _near(rows: DataFrame, key: str) -> Column:
+    """A test for at most 65 tight ranges that cover the integer keys of ``rows``. A scan skips all pages outside."""
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return F.lit(False)
+    shift = max(0, (greatest - least).bit_length() - _RANGE_BITS)
+    ranges = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).dropna().collect()
+    return F.expr(" OR ".join(f"{key} BETWEEN {low} AND {high}" for _, low, high in ranges))
+
+
+class _IncrementalTable:
     """An instance sees the table as it was when opened, plus its own changes."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, rows_per_group: int | None = None):
         self.spark = spark
-        self.columns = StructType.fromDDL(ddl).names
+        self.schema = StructType.fromDDL(ddl)
+        self.columns = self.schema.names
         self._stored_ddl = f"{ddl}, {_VERSION} int"
+        self._write_options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
         self._output = Output(spark, path)
-        self._by_label: dict[str, Version] = {}
-        # The last snapshot, or else the first change, followed by all later changes.
+        self._changes: dict[str, Version] = {}
+        # The versions that make up the table, oldest first.
         self._live: list[Version] = []
         for version in sorted(self._output.finished()):
             self._note(version)
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def change_ids(self) -> list[str]:
+        """The applied changes, oldest first."""
+        return list(self._changes)
 
     def has_change(self, change_id: str) -> bool:
-        return f"change-{change_id}" in self._by_label
+        return change_id in self._changes
 
-    def rows_of_change(self, change_id: str) -> DataFrame:
-        """The rows that an applied change wrote."""
-        return self._scan([self._by_label[f"change-{change_id}"]]).drop(_VERSION)
+    def rows_of_change(self, *change_ids: str) -> DataFrame:
+        """The rows that applied changes wrote."""
+        return self._scan([self._changes[change_id] for change_id in change_ids]).drop(_VERSION)
 
     def _note(self, version: Version) -> None:
-        self._by_label[version.label] = version
-        self._live = [version] if version.label == _SNAPSHOT else [*self._live, version]
+        if version.label.startswith(_CHANGE):
+            self._changes[version.label.removeprefix(_CHANGE)] = version
+        else:
+            first_folded = int(version.label.removeprefix(_FOLDED)) if version.label.startswith(_FOLDED) else 0
+            self._live = [earlier for earlier in self._live if earlier.number < first_folded]
+        self._live.append(version)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -60,26 +75,20 @@ class _IncrementalTable(ABC):
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._output.new_version(label) as version:
-            rows.select(*self.columns, F.lit(version.number).alias(_VERSION)).write.parquet(version.path)
+            numbered = rows.select(*self.columns, F.lit(version.number).alias(_VERSION))
+            numbered.write.options(**self._write_options).parquet(version.path)
         self._note(version)
 
     def _apply(self, rows: DataFrame, change_id: str) -> None:
         if not self.has_change(change_id):
-            self._write(rows, f"change-{change_id}")
-        if self._snapshot_is_due():
-            self._write(self.read(), _SNAPSHOT)
-
-    def _snapshot_is_due(self) -> bool:
-        if len(self._live) <= MIN_CHANGES_PER_SNAPSHOT:
-            return False
-        base, *changes = (files.byte_size(self.spark, version.path) for version in self._live)
-        return 2 * sum(changes) >= base or len(changes) >= MAX_CHANGES_PER_SNAPSHOT
+            self._write(rows, _CHANGE + change_id)
 
 
 class AppendTable(_IncrementalTable):
-    """A table to which each change adds rows."""
+    """A table to which each change adds rows. No row is ever written twice."""
 
     def read(self) -> DataFrame:
+        """All rows."""
         return self._scan(self._live).drop(_VERSION)
 
     def append(self, rows: DataFrame, change_id: str) -> None:
@@ -89,37 +98,43 @@ class AppendTable(_IncrementalTable):
         """Append and return one copy of each row whose ``key`` the table lacks. Rows with equal keys are copies."""
         if not self.has_change(change_id):
             once = rows.select(self.columns).distinct()
-            self.append(self._without_stored(once, key) if self._live else once, change_id)
+            self.append((self._without_stored(once, key) if self._live else once).sortWithinPartitions(key), change_id)
         return self.rows_of_change(change_id)
 
     def _without_stored(self, rows: DataFrame, key: str) -> DataFrame:
         rows = materialize(rows)
-        # Ids tend to rise with time, so their range lets the scan skip most of the table. Matching the rest against
-        # the new rows first means that a small change shuffles none of it.
-        nearby = self.read().select(key).where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        # Matching the stored keys against the new rows first means that a small change shuffles none of them.
+        nearby = self.read().select(key).where(_near(rows, key))
         return rows.join(nearby.join(rows, key, "left_semi"), key, "left_anti")
 
 
 class KeyedTable(_IncrementalTable):
-    """A table with one row per key, in which a later change wins. Keys are never null."""
+    """A table with one row per key, in which a later change wins. Keys are never null, and one is an integer.
+
+    To keep reads quick, a version is folded together with all later ones once these add up to half its size. Small
+    changes are thus folded among themselves, and a row is rewritten only a logarithmic number of times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
-        super().__init__(spark, path, ddl)
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], rows_per_group: int | None = None
+    ):
+        super().__init__(spark, path, ddl, rows_per_group)
         self.keys = list(keys)
+        self._range_key = next(key for key in keys if isinstance(self.schema[key].dataType, IntegralType))
 
     def read(self, touching: DataFrame | None = None) -> DataFrame:
         """The current rows; if ``touching`` is given, only those that match it in its columns, which are keys."""
-
-        def scan(versions: Sequence[Version]) -> DataFrame:
-            rows = self._scan(versions)
-            return rows if touching is None else rows.join(touching, touching.columns, "left_semi")
-
-        base = scan(self._live[:1])
-        if len(self._live) <= 1:
+        return self._newest(self._live, touching)
+
+    def _newest(self, versions: Sequence[Version], touching: DataFrame | None = None) -> DataFrame:
+        base, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        if touching is not None:
+            near = _near(touching, self._range_key)
+            base, changes = (rows.where(near).join(touching, touching.columns, "left_semi") for rows in (base, changes))
+        if len(versions) <= 1:
             return base.select(self.columns)
-        changes = scan(self._live[1:])
         untouched = base.join(changes, self.keys, "left_anti")
-        if len(self._live) > 2:
+        if len(versions) > 2:
             newest = F.max_by(F.struct(*self.columns), _VERSION)
             changes = changes.groupBy(self.keys).agg(newest.alias("newest")).select("newest.*")
         return untouched.select(self.columns).union(changes.select(self.columns))
@@ -127,12 +142,23 @@ class KeyedTable(_IncrementalTable):
     def upsert(self, rows: DataFrame, change_id: str) -> None:
         """Store ``rows``, one per key, in place of the rows with the same keys."""
         self._apply(rows, change_id)
+        if len(self._live) < LEAST_VERSIONS_PER_FOLD:
+            return
+        sizes = [files.byte_size(self.spark, version.path) for version in self._live]
+        for first in range(len(sizes) - LEAST_VERSIONS_PER_FOLD + 1):
+            if sizes[first] <= 2 * sum(sizes[first + 1 :]):
+                folded = self._newest(self._live[first:]).orderBy(self._range_key)
+                self._write(folded, f"{_FOLDED}{self._live[first].number}")
+                return
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str) -> None:
-        """Fold in ``rows``, one per key. ``combine`` reduces them and their stored partners to one row per key."""
+        """Fold in ``rows``, one per key. ``combine`` reduces them and their stored partners to one row per key.
+
+        The result is laid out by key range, so that later changes find their partners without reading the rest.
+        """
         if self.has_change(change_id):
             return
         if self._live:
             incoming = materialize(rows.select(self.columns))
             rows = combine(incoming.unionByName(self.read(touching=incoming.select(self.keys))))
-        self.upsert(rows, change_id)
+        self.upsert(rows.orderBy(self._range_key), change_id)
