@@ -4,7 +4,7 @@ from datetime import datetime
 from tests.support import rows_of
 from vitalgrid.operators import demographics, history
 from vitalgrid.plans import admissions
-from vitalgrid.plans.features import FeatureState
+from vitalgrid.plans.features import FeatureState, SourceFeatures
 from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.small_tables import small_table
 from vitalgrid.sources.tables import SourceFolder
@@ -40,7 +40,7 @@ def test_saved_state_gives_the_same_features(spark, ward_dir, tmp_path):
     assert dict(rows_of(admissions.static_features(spark, ward_dir, tmp_path))) == WARD_FEATURES
     state = FeatureState.load(spark, Output(spark, tmp_path / "demographic_state").current().path)
     assert state.age_cuts == [25, 50, 51, 71]
-    assert dict(rows_of(state.encoded_demographics(SourceFolder(spark, ward_dir)))) == WARD_FEATURES
+    assert dict(rows_of(state.encoded_demographics(SourceFeatures(SourceFolder(spark, ward_dir))))) == WARD_FEATURES
 
 
 def test_null_is_a_category_and_unseen_values_keep_their_row(spark):

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import pairwise_auc, run_sql, settings
-from vitalgrid.models import gru, passes, recurrent
+from tests import ward
+from tests.support import assert_same_table, pairwise_auc, rows_of, run_sql, settings, write_files, write_table
+from vitalgrid.models import gru, logistic, passes, recurrent, visit_codes
 from vitalgrid.models.base import DivergedError
 from vitalgrid.models.logistic import PooledLogistic, fit_cell_weights
 from vitalgrid.models.recurrent import Recurrent
@@ -61,6 +62,31 @@ def test_scores_by_length_agree_with_the_network_by_hand(spark, data_dir):
         assert scored[sample["hadm_id"]] == pytest.approx(expected, abs=1e-7)
 
 
+@pytest.mark.parametrize("cells_per_batch", [1, 3, 10_000])
+def test_whole_admissions_are_scored_at_their_own_lengths(spark, data_dir, tmp_path, cells_per_batch):
+    late = "21,101,676,2151-03-25 08:00:00,38,hour 2000\n22,200,618,2150-02-01 00:00:00,20,a concept without a column\n"
+    unlabelled = {"ADMISSIONS.csv": ward.ADMISSIONS.replace("0,validation", ",validation")}
+    write_files(tmp_path, ward.HOURLY_FILES | unlabelled | {"CHARTEVENTS.csv": ward.CHARTEVENTS + late})
+    write_table(tmp_path, "gru_weights", pq.read_table(data_dir / "sf0.001" / "gru_weights.parquet"))
+    matrices = {
+        (100, 0): [[rate / 140, 1] for rate in [10] * 3 + [40] * 45 + [140, 30]],
+        (101, 1): [[60 / 140, 0]] * 2000 + [[60 / 140, 0.5]],
+        (200, None): [[0.5, 0.5]] * 11,
+    }
+    weights = supplied_weights(data_dir / "sf0.001", "temporal_only")
+    expected = [(*key, len(matrix), *logits_by_hand(weights, matrix)[-1]) for key, matrix in matrices.items()]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(cells_per_batch)}):
+        scored = scoring.score_whole_admissions(spark, str(tmp_path))
+    assert rows_of(scored.drop("score")) == [pytest.approx(row, abs=1e-6) for row in expected]
+
+
+def test_admissions_of_48_hours_score_as_their_matrices_do(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    whole = scoring.score_whole_admissions(spark, folder).where("length = 48 AND label IS NOT NULL").drop("length")
+    assert whole.count() > 0
+    assert_same_table(whole.toArrow(), scoring.gru_scores(spark, folder).join(whole, "hadm_id", "left_semi").toArrow())
+
+
 def test_narrow_matrices_are_padded_and_wide_ones_refused():
     random = np.random.default_rng(0)
     layers, matrices = gru.initial_layers(5, 0.0, random), random.normal(size=(2, 48, 3))
@@ -98,24 +124,27 @@ def samples_table(spark, matrices, labels):
     return small_table(spark, rows, "hadm_id bigint, split string, label int, sequence array<array<float>>")
 
 
-def trained(architecture, table, max_epochs):
-    with passes.cached_shards(table, 4, architecture.encode) as shards:
-        return architecture.train(shards, 2, max_epochs)
+def trained(architecture, table, epochs):
+    with passes.cached_shards(table, 4, architecture.encode, table.where("split = 'train'").count()) as shards:
+        progress = architecture.start(shards, 2)
+        for epoch in range(1, epochs + 1):
+            progress = architecture.train_epoch(progress, shards, epoch)
+    return architecture.layers(progress)
 
 
 @pytest.mark.parametrize("architecture", [PooledLogistic(), Recurrent(batch_size=10)], ids=["pooled", "recurrent"])
 def test_training_learns_and_ignores_layout(spark, architecture, monkeypatch):
-    monkeypatch.setattr(passes, "BLOCK_SAMPLES", 30)
+    monkeypatch.setattr(passes, "ROUND_SAMPLES", 20)
     random = np.random.default_rng(0)
     labels = random.integers(0, 2, 400)
     matrices = random.normal(labels[:, None, None] * [1.0, 0.0], size=(400, 48, 2)).astype(np.float32)
     table, held_out = samples_table(spark, matrices[:200], labels[:200]), architecture.encode(matrices[200:])
-    margins = architecture.margins(trained(architecture, table, 3)[-1], held_out)
+    margins = architecture.margins(trained(architecture, table, 3), held_out)
     assert pairwise_auc(labels[200:], margins) > 0.95
 
     monkeypatch.setattr(passes, "FAN_IN", 2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        again = trained(architecture, table.repartition(5), 3)[-1]
+        again = trained(architecture, table.repartition(5), 3)
     np.testing.assert_allclose(architecture.margins(again, held_out), margins, atol=1e-6)
 
 
@@ -129,14 +158,14 @@ def test_nan_loss_stops_training(spark, architecture):
 def test_losing_the_cached_shards_does_not_change_the_model(spark, monkeypatch):
     random = np.random.default_rng(0)
     table = samples_table(spark, random.normal(size=(80, 48, 2)), random.integers(0, 2, 80))
-    undisturbed = trained(Recurrent(batch_size=5), table, 2)[-1]
+    undisturbed = trained(Recurrent(batch_size=5), table, 2)
 
     def after_loss(shards, *arguments):
         shards.rows.unpersist(blocking=True)
         return passes.sum_over_shards(shards, *arguments)
 
     monkeypatch.setattr(recurrent, "sum_over_shards", after_loss)
-    np.testing.assert_equal(trained(Recurrent(batch_size=5), table, 2)[-1], undisturbed)
+    np.testing.assert_equal(trained(Recurrent(batch_size=5), table, 2), undisturbed)
 
 
 def test_absurd_reading_that_agrees_with_its_label_does_not_move_the_weights(spark):
@@ -149,3 +178,43 @@ def test_absurd_reading_that_agrees_with_its_label_does_not_move_the_weights(spa
         return fit_cell_weights(samples_table(spark, matrices, labels), 45, 96, penalty=0.005, tolerance=1e-10)
 
     np.testing.assert_allclose(weights(1e9), weights(100), atol=1e-4)
+
+
+def test_more_samples_mean_more_rounds_and_not_more_steps_between_averages(spark, monkeypatch):
+    monkeypatch.setattr(passes, "ROUND_SAMPLES", 30)
+    steps_so_far = []
+
+    def counting(shards, visit, only_round=None):
+        sums = passes.sum_over_shards(shards, visit, only_round)
+        if only_round is not None:
+            steps_so_far.append((sums["trained"].item(), sums["steps"].item() / sums["trained"].item()))
+        return sums
+
+    monkeypatch.setattr(recurrent, "sum_over_shards", counting)
+    trained(Recurrent(batch_size=10), samples_table(spark, np.zeros((800, 48, 2)), np.arange(800) % 3 == 0), 1)
+    samples, steps = zip(*steps_so_far)
+    assert sum(samples) == 600 and len(steps) == 5
+    assert all(2 <= taken <= 5 for taken in np.diff(steps, prepend=0))
+
+
+def test_a_fit_that_stalls_is_accepted_only_near_its_optimum(spark, monkeypatch):
+    labels = np.arange(40) % 2
+    table = samples_table(spark, np.random.default_rng(0).normal(labels[:, None, None], size=(40, 48, 2)), labels)
+    monkeypatch.setattr(logistic, "STALLED_STEPS", 1)
+    stalled, converged = (fit_cell_weights(table, 30, 96, 0.005, tolerance) for tolerance in (-1, 1e-12))
+    np.testing.assert_allclose(stalled, converged, atol=1e-4)
+
+    monkeypatch.setattr(logistic, "MAX_STEPS", 3)
+    monkeypatch.setattr(logistic, "_newton_step", lambda curvature, ridge, gradient: 0 * gradient)
+    with pytest.raises(ArithmeticError, match="above its least"):
+        fit_cell_weights(table, 30, 96, 0.005)
+
+
+def test_every_code_has_a_feature_of_its_own(spark):
+    codes = 270_000
+    dataset = spark.range(0, codes, 1000, 2).selectExpr(
+        "int(id % 2000 = 0) AS label", "array(sequence(int(id), int(id + 999))) AS sequence"
+    )
+    features, classifier = visit_codes.fit(dataset, codes).stages
+    counted = features.transform(dataset.selectExpr("cast(sequence[0] AS array<string>) AS codes")).collect()
+    assert len({slot for row in counted for slot in row.features.indices}) == classifier.numFeatures == codes

@@ -1,15 +1,25 @@
-"""Each stream gets its input shuffled and in pieces, is stopped in between, and crashes once after writing."""
+"""Each stream gets its input shuffled and in pieces, is stopped in between, and crashes once after writing.
+
+The piece that comes last is dated a month back, like a backfill that was copied with its times kept.
+"""
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_table, copy_tables, run_sql, settings, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    copy_tables,
+    crash_after_versions,
+    run_sql,
+    settings,
+    write_table,
+)
 from vitalgrid.plans import deliveries_sql, measurements_sql, scoring
 from vitalgrid.plans.features import FeatureState, HourlyInputs, clean_rows
 from vitalgrid.plans.visits import code_vocabulary
-from vitalgrid.sources import files
 from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.tables import SourceFolder
 from vitalgrid.streaming import charts, deliveries, metrics, results_sql, visits
@@ -29,29 +39,22 @@ def output_dir(tmp_path):
 
 
 @pytest.fixture
-def run_in_pieces(spark, whole, tmp_path, output_dir, monkeypatch):
-    finish = files.touch
-
-    def finish_then_crash(session, path):
-        finish(session, path)
-        raise InterruptedError("crashed before the checkpoint moved on")
-
+def run_in_pieces(spark, whole, tmp_path, output_dir):
     def run(job, *streamed):
         source = copy_tables(whole, tmp_path / "source", without=streamed)
 
-        def arrive(piece):
+        def arrive(piece, days_old=0):
             for name in streamed:
                 rows = pq.read_table(whole / f"{name}.parquet")
                 order = np.random.default_rng(0).permutation(rows.num_rows)
-                write_table(source, name, rows.take(order[piece::3]))
+                write_table(source, name, rows.take(order[piece::3]), days_old)
 
         with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             arrive(0)
             job(spark, source, output_dir, FILE_BY_FILE)
             arrive(1)
-            arrive(2)
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-                patch.setattr(files, "touch", finish_then_crash)
+            arrive(2, days_old=30)
+            with crash_after_versions(1), pytest.raises(StreamingQueryException, match="crashed"):
                 job(spark, source, output_dir, FILE_BY_FILE)
             return job(spark, source, output_dir, FILE_BY_FILE)
 
@@ -92,7 +95,7 @@ def test_visit_sequences(spark, run_in_pieces, whole, output_dir):
 
 def test_scores_equal_the_batch_scores(spark, run_in_pieces, whole, output_dir):
     with Output(spark, f"{output_dir}/live_gru_scores/feature_state").new_version() as version:
-        FeatureState(HourlyInputs(clean_rows(SourceFolder(spark, whole))).fit()).save(spark, version.path)
+        FeatureState(HourlyInputs.of(clean_rows(SourceFolder(spark, whole))).fit()).save(spark, version.path)
     live = run_in_pieces(charts.stream_gru_scores, "chartevents")
     batch = scoring.gru_scores(spark, whole).select("hadm_id", "score")
     assert_same_table(live.join(batch, "hadm_id", "left_semi").drop("readings").toArrow(), batch.toArrow())

@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,15 +9,27 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests import ward
-from tests.support import assert_same_table, copy_tables, pairwise_auc, run_sql, write_files, write_table
+from tests.support import (
+    assert_same_table,
+    copy_tables,
+    crash_after_versions,
+    pairwise_auc,
+    rows_of,
+    run_sql,
+    write_files,
+    write_table,
+)
 from vitalgrid.models import visit_codes
-from vitalgrid.plans import datasets_sql, scoring, training, visits, visits_sql
+from vitalgrid.models.base import DivergedError
+from vitalgrid.models.recurrent import Recurrent
+from vitalgrid.plans import datasets, datasets_sql, scoring, training, visits, visits_sql
 from vitalgrid.plans.experiment import SavedModel
+from vitalgrid.sources.schemas import TABLES
 
 
 def stored(output_dir, pattern) -> pd.DataFrame:
-    (path,) = output_dir.glob(f"models/*/{pattern}")
-    return pd.read_parquet(path)
+    """The newest version of a table that an experiment stored."""
+    return pd.read_parquet(max(output_dir.glob(f"models/*/{pattern}")))
 
 
 def auc_of(scores: pd.DataFrame, split: str) -> float:
@@ -63,8 +77,9 @@ def test_recurrent_network_learns_and_is_saved_like_the_supplied_ones(spark, dat
     scores = training.train_gru_model(spark, str(folder), tmp_path).toPandas()
     assert auc_of(scores, "test") >= 0.7
     curve = stored(tmp_path, "model/*/learning_curve").query("split == 'validation'").set_index("epoch").sort_index()
-    assert set(scores.best_epoch) == {curve.score_auc.idxmax()}
-    assert auc_of(scores, "validation") == pytest.approx(curve.score_auc.max(), abs=1e-4)
+    assert set(scores.best_epoch) == {curve.class_auc.idxmax()}
+    assert auc_of(scores, "validation") == pytest.approx(curve.score_auc[curve.class_auc.idxmax()])
+    assert stored(tmp_path, "evaluation/*/report").set_index("split").dead_recall["test"] > 0.2
 
     def layout(table):
         shapes = {row.layer: (np.stack(row.weights).shape, len(row.bias)) for row in table.itertuples()}
@@ -74,6 +89,105 @@ def test_recurrent_network_learns_and_is_saved_like_the_supplied_ones(spark, dat
     assert layout(stored(tmp_path, "model/*/weights")) == layout(supplied)
 
 
+def test_stored_features_give_the_same_models_without_any_source_table(spark, data_dir, tmp_path):
+    folder = str(data_dir / "sf0.01")
+    both = training.train_from_stored_features(spark, folder, tmp_path)
+    assert {path.name for path in tmp_path.iterdir()} == {"features", "models"}
+    direct = {"temporal_only": training.train_temporal_model, "temporal_and_static": training.train_combined_model}
+    for variant, job in direct.items():
+        assert_same_table(both.where(both.variant == variant).drop("variant").toArrow(), job(spark, folder).toArrow())
+
+
+def test_a_stopped_run_leaves_its_best_model_and_resumes_to_the_same_end(spark, data_dir, tmp_path, monkeypatch):
+    store, output_dir = tmp_path / "store", tmp_path / "out"
+    datasets.store_features(spark, data_dir / "sf0.01", store)
+    unbroken = training.train_gru_model(spark, store, epochs=4)
+    with crash_after_versions(2), pytest.raises(InterruptedError):
+        training.train_gru_model(spark, store, output_dir, epochs=4)
+
+    trained_epochs, train_epoch = [], Recurrent.train_epoch
+
+    def fail_once(network, progress, shards, epoch):
+        trained_epochs.append(epoch)
+        spoiled = progress | {"centre": progress["centre"] * np.nan}
+        return train_epoch(network, spoiled if len(trained_epochs) == 2 else progress, shards, epoch)
+
+    monkeypatch.setattr(Recurrent, "train_epoch", fail_once)
+    with pytest.raises(DivergedError):
+        training.train_gru_model(spark, store, output_dir, epochs=4, resume=True)
+    assert SavedModel.load(spark, f"{output_dir}/models/temporal_only-gru-folders/model").epoch <= 3
+    for _ in range(2):
+        assert rows_of(training.train_gru_model(spark, store, output_dir, epochs=4, resume=True)) == rows_of(unbroken)
+    assert trained_epochs == [3, 4, 4]
+    assert sorted(stored(output_dir, "model/*/learning_curve").epoch) == [1, 1, 2, 2, 3, 3, 4, 4]
+    with pytest.raises(ValueError, match="other settings"):
+        training.train_gru_model(spark, store, output_dir, seed=1, resume=True)
+
+
+def test_training_in_two_sittings_reports_both_models(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    both = training.resume_interrupted_training(spark, folder, interrupt_after=2)
+    interim = both.selectExpr("hadm_id", "split", "label", "interim_score AS score", "interim_epoch AS best_epoch")
+    assert_same_table(interim.toArrow(), training.train_gru_model(spark, folder, epochs=2).toArrow())
+    assert_same_table(both.select(interim.columns).toArrow(), training.train_gru_model(spark, folder).toArrow())
+
+
+def test_tuning_keeps_the_setting_with_the_highest_validation_auc(spark, data_dir, tmp_path):
+    options = {"learning_rates": (0.0001, 0.01), "epochs": 3}
+    scores = training.tune_training_settings(spark, data_dir / "sf0.01", tmp_path, **options).toPandas()
+    trials = dict(list(scores.groupby(["learning_rate", "batch_size"])))
+    assert len({trial.score.sum() for trial in trials.values()}) == 4
+    for (rate, size), trial in trials.items():
+        curve = stored(tmp_path, f"{rate}x{size}/model/*/learning_curve").query("split == 'validation'")
+        assert list(curve.epoch) == [1, 2, 3] and set(trial.best_epoch) == {curve.epoch[curve.score_auc.idxmax()]}
+        assert list(set(trial.validation_auc)) == pytest.approx([auc_of(trial, "validation")], abs=1e-12)
+    rate, size = max(trials, key=lambda key: (trials[key].validation_auc.iloc[0], key[0], -key[1]))
+    assert scores.chosen.equals((scores.learning_rate == rate) & (scores.batch_size == size))
+    settings = json.loads(stored(tmp_path, "model/*/run").settings[0])
+    assert (settings["learning_rate"], settings["batch_size"]) == (rate, size)
+
+
+def test_without_both_classes_in_validation_the_last_epoch_and_first_setting_win(spark, ward_dir):
+    scores = training.tune_training_settings(spark, ward_dir, learning_rates=(0.001, 0.01), epochs=2)
+    facts = scores.select("learning_rate", "batch_size", "best_epoch", "validation_auc").where("chosen")
+    assert rows_of(facts) == [(0.01, 25, 2, None)] * 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_three_way_model,
+        training.train_from_stored_features,
+        training.resume_interrupted_training,
+        training.tune_training_settings,
+        training.train_visit_model,
+        scoring.saved_model_scores,
+    ],
+)
+def test_no_samples_give_no_rows_and_no_model(spark, tmp_path, job):
+    for name in TABLES:
+        write_table(tmp_path / "source", name, [])
+    scores = job(spark, tmp_path / "source", tmp_path / "out")
+    assert scores.count() == 0 and {("label", "int"), ("score", "double")} <= set(scores.dtypes)
+    assert not (tmp_path / "out" / "models").exists()
+
+
+@pytest.mark.parametrize("model", ["logistic", "gru"])
+def test_a_single_sample_leaves_nothing_to_train_on_but_is_scored(spark, tmp_path, model):
+    folder = write_files(tmp_path, ward.HOURLY_FILES | {"ICUSTAYS.csv": "HADM_ID,LOS\n200,1\n"})
+    scores = training.train_model(spark, folder, model=model, epochs=1)
+    assert rows_of(scores) == [(200, "validation", 0, 0.5, 0, 1)]
+
+
+def test_new_admissions_need_no_outcome_or_folder_to_be_scored(spark, ward_dir, tmp_path):
+    trained = training.train_temporal_model(spark, ward_dir, tmp_path)
+    bare = ward.ADMISSIONS.replace("HOSPITAL_EXPIRE_FLAG,FOLDER", "OTHER,ANOTHER")
+    folder = write_files(tmp_path / "new", ward.HOURLY_FILES | {"ADMISSIONS.csv": bare})
+    scores = scoring.score_admissions(spark, folder, f"{tmp_path}/models/temporal_only-logistic-two_way/model")
+    assert_same_table(*(side.select("hadm_id", "score").toArrow() for side in (scores, trained)))
+    assert set(rows_of(scores, "split", "label")) == {(None, None)}
+
+
 def test_saved_combined_network_scores_raw_rows_as_in_training(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     scores = training.train_combined_gru_model(spark, folder, tmp_path)
@@ -116,7 +230,7 @@ def test_baseline_reaches_the_least_objective(spark, data_dir):
     assert objective(weights.to_numpy()) == pytest.approx(objective(best), abs=1e-3)
 
 
-@pytest.mark.parametrize("option", [{"variant": "x"}, {"model": "x"}, {"split": "x"}, {"epochs": 0}])
+@pytest.mark.parametrize("option", [{"variant": "x"}, {"model": "x"}, {"split": "x"}, {"epochs": 0}, {"patience": 0}])
 def test_bad_option_fails_before_anything_is_read(spark, option):
     with pytest.raises(ValueError):
         training.train_model(spark, "no such folder", **option)

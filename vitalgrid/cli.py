@@ -51,6 +51,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
             _add_parameter(parser, field)
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif isinstance(default, tuple):
+        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     elif default is None:
         parser.add_argument(flag)
     else:

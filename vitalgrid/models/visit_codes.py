@@ -4,39 +4,43 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.models.base import check_loss
 
-# The penalty on the weights is added to the summed loss, so it fades as samples grow in number.
-RIDGE = 30
-SLOTS_PER_CODE = 8
-MAX_SLOTS = 2**18
+RIDGE = 30.0
 
 
 def _with_codes(dataset: DataFrame) -> DataFrame:
-    return dataset.withColumn("codes", F.flatten("sequence"))
+    return dataset.withColumn("codes", F.flatten("sequence").cast("array<string>"))
 
 
-def fit(dataset: DataFrame, vocabulary_size: int) -> PipelineModel:
-    """Fit on rows of ``(label, sequence)``. Codes are hashed, which bounds the model whatever the vocabulary."""
+def fit(dataset: DataFrame, vocabulary_size: int, ridge: float = RIDGE) -> PipelineModel | None:
+    """Fit on rows of ``(label, sequence)``, with one feature for each code that they hold. No rows give no model.
+
+    ``ridge / 2`` times each squared weight is added to the summed loss, so the penalty fades as samples grow in number.
+    """
     samples = dataset.count()
     if not samples:
-        raise ValueError("There are no samples to train on.")
-    slots = min(MAX_SLOTS, 2 ** (SLOTS_PER_CODE * vocabulary_size).bit_length())
-    hashing = HashingTF(inputCol="codes", outputCol="features", numFeatures=slots, binary=True)
-    estimator = LogisticRegression(family="binomial", regParam=RIDGE / samples, standardization=False, tol=1e-4)
-    classifier = estimator.fit(hashing.transform(_with_codes(dataset)))
+        return None
+    coded = _with_codes(dataset)
+    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=vocabulary_size, binary=True)
+    features = counter.fit(coded)
+    estimator = LogisticRegression(family="binomial", regParam=ridge / samples, standardization=False, tol=1e-4)
+    classifier = estimator.fit(features.transform(coded))
     for loss in classifier.summary.objectiveHistory:
         check_loss(loss)
-    return PipelineModel([hashing, classifier])
+    return PipelineModel([features, classifier])
 
 
-def score(dataset: DataFrame, model: PipelineModel) -> DataFrame:
-    """Replace ``sequence`` by ``score`` and ``prediction``."""
+def score(dataset: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Replace ``sequence`` by ``score`` and ``prediction``. Without a model, both classes are equally likely."""
     kept = dataset.drop("sequence").columns
-    scored = model.transform(_with_codes(dataset)).select(*kept, vector_to_array("probability")[1].alias("score"))
+    if model is None:
+        scored = dataset.select(*kept, F.lit(0.5).alias("score"))
+    else:
+        scored = model.transform(_with_codes(dataset)).select(*kept, vector_to_array("probability")[1].alias("score"))
     return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))

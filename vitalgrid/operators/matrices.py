@@ -17,7 +17,7 @@ from vitalgrid.functions.arrays import all_numbers, append_to_rows, constant, tr
 from vitalgrid.operators.ordering import with_running_totals
 from vitalgrid.operators.scaling import quantile_scaled
 from vitalgrid.presets import HOURS
-from vitalgrid.sources.small_tables import collect_small
+from vitalgrid.sources.small_tables import collect_small, small_table
 
 MAX_COLUMNS = 10_000
 STAGES = ("averaged", "filled", "imputed")
@@ -85,6 +85,14 @@ def has_any_column(columns: Sequence[MatrixColumn]) -> Column:
     return F.arrays_overlap(F.map_keys("series"), _concepts(columns))
 
 
+def scaled_cells(cells: DataFrame, columns: Sequence[MatrixColumn]) -> DataFrame:
+    """The cells of the concepts that have a column, as ``(hadm_id, hour_bin, column_no, value)`` with scaled values."""
+    fitted = [(column.concept, number, column.q05, column.q95) for number, column in enumerate(columns)]
+    scales = small_table(cells.sparkSession, fitted, "concept string, column_no int, q05 double, q95 double")
+    value = quantile_scaled(F.col("mean_value"), F.col("q05"), F.col("q95")).cast("float").alias("value")
+    return cells.join(F.broadcast(scales), "concept").select("hadm_id", "hour_bin", "column_no", value)
+
+
 def _with_matrix(
     rows: DataFrame, columns: Sequence[MatrixColumn], expand: Callable[[Column, Column], Column]
 ) -> DataFrame:

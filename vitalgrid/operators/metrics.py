@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.classification import cross_entropy, fraction_sort_key, predicted_class, ratio_or_zero
 from vitalgrid.functions.parsing import is_finite
-from vitalgrid.operators.ordering import with_running_totals
+from vitalgrid.operators.ordering import window_totals, with_running_totals
 
 GROUP = ("run_name", "epoch", "split")
 CLASSES = {0: "alive", 1: "dead"}
@@ -23,6 +23,11 @@ SUMS_DDL = (
     "run_name string, epoch int, split string, "
     "alive_as_alive bigint, alive_as_dead bigint, dead_as_alive bigint, dead_as_dead bigint, loss_sum double"
 )
+TALLY_DDL = (
+    f"{SUMS_DDL}, score_auc double, alive bigint, dead bigint, hits bigint, samples bigint, "
+    "loss double, accuracy double, class_auc double"
+)
+SAMPLES_PER_TASK = 500_000
 
 
 def distinct_entries(log: DataFrame) -> DataFrame:
@@ -120,9 +125,17 @@ def _area_under_thresholds() -> Column:
     return F.try_divide(F.sum(F.col("negatives") * beaten_by), pairs)
 
 
-def tally_with_auc(rows: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
-    """``tally`` plus ``score_auc``, the exact AUC of the margins."""
-    return _tally(_thresholds(rows, group), group, _area_under_thresholds().alias("score_auc"))
+def tally_with_auc(rows: DataFrame, group: Sequence[str] = GROUP, known_samples: int | None = None) -> DataFrame:
+    """``tally`` plus ``score_auc``, the exact AUC of the margins.
+
+    If the rows are known to number at most ``SAMPLES_PER_TASK``, one task ranks them, which saves several stages.
+    """
+    if known_samples is not None and known_samples <= SAMPLES_PER_TASK:
+        counts = _class_counts_by_margin(rows.repartition(1), group)
+        thresholds = window_totals(counts, group, [F.desc("margin")], ["negatives", "positives"])
+    else:
+        thresholds = _thresholds(rows, group)
+    return _tally(thresholds, group, _area_under_thresholds().alias("score_auc"))
 
 
 def roc_points(rows: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
@@ -224,17 +237,15 @@ def report(tallies: DataFrame) -> DataFrame:
     )
 
 
-def best_epochs(tallies: DataFrame, by: str = "class_auc") -> DataFrame:
-    """Each run's epoch with the highest validation AUC, the earliest on a tie. Epochs that lack a class do not count.
+def best_epochs(tallies: DataFrame) -> DataFrame:
+    """Each run's epoch with the highest validation ``class_auc``, compared as exact fractions; the earliest on a tie.
 
-    ``by`` is ``class_auc``, which is compared as an exact fraction, or ``score_auc``.
+    Epochs that lack a class do not count.
     """
-    merit = F.col(by)
-    if by == "class_auc":
-        alive, dead = (_support(label).cast("decimal(13, 0)") for label in CLASSES)
-        merit = fraction_sort_key(_cell(0, 0) * dead + _cell(1, 1) * alive, 2 * alive * dead)
-    eligible = tallies.where((F.col("split") == "validation") & F.col(by).isNotNull())
-    best = F.max_by(F.struct("epoch", by), F.struct(merit.alias("merit"), (-F.col("epoch")).alias("earliness")))
+    alive, dead = (_support(label).cast("decimal(13, 0)") for label in CLASSES)
+    merit = fraction_sort_key(_cell(0, 0) * dead + _cell(1, 1) * alive, 2 * alive * dead).alias("merit")
+    eligible = tallies.where((F.col("split") == "validation") & F.col("class_auc").isNotNull())
+    best = F.max_by(F.struct("epoch", "class_auc"), F.struct(merit, (-F.col("epoch")).alias("earliness")))
     return eligible.groupBy("run_name").agg(best.alias("best")).select("run_name", "best.*")
 
 

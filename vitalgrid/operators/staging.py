@@ -23,10 +23,9 @@ def cohort(admissions: DataFrame, stays: DataFrame, min_days: float = MIN_STAY_D
 
 
 def outcomes(admissions: DataFrame) -> DataFrame:
-    """Each admission's patient, its folder as ``split``, and as ``label`` whether it ended in death, if known."""
-    return admissions.select(
-        "hadm_id", "subject_id", F.col("folder").alias("split"), F.col("hospital_expire_flag").alias("label")
-    )
+    """Each admission's patient, its ``folder`` if there is one, and as ``label`` whether it ended in death."""
+    kept = [name for name in ("hadm_id", "subject_id", "folder") if name in admissions.columns]
+    return admissions.select(*kept, F.col("hospital_expire_flag").alias("label"))
 
 
 def labels(admissions: DataFrame) -> DataFrame:
@@ -49,8 +48,12 @@ def anchor_chart(chart: DataFrame, rules: DataFrame, admissions: DataFrame) -> D
     return lookup_join(mapped, admissions.select("hadm_id", "admittime"), ["hadm_id"])
 
 
-def stage_chart(chart: DataFrame, rules: DataFrame, admissions: DataFrame) -> DataFrame:
-    """The anchored chart rows inside the window, unchanged, plus ``concept`` and the nearest hour as ``hour_bin``."""
+def bin_chart(chart: DataFrame, rules: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The anchored chart rows, unchanged, plus ``concept`` and the nearest hour since admission as ``hour_bin``."""
     hour_bin = nearest_bin(seconds_since_admission()).alias("hour_bin")
-    staged = anchor_chart(chart, rules, admissions).select(*chart.columns, "concept", hour_bin)
-    return staged.where(in_window(F.col("hour_bin")))
+    return anchor_chart(chart, rules, admissions).select(*chart.columns, "concept", hour_bin)
+
+
+def stage_chart(chart: DataFrame, rules: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The binned chart rows inside the window."""
+    return bin_chart(chart, rules, admissions).where(in_window(F.col("hour_bin")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.operators import demographics, history, staging
-from vitalgrid.plans.features import admission_ages, cohort, fit_demographics
+from vitalgrid.plans.features import SourceFeatures, cohort, fit_demographics
 from vitalgrid.presets import HISTORY_CODES
 from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.scratch import materialize, output_folder
@@ -20,7 +20,7 @@ def _diagnosis_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 def _age_groups(source: Tables) -> DataFrame:
-    ages = materialize(admission_ages(source))
+    ages = materialize(SourceFeatures(source).ages())
     return demographics.with_age_group(ages, demographics.fit_age_cuts(ages))
 
 
@@ -66,7 +66,7 @@ def admission_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_age_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put admissions into five age groups of about equal size, from estimated cuts that every row lists."""
-    ages = materialize(admission_ages(SourceFolder(spark, source_dir)))
+    ages = materialize(SourceFeatures(SourceFolder(spark, source_dir)).ages())
     cuts = demographics.fit_age_cuts(ages, exact=False)
     listed = F.lit(cuts).cast("array<int>").alias("cuts")
     return demographics.with_age_group(ages, cuts).select("hadm_id", "age", listed, "age_group")
@@ -79,11 +79,11 @@ def category_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def static_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode age group, ethnicity, marital status and insurance; save the age cuts and the dictionary."""
-    source = SourceFolder(spark, source_dir)
-    state = fit_demographics(source)
+    features = SourceFeatures(SourceFolder(spark, source_dir))
+    state = fit_demographics(features)
     with Output(spark, f"{output_folder(spark, output_dir)}/demographic_state").new_version() as version:
         state.save(spark, version.path)
-    return state.encoded_demographics(source)
+    return state.encoded_demographics(features)
 
 
 def mortality_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

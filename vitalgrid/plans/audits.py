@@ -51,7 +51,7 @@ def vocabulary_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_hourly_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the hourly matrices for missing hours, null cells and missing labels after each stage of filling."""
     source = SourceFolder(spark, source_dir)
-    inputs = HourlyInputs(clean_rows(source))
+    inputs = HourlyInputs.of(clean_rows(source))
     with_outcome = inputs.series.join(staging.outcomes(source.table("admissions")), "hadm_id")
     return audits.matrix_defects(matrices.matrices_by_stage(with_outcome, inputs.fit()), matrices.STAGES)
 

@@ -14,11 +14,13 @@ from vitalgrid.operators import cleaning, matrices, sparse, staging
 from vitalgrid.operators.matrices import MatrixColumn
 from vitalgrid.operators.planning import together
 from vitalgrid.plans.features import (
+    FEATURE_STORE,
     TEMPORAL_AND_STATIC,
     TEMPORAL_ONLY,
     VARIANTS,
     FeatureState,
     HourlyInputs,
+    SourceFeatures,
     clean_rows,
     fit_static,
     staged_rows,
@@ -26,16 +28,26 @@ from vitalgrid.plans.features import (
 )
 from vitalgrid.plans.staging import stage_chart_events
 from vitalgrid.sources.datasets import load_dataset, new_dataset, write_rows
+from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.scratch import materialize, output_folder
 from vitalgrid.sources.tables import SourceFolder, Tables
 
 
 class Dataset(NamedTuple):
-    """Samples that are not yet stored, and the fitted state that makes them."""
+    """Samples that are still sparse, and the fitted state that makes their matrices."""
 
-    rows: DataFrame
+    sparse: DataFrame
     state: FeatureState
 
+    def densify(self, sparse_rows: DataFrame) -> DataFrame:
+        """Replace ``series`` and any ``static`` by ``sequence``."""
+        return matrices.build_matrices(sparse_rows, self.state.hourly)
+
+    @property
+    def rows(self) -> DataFrame:
+        """``(hadm_id, label, sequence)``."""
+        return self.densify(self.sparse)
+
     def store(self, output_dir: str | None, name: str) -> DataFrame:
         """Replace the dataset of that name, and return its rows as stored."""
         spark = self.rows.sparkSession
@@ -46,21 +58,19 @@ class Dataset(NamedTuple):
 
 
 def fit_variants(source: Tables, clean: DataFrame, variants: Sequence[str], exact: bool = True) -> list[Dataset]:
-    """Each variant's ``(hadm_id, label, sequence)``, fitted on all admissions, from one pass over ``clean``."""
+    """Each variant, fitted on all admissions, from one pass over ``clean``."""
+    features, labels = SourceFeatures(source), staging.labels(source.table("admissions"))
 
     def hourly_part() -> tuple[DataFrame, list[MatrixColumn]]:
-        inputs = HourlyInputs(clean)
+        inputs = HourlyInputs.of(clean)
         return inputs.series, inputs.fit(exact=exact)
 
     def static_part(variant: str) -> tuple[DataFrame, FeatureState]:
-        state = fit_static(variant, source)
-        return materialize(state.add_static(staging.labels(source.table("admissions")), source)), state
+        state = fit_static(variant, features)
+        return materialize(state.add_static(labels, features)), state
 
     (series, columns), *statics = together(source.spark, hourly_part, *[partial(static_part, v) for v in variants])
-    return [
-        Dataset(matrices.build_matrices(series.join(labelled, "hadm_id"), columns), state.with_hourly(columns))
-        for labelled, state in statics
-    ]
+    return [Dataset(series.join(labelled, "hadm_id"), state.with_hourly(columns)) for labelled, state in statics]
 
 
 def fit_variant(source: Tables, variant: str, exact: bool = True) -> Dataset:
@@ -95,32 +105,40 @@ def legacy_temporal_dataset(spark: SparkSession, source_dir: str, output_dir: st
 
 def sparse_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the combined matrices by their non-zero cells. The result counts only if every matrix restores."""
-    rows, state = fit_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
+    dataset = fit_variant(SourceFolder(spark, source_dir), TEMPORAL_AND_STATIC)
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_and_static_sparse") as version:
-        state.save(spark, version.path)
-        stored = write_rows(sparse.to_sparse(rows, state.width), version)
+        dataset.state.save(spark, version.path)
+        stored = write_rows(sparse.to_sparse(dataset.rows, dataset.state.width), version)
         sparse.to_dense(stored).write.format("noop").mode("append").save()
     return stored.drop("checksum")
 
 
-def folder_samples(source: Tables, series: DataFrame, state: FeatureState) -> DataFrame:
-    """``(hadm_id, split, label, series)`` for the admissions, labelled or not, that have a fitted concept."""
+def store_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the unfitted features and labels once, and return each admission's series as stored.
+
+    The training jobs then accept ``output_dir`` in place of the source folder, for any variant and any split.
+    """
+    with Output(spark, f"{output_folder(spark, output_dir)}/{FEATURE_STORE}").new_version() as version:
+        stored = SourceFeatures(SourceFolder(spark, source_dir)).store(version.path)
+    return stored.table("series")
+
+
+def folder_samples(outcomes: DataFrame, series: DataFrame, state: FeatureState) -> DataFrame:
+    """``(hadm_id, split, label, series)`` for those of the admissions that have a fitted concept."""
     usable = series.where(matrices.has_any_column(state.hourly))
-    return usable.join(staging.outcomes(source.table("admissions")), "hadm_id").select(
-        "hadm_id", "split", "label", "series"
-    )
+    return usable.join(outcomes, "hadm_id").select("hadm_id", F.col("folder").alias("split"), "label", "series")
 
 
 def train_fitted_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the feature state on the train folder alone, then build every split from the saved state."""
-    source = SourceFolder(spark, source_dir)
-    inputs = HourlyInputs(clean_rows(source))
+    features = SourceFeatures(SourceFolder(spark, source_dir))
+    train, inputs = train_folder_ids(features), features.hourly()
     with new_dataset(spark, output_folder(spark, output_dir), "temporal_only_train_fitted") as version:
-        FeatureState(inputs.fit(train_folder_ids(source))).save(spark, version.path)
+        FeatureState(inputs.fit(train)).save(spark, version.path)
         state = FeatureState.load(spark, version.path)
-        labelled = folder_samples(source, inputs.series, state).where(F.col("label").isNotNull())
+        labelled = folder_samples(features.outcomes(), inputs.series, state).where(F.col("label").isNotNull())
         # A partitioned write sorts by split, which is cheaper while the rows are still sparse.
-        rows = state.build(labelled.sortWithinPartitions("split"), source)
+        rows = state.build(labelled.sortWithinPartitions("split"))
         stored = write_rows(rows, version, partition_by="split")
     return stored
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 from vitalgrid.operators import binning, cleaning, demographics, history, matrices, scaling, staging
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.matrices import MatrixColumn
+from vitalgrid.operators.planning import together
 from vitalgrid.presets import HISTORY_CODES
+from vitalgrid.sources.outputs import Output
 from vitalgrid.sources.scratch import materialize
-from vitalgrid.sources.small_tables import collect_small, small_table
-from vitalgrid.sources.tables import Tables
+from vitalgrid.sources.small_tables import read_small, write_small
+from vitalgrid.sources.tables import SourceFolder, Tables
 
 TEMPORAL_ONLY = "temporal_only"
 TEMPORAL_AND_STATIC = "temporal_and_static"
 VARIANTS = (TEMPORAL_ONLY, TEMPORAL_AND_STATIC)
+FEATURE_STORE = "features"
 
+_MEASUREMENT_COLUMNS = ("hadm_id", "concept", "hour_bin", "value")
 _COLUMNS_DDL = "column_no int, kind string, name string, q05 double, q95 double, fill_mean double, cuts array<int>"
 _DICTIONARY_DDL = "code int, category string, used_in array<string>"
 
@@ -44,19 +49,126 @@ def clean_rows(source: Tables, chart: DataFrame | None = None, only: Column | No
     return cleaning.clean(staged_rows(source, chart, only), source.table("item_rules"))
 
 
-def admission_ages(source: Tables) -> DataFrame:
-    """Age and recorded categories of every admission of a known patient."""
-    return demographics.admission_ages(source.table("admissions"), source.table("patients"))
+def stored_measurements(clean: DataFrame, *extra: str) -> DataFrame:
+    """Compute the few columns that later steps need once, for jobs that both fit on them and transform them."""
+    return materialize(clean.select(*extra, *_MEASUREMENT_COLUMNS))
 
 
-def train_folder_ids(source: Tables) -> DataFrame:
-    """The ``hadm_id`` of every admission in the train folder."""
-    return source.table("admissions").where(F.col("folder") == "train").select("hadm_id")
+def _series(measurements: DataFrame) -> DataFrame:
+    return binning.admission_series(binning.hourly_cells(measurements)).drop("readings")
 
 
-def stored_measurements(clean: DataFrame, *extra: str) -> DataFrame:
-    """Compute the few columns that later steps need once, for jobs that both fit on them and transform them."""
-    return materialize(clean.select(*extra, "hadm_id", "concept", "hour_bin", "value"))
+class HourlyInputs(NamedTuple):
+    """Clean measurements and each admission's unscaled series, computed once for any number of fits and variants."""
+
+    measurements: DataFrame
+    series: DataFrame
+
+    @classmethod
+    def of(cls, clean: DataFrame) -> HourlyInputs:
+        return cls.of_stored(stored_measurements(clean))
+
+    @classmethod
+    def of_stored(cls, measurements: DataFrame) -> HourlyInputs:
+        return cls(measurements, materialize(_series(measurements)))
+
+    def fit(self, fit_on: DataFrame | None = None, exact: bool = True) -> list[MatrixColumn]:
+        """Fit quantiles, fill means and column order on all admissions, or on the ids in ``fit_on``."""
+        measurements, series = self
+        if fit_on is not None:
+            measurements = lookup_join(measurements, fit_on, ["hadm_id"], "left_semi")
+            series = series.join(fit_on, "hadm_id", "left_semi")
+        return matrices.fit_columns(series, scaling.fit_quantiles(measurements, exact))
+
+
+class Features(Protocol):
+    """All that models learn from, before anything is fitted. It serves any variant and any split."""
+
+    spark: SparkSession
+
+    def hourly(self) -> HourlyInputs:
+        """The cohort's measurements and series."""
+
+    def outcomes(self) -> DataFrame:
+        """Each admission's ``label``, and its ``folder`` if the source has folders."""
+
+    def ages(self) -> DataFrame:
+        """Age and recorded categories of every admission of a known patient."""
+
+    def history_flags(self, codes: Sequence[str]) -> DataFrame:
+        """Each admission's ``flags`` for these prior diagnoses."""
+
+
+class SourceFeatures:
+    """``Features`` computed from the source tables, each of which is opened only when it is needed."""
+
+    def __init__(self, source: Tables):
+        self.spark, self._source = source.spark, source
+
+    def hourly(self) -> HourlyInputs:
+        return HourlyInputs.of(clean_rows(self._source))
+
+    def outcomes(self) -> DataFrame:
+        return staging.outcomes(self._source.table("admissions"))
+
+    def ages(self) -> DataFrame:
+        return demographics.admission_ages(self._source.table("admissions"), self._source.table("patients"))
+
+    def history_flags(self, codes: Sequence[str]) -> DataFrame:
+        return history.history_flags(self._source.table("diagnoses_icd"), self._source.table("admissions"), codes)
+
+    def store(self, folder: str) -> StoredFeatures:
+        """Write all features to a new folder."""
+        stored = StoredFeatures(self.spark, folder)
+        by_admission = {"outcomes": self.outcomes(), "ages": self.ages(), "history": self.history_flags(HISTORY_CODES)}
+
+        def write_hourly() -> None:
+            clean_rows(self._source).select(*_MEASUREMENT_COLUMNS).write.parquet(f"{folder}/measurements")
+            _series(stored.table("measurements")).write.parquet(f"{folder}/series")
+
+        def write_others() -> None:
+            write_small(self.spark, zip(HISTORY_CODES), "code string", f"{folder}/history_codes")
+            for name, rows in by_admission.items():
+                rows.write.parquet(f"{folder}/{name}")
+
+        together(self.spark, write_hourly, write_others)
+        return stored
+
+
+class StoredFeatures:
+    """``Features`` read back from what ``SourceFeatures.store`` wrote, without any source table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._folder = spark, folder
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._folder}/{name}")
+
+    def hourly(self) -> HourlyInputs:
+        return HourlyInputs(self.table("measurements"), self.table("series"))
+
+    def outcomes(self) -> DataFrame:
+        return self.table("outcomes")
+
+    def ages(self) -> DataFrame:
+        return self.table("ages")
+
+    def history_flags(self, codes: Sequence[str]) -> DataFrame:
+        if list(codes) != [row.code for row in read_small(self.spark, f"{self._folder}/history_codes")]:
+            raise ValueError(f"{self._folder} holds flags for other diagnoses.")
+        return self.table("history")
+
+
+def open_features(spark: SparkSession, folder: str) -> Features:
+    """The features of a folder's source tables, or, if it has no chart table, those that are stored under it."""
+    source, store = SourceFolder(spark, folder), Output(spark, f"{folder}/{FEATURE_STORE}")
+    stored = None if source.has("chartevents") else next(store.finished(), None)
+    return StoredFeatures(spark, stored.path) if stored else SourceFeatures(source)
+
+
+def train_folder_ids(features: Features) -> DataFrame:
+    """The ``hadm_id`` of every admission in the train folder."""
+    return features.outcomes().where(F.col("folder") == "train").select("hadm_id")
 
 
 @dataclass(frozen=True)
@@ -77,31 +189,30 @@ class FeatureState:
     def with_hourly(self, columns: Sequence[MatrixColumn]) -> FeatureState:
         return replace(self, hourly=columns)
 
-    def encoded_demographics(self, source: Tables) -> DataFrame:
+    def encoded_demographics(self, features: Features) -> DataFrame:
         """``(hadm_id, features)`` for every admission of a known patient."""
-        grouped = demographics.with_age_group(admission_ages(source), self.age_cuts)
+        grouped = demographics.with_age_group(features.ages(), self.age_cuts)
         return demographics.encode_demographics(grouped, self.dictionary)
 
-    def add_static(self, rows: DataFrame, source: Tables) -> DataFrame:
+    def add_static(self, rows: DataFrame, features: Features) -> DataFrame:
         """Add each admission's history flags and demographic codes as ``static``, if the state has any.
 
         Admissions of unknown patients have no demographics, and drop.
         """
         parts = {}
         if self.history_codes:
-            diagnoses, admissions = source.table("diagnoses_icd"), source.table("admissions")
-            parts["flags"] = history.history_flags(diagnoses, admissions, self.history_codes)
+            parts["flags"] = features.history_flags(self.history_codes)
         if self.dictionary is not None:
-            parts["features"] = self.encoded_demographics(source)
+            parts["features"] = self.encoded_demographics(features)
         if not parts:
             return rows
         for part in parts.values():
             rows = rows.join(part, "hadm_id")
         return rows.withColumn("static", F.concat(*parts).cast("array<float>")).drop(*parts)
 
-    def build(self, series: DataFrame, source: Tables) -> DataFrame:
-        """Replace each admission's ``series`` by its matrix, ``sequence``."""
-        return matrices.build_matrices(self.add_static(series, source), self.hourly)
+    def build(self, series: DataFrame, features: Features | None = None) -> DataFrame:
+        """Replace each admission's ``series`` by its matrix, ``sequence``. Only static columns need ``features``."""
+        return matrices.build_matrices(self.add_static(series, features), self.hourly)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``columns``, with one row per matrix column, and ``dictionary`` if there is one."""
@@ -112,13 +223,12 @@ class FeatureState:
             rows += [("category", name, None, None, None, cuts.get(name)) for name in demographics.ATTRIBUTES]
             self.dictionary.write.parquet(f"{folder}/dictionary")
         numbered = [(number, *row) for number, row in enumerate(rows)]
-        small_table(spark, numbered, _COLUMNS_DDL).coalesce(1).write.parquet(f"{folder}/columns")
+        write_small(spark, numbered, _COLUMNS_DDL, f"{folder}/columns")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureState:
         """Read what ``save`` wrote."""
-        table = spark.read.schema(_COLUMNS_DDL).parquet(f"{folder}/columns")
-        rows = sorted(collect_small(table, matrices.MAX_COLUMNS, "feature columns"))
+        rows = sorted(read_small(spark, f"{folder}/columns"))
         hourly = [MatrixColumn(row.name, row.q05, row.q95, row.fill_mean) for row in rows if row.kind == "measurement"]
         matrices.check_columns(hourly)
         state = cls(hourly, [row.name for row in rows if row.kind == "history"])
@@ -129,35 +239,19 @@ class FeatureState:
         return replace(state, age_cuts=cuts, dictionary=dictionary)
 
 
-def fit_demographics(source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
+def fit_demographics(features: Features, fit_on: DataFrame | None = None) -> FeatureState:
     """Fit age cuts and the category dictionary on all admissions, or on the ids in ``fit_on``."""
-    ages = admission_ages(source)
+    ages = features.ages()
     ages = materialize(ages if fit_on is None else ages.join(fit_on, "hadm_id", "left_semi"))
     cuts = demographics.fit_age_cuts(ages)
     dictionary = demographics.fit_dictionary(demographics.with_age_group(ages, cuts))
     return FeatureState(age_cuts=cuts, dictionary=materialize(dictionary))
 
 
-def fit_static(variant: str, source: Tables, fit_on: DataFrame | None = None) -> FeatureState:
+def fit_static(variant: str, features: Features, fit_on: DataFrame | None = None) -> FeatureState:
     """Fit what the named dataset variant needs beyond the hourly columns."""
     if variant == TEMPORAL_ONLY:
         return FeatureState()
     if variant == TEMPORAL_AND_STATIC:
-        return replace(fit_demographics(source, fit_on), history_codes=HISTORY_CODES)
+        return replace(fit_demographics(features, fit_on), history_codes=HISTORY_CODES)
     raise ValueError(f"Unknown variant {variant!r}; choose one of {', '.join(VARIANTS)}.")
-
-
-class HourlyInputs:
-    """Clean measurements and each admission's unscaled series, computed once for any number of fits and variants."""
-
-    def __init__(self, clean: DataFrame):
-        self.measurements = stored_measurements(clean)
-        self.series = materialize(binning.admission_series(binning.hourly_cells(self.measurements)).drop("readings"))
-
-    def fit(self, fit_on: DataFrame | None = None, exact: bool = True) -> list[MatrixColumn]:
-        """Fit quantiles, fill means and column order on all admissions, or on the ids in ``fit_on``."""
-        measurements, series = self.measurements, self.series
-        if fit_on is not None:
-            measurements = lookup_join(measurements, fit_on, ["hadm_id"], "left_semi")
-            series = series.join(fit_on, "hadm_id", "left_semi")
-        return matrices.fit_columns(series, scaling.fit_quantiles(measurements, exact))

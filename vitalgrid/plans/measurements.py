@@ -13,7 +13,7 @@ from vitalgrid.operators.planning import with_column_once
 from vitalgrid.plans.features import HourlyInputs, clean_rows, cohort, stored_measurements
 from vitalgrid.presets import HOURS
 from vitalgrid.sources.outputs import save_table
-from vitalgrid.sources.scratch import output_folder
+from vitalgrid.sources.scratch import materialize, output_folder
 from vitalgrid.sources.tables import SourceFolder
 
 
@@ -34,7 +34,7 @@ def clean_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concept_quantiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save each concept's exact 5th and 95th percentile and its maximum."""
-    quantiles = scaling.fit_quantiles(_clean(spark, source_dir))
+    quantiles = scaling.fit_quantiles(materialize(_clean(spark, source_dir).select("concept", "value")))
     return save_table(quantiles, f"{output_folder(spark, output_dir)}/concept_quantiles")
 
 
@@ -98,7 +98,7 @@ def forward_filled_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concept_fill_means(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the value that stands in for a concept an admission lacks, with how often it is needed."""
-    inputs = HourlyInputs(_clean(spark, source_dir))
+    inputs = HourlyInputs.of(_clean(spark, source_dir))
     report = matrices.imputation_report(inputs.series, scaling.fit_quantiles(inputs.measurements))
     return save_table(report, f"{output_folder(spark, output_dir)}/concept_fill_means")
 

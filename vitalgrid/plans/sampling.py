@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vitalgrid.operators import sampling, staging
 from vitalgrid.operators.sampling import BATCH_SIZE
-from vitalgrid.plans.datasets import temporal_dataset
+from vitalgrid.plans.datasets import fit_variant
+from vitalgrid.plans.features import TEMPORAL_ONLY
 from vitalgrid.plans.visits import visit_dataset
 from vitalgrid.sources.scratch import materialize
 from vitalgrid.sources.tables import SourceFolder
@@ -32,12 +33,11 @@ def split_by_patient(spark: SparkSession, source_dir: str, seed: int = 0) -> Dat
     return labelled.select("hadm_id", "subject_id", "label", split.alias("split"))
 
 
-def shuffled_batches(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, batch_size: int = BATCH_SIZE, seed: int = 0
-) -> DataFrame:
-    """Store the hourly dataset, and return it shuffled and packed into batches with aligned labels and lengths."""
-    dataset = temporal_dataset(spark, source_dir, output_dir)
-    batches = sampling.pack_batches(dataset, "hadm_id", sampling.draw("hadm_id", "shuffle", seed), batch_size)
+def shuffled_batches(spark: SparkSession, source_dir: str, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
+    """Shuffle the hourly dataset, and pack it into batches with aligned labels and lengths."""
+    dataset = fit_variant(SourceFolder(spark, source_dir), TEMPORAL_ONLY)
+    order = sampling.draw("hadm_id", "shuffle", seed)
+    batches = sampling.pack_batches(dataset.sparse, "hadm_id", order, batch_size, densify=dataset.densify)
     return batches.select(
         "batch_no", F.size("ids").alias("batch_size"), F.col("ids").alias("hadm_ids"), "labels", "lengths", "sequences"
     )

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalgrid.models import recurrent
 from vitalgrid.models.base import score_matrices
+from vitalgrid.models.courses import score_courses
 from vitalgrid.models.layers import Layers, read_layers
 from vitalgrid.models.logistic import PooledLogistic
-from vitalgrid.operators import binning
+from vitalgrid.operators import binning, cleaning, matrices, staging
 from vitalgrid.plans.datasets import fit_variant, folder_samples
-from vitalgrid.plans.experiment import Experiment, SavedModel
-from vitalgrid.plans.features import TEMPORAL_AND_STATIC, TEMPORAL_ONLY, FeatureState, clean_rows
+from vitalgrid.plans.experiment import SCORES_DDL, Experiment, SavedModel, training_set
+from vitalgrid.plans.features import (
+    TEMPORAL_AND_STATIC,
+    TEMPORAL_ONLY,
+    FeatureState,
+    HourlyInputs,
+    SourceFeatures,
+    clean_rows,
+    cohort,
+    stored_measurements,
+)
 from vitalgrid.plans.training import train_folder_samples
 from vitalgrid.sources.outputs import save_table
+from vitalgrid.sources.schemas import TABLES
 from vitalgrid.sources.scratch import output_folder
+from vitalgrid.sources.small_tables import small_table
 from vitalgrid.sources.tables import SourceFolder, Tables
 
 
@@ -29,8 +42,8 @@ def supplied_network(source: Tables, model_name: str, state: FeatureState) -> La
 def gru_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every labelled hourly matrix with the supplied recurrent network, and store the scores."""
     source = SourceFolder(spark, source_dir)
-    dataset, state = fit_variant(source, TEMPORAL_ONLY)
-    scored = score_matrices(dataset, recurrent.Recurrent(), supplied_network(source, TEMPORAL_ONLY, state))
+    dataset = fit_variant(source, TEMPORAL_ONLY)
+    scored = score_matrices(dataset.rows, recurrent.Recurrent(), supplied_network(source, TEMPORAL_ONLY, dataset.state))
     scores = scored.select("hadm_id", "label", "logit_0", "logit_1", "score")
     return save_table(scores, f"{output_folder(spark, output_dir)}/gru_scores")
 
@@ -38,8 +51,27 @@ def gru_scores(spark: SparkSession, source_dir: str, output_dir: str | None = No
 def gru_scores_by_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every combined matrix after each of its 48 hours with the supplied recurrent network."""
     source = SourceFolder(spark, source_dir)
-    dataset, state = fit_variant(source, TEMPORAL_AND_STATIC)
-    return recurrent.scores_by_length(dataset, supplied_network(source, TEMPORAL_AND_STATIC, state))
+    dataset = fit_variant(source, TEMPORAL_AND_STATIC)
+    return recurrent.scores_by_length(dataset.rows, supplied_network(source, TEMPORAL_AND_STATIC, dataset.state))
+
+
+def score_whole_admissions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score each admission, labelled or not, after the last hour of its whole charted course, and store the scores.
+
+    ``length`` counts the hours from 0 to that of the last usable reading. The feature state is that of the first 48
+    hours, as the supplied recurrent network expects.
+    """
+    source = SourceFolder(spark, source_dir)
+    rules, outcomes = source.table("item_rules"), SourceFeatures(source).outcomes()
+    binned = staging.bin_chart(source.table("chartevents"), rules, cohort(source)).where(F.col("hour_bin") >= 0)
+    measurements = stored_measurements(cleaning.clean(binned, rules))
+    state = FeatureState(HourlyInputs.of_stored(measurements.where(staging.in_window(F.col("hour_bin")))).fit())
+
+    cells = matrices.scaled_cells(binning.binned_means(measurements, binning.CELL_KEYS), state.hourly)
+    fill_means = [column.fill_mean for column in state.hourly]
+    scored = score_courses(cells, supplied_network(source, TEMPORAL_ONLY, state), fill_means)
+    scores = scored.join(outcomes, "hadm_id").select("hadm_id", "label", "length", "logit_0", "logit_1", "score")
+    return save_table(scores, f"{output_folder(spark, output_dir)}/whole_admission_scores")
 
 
 def score_admissions(
@@ -47,18 +79,21 @@ def score_admissions(
 ) -> DataFrame:
     """Score the cohort from its raw chart rows with nothing but a saved model, and store the scores."""
     source = SourceFolder(spark, source_dir)
-    model = SavedModel.load(spark, model_dir)
+    model, features = SavedModel.load(spark, model_dir), SourceFeatures(source)
     clean = clean_rows(source, only=None if skip_folder is None else ~F.col("folder").eqNullSafe(skip_folder))
-    samples = folder_samples(source, binning.admission_series(binning.hourly_cells(clean)), model.state)
-    scores = model.score(samples, source).select("hadm_id", "split", "label", "score", "prediction")
+    # New admissions need have neither an outcome nor a folder.
+    admissions = source.table("admissions").to(StructType.fromDDL(TABLES["admissions"].ddl))
+    series = binning.admission_series(binning.hourly_cells(clean))
+    samples = folder_samples(staging.outcomes(admissions), series, model.state)
+    scores = model.score(samples, features).select("hadm_id", "split", "label", "score", "prediction")
     return save_table(scores, f"{output_folder(spark, output_dir)}/scores")
 
 
 def saved_model_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a model on the train folder, then score all other admissions from what was saved."""
     output_dir = output_folder(spark, output_dir)
-    source = SourceFolder(spark, source_dir)
-    samples, state = train_folder_samples(source)
     experiment = Experiment(f"{TEMPORAL_ONLY}-logistic-folders", PooledLogistic())
-    experiment.train(samples, state, source, output_dir)
+    with training_set(train_folder_samples(SourceFolder(spark, source_dir)), experiment.architecture) as data:
+        if not experiment.train(data, output_dir):
+            return small_table(spark, [], SCORES_DDL).drop("best_epoch")
     return score_admissions(spark, source_dir, experiment.model_dir(output_dir), output_dir, skip_folder="train")

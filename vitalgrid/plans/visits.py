@@ -5,12 +5,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.codes import main_code
 from vitalgrid.operators import visits, vocabulary
-from vitalgrid.operators.ordering import with_row_numbers
 from vitalgrid.sources.datasets import new_dataset, write_rows
 from vitalgrid.sources.outputs import Output, load_table, save_table
 from vitalgrid.sources.scratch import output_folder
@@ -101,10 +100,11 @@ def encoded_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def visit_code_sets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per visit with its distinct code ids, each split sorted by patient and time."""
     source = split_source(spark, source_dir)
-    rows = _visits(source, train_vocabulary(source))
+    # One range shuffle and one sort serve both the numbering and the order of the files.
+    by_patient = _visits(source, train_vocabulary(source)).repartitionByRange(*visits.PATIENT_KEYS)
+    visit_no = F.row_number().over(Window.partitionBy(*visits.PATIENT_KEYS).orderBy("admittime")).alias("visit_no")
     order = [*visits.PATIENT_KEYS, "admittime"]
-    numbered = with_row_numbers(rows, "visit_no", ["admittime"], visits.PATIENT_KEYS, start=1)
-    in_order = numbered.select(*order, F.col("visit_no").cast("int"), "codes").orderBy(*order)
+    in_order = by_patient.select(*order, visit_no, "codes").sortWithinPartitions(*order)
     return save_table(in_order, f"{output_folder(spark, output_dir)}/visit_code_sets", partition_by="split")
 
 

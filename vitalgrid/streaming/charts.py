@@ -26,6 +26,10 @@ def _arriving_rows(source: SourceFolder, pace: Pace) -> DataFrame:
     return source.stream("chartevents", pace.max_batch_bytes).select(*_CHART_COLUMNS)
 
 
+def _clean(batch: DataFrame, source_dir: str) -> DataFrame:
+    return clean_rows(SourceFolder(batch.sparkSession, source_dir), batch)
+
+
 def stream_stage_chart_events(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -36,7 +40,7 @@ def stream_stage_chart_events(
     staged = AppendTable(spark, f"{folder}/rows", ddl)
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        staged.append(staged_rows(source, batch), change_id)
+        staged.append(staged_rows(SourceFolder(spark, source_dir), batch), change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
     return staged.read()
@@ -55,7 +59,7 @@ def stream_hourly_means(
     means = KeyedTable(spark, f"{folder}/rows", binning.CELL_DDL, binning.CELL_KEYS)
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        readings = counted.append_unseen(clean_rows(source, batch), "row_id", change_id)
+        readings = counted.append_unseen(_clean(batch, source_dir), "row_id", change_id)
         means.merge(binning.hourly_cells(readings), binning.pool_cells, change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
@@ -71,7 +75,7 @@ def stream_latest_measurements(
     latest = KeyedTable(spark, f"{folder}/rows", binning.CELL_DDL, ["hadm_id", "concept"])
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        cells = binning.latest_cells(binning.hourly_cells(clean_rows(source, batch)))
+        cells = binning.latest_cells(binning.hourly_cells(_clean(batch, source_dir)))
         latest.merge(cells, lambda rivals: binning.latest_cells(binning.pool_cells(rivals)), change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
@@ -83,7 +87,7 @@ def _saved_state(source: SourceFolder, path: str) -> FeatureState:
     output = Output(source.spark, path)
     if not any(output.finished()):
         with output.new_version() as version:
-            FeatureState(HourlyInputs(clean_rows(source)).fit()).save(source.spark, version.path)
+            FeatureState(HourlyInputs.of(clean_rows(source)).fit()).save(source.spark, version.path)
     return FeatureState.load(source.spark, output.current().path)
 
 
@@ -99,9 +103,9 @@ def stream_gru_scores(
     scores = KeyedTable(spark, f"{folder}/rows", "hadm_id bigint, readings bigint, score double", ["hadm_id"])
 
     def apply(batch: DataFrame, change_id: str) -> None:
-        cells.merge(binning.hourly_cells(clean_rows(source, batch)), binning.pool_cells, change_id)
+        cells.merge(binning.hourly_cells(_clean(batch, source_dir)), binning.pool_cells, change_id)
         touched = cells.rows_of_change(change_id).select("hadm_id").distinct()
-        matrices = state.build(binning.admission_series(cells.read(touching=touched)), source)
+        matrices = state.build(binning.admission_series(cells.read(touching=touched)))
         scores.upsert(score_matrices(matrices, Recurrent(), layers), change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
