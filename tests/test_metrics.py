@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, pairwise_auc, rows_of, write_table
+from vitalgrid.operators import metrics
 from vitalgrid.plans import evaluation, evaluation_sql
 
 
@@ -31,6 +32,32 @@ def test_report_on_ten_samples(spark, tmp_path):
     assert cells == [(0, 0, 5), (0, 1, 1), (1, 0, 2), (1, 1, 2)]
 
 
+def test_batches_and_roc_points_of_six_samples(spark, tmp_path):
+    rows = [(1, 0.0, 2.0), (0, 0.0, 2.0), (1, 0.0, 1.0), (0, 0.0, -1.0), (1, 0.0, 0.0), (0, 1.0, 0.0)]
+    folder = write_log(tmp_path, {("run", 1, "train"): rows})
+    points = rows_of(evaluation.roc_curve(spark, folder).drop(*metrics.GROUP))
+    assert points == [(-1, 3, 3, 1, 1), (0, 3, 1, 1, 1 / 3), (1, 2, 1, 2 / 3, 1 / 3), (2, 1, 1, 1 / 3, 1 / 3)]
+
+    first, second = (0.126928 + 2.126928 + 2 * 0.313262) / 4, (0.693147 + 0.313262) / 2
+    assert [row[3:] for row in rows_of(evaluation.batch_metrics(spark, folder))] == [
+        pytest.approx((0, 4, first, 75, first, 75)),
+        pytest.approx((1, 2, second, 50, (4 * first + 2 * second) / 6, 400 / 6)),
+    ]
+
+
+def test_only_a_broken_train_row_means_divergence(spark, tmp_path):
+    sound, incomplete, broken = (0, 0.0, 1.0), (2, 0.0, 1.0), (None, math.nan, None)
+    groups = {("r", 1, "train"): [sound] * 4 + [incomplete, broken], ("r", 2, "test"): [(1, math.inf, 0.0), sound]}
+    epochs = rows_of(evaluation.diverged_epochs(spark, write_log(tmp_path, groups)))
+    assert epochs == [("r", 1, 6, 1, 1, 1, True), ("r", 2, 2, 1, 0, None, False)]
+
+
+def test_one_task_and_many_give_the_same_tally(spark, nothing_is_small):
+    rows = spark.range(3000).selectExpr("int(id % 2) AS part", "int(id % 3 = 0) AS label", "id % 37 - 9D AS margin")
+    few, many = (rows_of(metrics.tally_with_auc(rows, ["part"], known)) for known in (3000, 10**9))
+    assert few == [pytest.approx(row) for row in many]
+
+
 def test_best_epoch_ties_exactly_and_must_be_eligible(spark, tmp_path):
     # As doubles, 0.1 + 0.2 exceeds 0.3 + 0.
     groups = {

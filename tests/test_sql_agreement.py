@@ -12,6 +12,8 @@ from vitalgrid.plans import (
     admissions_sql,
     audits,
     audits_sql,
+    corrections,
+    corrections_sql,
     datasets,
     datasets_sql,
     deliveries,
@@ -69,6 +71,7 @@ STATEMENTS = {
     deliveries.infer_column_types: deliveries_sql.INFER_COLUMN_TYPES,
     deliveries.merge_chart_deliveries: deliveries_sql.MERGE_CHART_DELIVERIES,
     deliveries.refresh_hourly_means: deliveries_sql.REFRESH_HOURLY_MEANS,
+    corrections.correct_stored_dataset: corrections_sql.CORRECTED_DATASET,
     audits.source_key_audit: audits_sql.SOURCE_KEY_AUDIT,
     audits.chart_item_usage: audits_sql.CHART_ITEM_USAGE,
     audits.chart_row_fates: audits_sql.CHART_ROW_FATES,
@@ -90,9 +93,9 @@ STATEMENTS = {
     visits.scan_split_folders: visits_sql.SPLIT_CODES,
 }
 
+READ_THE_CHART = [datasets.combined_dataset, audits.chart_row_fates, measurements.concept_quantiles]
 SIZE_SENSITIVE = [
-    datasets.combined_dataset,
-    audits.chart_row_fates,
+    *READ_THE_CHART,
     admissions.prior_diagnoses,
     visits.visit_code_sets,
     evaluation.roc_curve,
@@ -105,21 +108,43 @@ def folder(data_dir, tmp_path_factory):
     return dirty_copy(data_dir / "sf0.01", tmp_path_factory.mktemp("dirty"))
 
 
+def steps_of(plan: str) -> list[str]:
+    """The names of a plan's steps, from the scans up."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_sql(spark, folder, job):
+def test_job_agrees_with_sql(spark, folder, written_plans, job):
     result = job(spark, str(folder))
     assert_matches_sql(result, STATEMENTS[job], folder)
-    plan = plan_of(result)
-    assert not any(step in plan for step in ("Python", "MapInArrow", "CartesianProduct", "NestedLoopJoin"))
+    steps = " ".join(step for plan in [*written_plans, plan_of(result)] for step in steps_of(plan))
+    assert not any(step in steps for step in ("Python", "CartesianProduct", "NestedLoopJoin"))
+    # Only the check that sparse matrices restore needs NumPy.
+    assert ("MapInArrow" in steps) == (job is datasets.sparse_dataset)
 
 
 @pytest.mark.parametrize("job", SIZE_SENSITIVE)
-def test_plan_for_large_tables_agrees_with_sql(spark, folder, nothing_is_small, job):
+def test_plan_for_large_tables_agrees_with_sql(spark, folder, nothing_is_small, written_plans, job):
     result = job(spark, str(folder))
     assert_matches_sql(result, STATEMENTS[job], folder)
     # All that may still be broadcast are the totals of split groups, of which there are two per range.
-    broadcast_keys = re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", plan_of(result))
-    assert broadcast_keys == (["_piece"] if job in (evaluation.roc_curve, evaluation.batch_metrics) else [])
+    plans = "".join([*written_plans, plan_of(result)])
+    assert set(re.findall(r"BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", plans)) <= {"_piece"}
+    assert plans.count("chartevents.parquet]") == (job in READ_THE_CHART)
+
+
+def test_matrices_are_built_only_in_their_batches(spark, folder, nothing_is_small):
+    plan = plan_of(sampling.shuffled_batches(spark, str(folder)))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("series" in columns for columns in shuffled)
+    assert "series" in shuffled[-1] and not any("sequence" in columns for columns in shuffled)
+
+
+def test_visits_are_numbered_and_sorted_in_one_shuffle(spark, folder, nothing_is_small, written_plans):
+    visits.visit_code_sets(spark, str(folder))
+    (plan,) = (plan for plan in written_plans if "codes#" in plan)
+    after_grouping = " ".join(steps_of(plan)).rpartition("ObjectHashAggregate")[2].split()
+    assert (after_grouping.count("Exchange"), after_grouping.count("Sort")) == (1, 1)
 
 
 @pytest.mark.parametrize("other", [[[1.0, 2.001]], [[1.0, None]], [[1.0], [2.0]], [[2.0, 1.0]], [[1, 2]]])
