@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,15 +25,19 @@ def _is_job(function: Callable) -> bool:
     return takes_sources and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' public functions that go from a session and source folders to a DataFrame."""
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in functions if _is_job(function)}
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that go from a session and source folders to a DataFrame."""
-    modules = [
+    """The jobs of ``plans`` and ``streaming``."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: function for name, function in functions if _is_job(function)}
+    )
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -59,10 +64,10 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalgrid", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -73,9 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs or find_jobs()).parse_args(argv))
     job, save, settings = (arguments.pop(name) for name in ("job", "save", "conf"))
     if "pace" in inspect.signature(job).parameters:
         arguments["pace"] = Pace(**{name: arguments.pop(name) for name in inspect.signature(Pace).parameters})

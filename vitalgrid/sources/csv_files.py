@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.sources import files
-from vitalgrid.sources.csv_records import CsvFile, read_records, survey
+from vitalgrid.sources.csv_records import CsvFile, outline_files, read_records
 from vitalgrid.sources.schemas import TableSchema
 from vitalgrid.sources.small_tables import small_table
 
@@ -42,7 +42,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: TableSchem
     lines and repeated headers are skipped. A huge file is shared among many tasks, even if its fields hold line breaks.
     """
     groups = defaultdict(list)
-    for file in survey(spark, [paths] if isinstance(paths, str) else paths):
+    for file in outline_files(spark, [paths] if isinstance(paths, str) else paths):
         groups[file.header, file.has_open_lines].append(file)
     parts = [_read_alike(spark, members, schema) for members in groups.values()] or [small_table(spark, [], schema.ddl)]
     shared = [name for name in schema.types if all(name in part.columns for part in parts)]

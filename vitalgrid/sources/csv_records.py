@@ -36,7 +36,7 @@ _CLOSED_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?+'
 
 
 class CsvFile(NamedTuple):
-    """A surveyed file. ``blocks`` gives, by byte offset, whether a block begins in quotes, and in which record."""
+    """``blocks`` gives, by byte offset, whether a block begins inside quotes, and in which record."""
 
     uri: str
     header: str
@@ -83,11 +83,11 @@ def _sum_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist([summary | {"inside": inside, "records": records}])
 
 
-def survey(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
+def outline_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
     """Read the files at ``paths`` once, and fail if one ends inside quotes. One row per input block is fetched."""
     ddl = "uri string, block bigint, header binary, lines bigint, inside array<bigint>, records array<bigint>"
     summaries = sorted(_lines(spark, paths).mapInArrow(_sum_up_blocks, ddl).collect())
-    surveyed = []
+    outlined = []
     for uri, group in itertools.groupby(summaries, key=lambda summary: summary.uri):
         own, blocks, inside, records = list(group), {}, False, 0
         for summary in own:
@@ -96,18 +96,18 @@ def survey(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
         if inside:
             raise ValueError(f"{unquote(uri)} has an unclosed quote.")
         header = own[0].header.decode(errors="replace").removesuffix("\r")
-        surveyed.append(CsvFile(uri, header, records < sum(summary.lines for summary in own), blocks))
-    return surveyed
+        outlined.append(CsvFile(uri, header, records < sum(summary.lines for summary in own), blocks))
+    return outlined
 
 
-def _joined_lines(spark: SparkSession, surveyed: list[CsvFile]) -> DataFrame:
+def _joined_lines(spark: SparkSession, outlined: list[CsvFile]) -> DataFrame:
     """Each record's lines as one ``text``, or as several parts where a block or an Arrow batch ends within it."""
-    starts = {(file.uri, block): start for file in surveyed for block, start in file.blocks.items()}
+    starts = {(file.uri, block): start for file in outlined for block, start in file.blocks.items()}
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (uri, block), stretches in itertools.groupby(_stretches(batches), key=lambda stretch: stretch[0]):
             if (uri, block) not in starts:
-                raise RuntimeError(f"{uri} was split differently when it was surveyed; run the job again.")
+                raise RuntimeError(f"{uri} was split differently in the first pass; run the job again.")
             inside, record = starts[uri, block]
             for turn, (_, lines) in enumerate(stretches):
                 still_open = _open_after(lines)[int(inside)]
@@ -121,7 +121,7 @@ def _joined_lines(spark: SparkSession, surveyed: list[CsvFile]) -> DataFrame:
 
     place_type = pa.struct({"uri": pa.string(), "record": pa.int64(), "block": pa.int64(), "turn": pa.int64()})
     ddl = "text binary, place struct<uri: string, record: bigint, block: bigint, turn: bigint>"
-    joined = _lines(spark, [unquote(file.uri) for file in surveyed]).mapInArrow(join, ddl)
+    joined = _lines(spark, [unquote(file.uri) for file in outlined]).mapInArrow(join, ddl)
     return joined.withColumn("text", F.col("text").cast("string"))
 
 
@@ -129,18 +129,18 @@ def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def read_records(spark: SparkSession, surveyed: list[CsvFile]) -> DataFrame:
+def read_records(spark: SparkSession, outlined: list[CsvFile]) -> DataFrame:
     """The text of every ``record`` of the files, headers included.
 
     A quote that was left open would swallow the lines after it. So a record that spans lines is an error if one of its
     closing quotes is followed by more text, or if it is longer than ``MAX_RECORD_BYTES``.
     """
-    if not any(file.has_open_lines for file in surveyed):
-        lines = _lines(spark, [unquote(file.uri) for file in surveyed])
+    if not any(file.has_open_lines for file in outlined):
+        lines = _lines(spark, [unquote(file.uri) for file in outlined])
         return lines.select(_without_return(F.col("line").cast("string")).alias("record"))
 
-    problem = F.raise_error(f"{unquote(surveyed[0].uri)} or a file like it has an unclosed quote.")
-    stored = materialize(_joined_lines(spark, surveyed))
+    problem = F.raise_error(f"{unquote(outlined[0].uri)} or a file like it has an unclosed quote.")
+    stored = materialize(_joined_lines(spark, outlined))
     parts = stored.where(F.col("place").isNotNull()).select("place.*", "text")
     sizes = parts.groupBy("uri", "record").agg(F.sum(F.octet_length("text") + 1).alias("size"))
     # Measured first, so that an overlong record is never gathered.
