@@ -7,7 +7,7 @@ most ``capacity`` rows. Spark then numbers the pieces within each length and joi
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +67,15 @@ def _slots(plan: list[Batch]) -> Iterator[tuple[int, ...]]:
         first_sequence += batch.sequences
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, large_shares: Sequence[float] = (0.25, 0.35, 0.45), groups: int = 256
+) -> DataFrame:
     """Give each row of (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``, both gapless from 0.
 
-    Pieces over ``large_share`` of the capacity are rounded up within ``groups`` groups of equal cardinality and packed
-    optimally; the others follow by best fit. Among equal lengths, places go in the order of ``doc_id`` and ``piece``.
+    Pieces over a share of the capacity are rounded up within ``groups`` groups of equal cardinality and packed
+    optimally; the others follow by best fit. A low share optimises more pieces but also rounds more, so each of
+    ``large_shares`` is tried. Among equal lengths, places go in the order of ``doc_id`` and ``piece``.
+
     Repeated rows get places of their own, and no rows give no rows. Other columns pass through, except that those
     named like the two results are replaced. A length that is null or outside 1 to ``capacity`` is an error.
     """
@@ -79,8 +83,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.25, gro
     histogram = dict(collect_small(stored.groupBy("length").agg(F.count("*")), capacity, "different lengths"))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every length must be from 1 to {capacity}.")
-    # The plan splits a batch at most a few times per length, so its size is bounded by the capacity.
-    slots = small_table(pieces.sparkSession, _slots(plan_sequences(histogram, capacity, large_share, groups)), _SLOTS)
+    plans = [plan_sequences(histogram, capacity, large_share, groups) for large_share in large_shares]
+    tightest = min(plans, key=lambda plan: sum(batch.sequences for batch in plan))
+    # A plan splits a batch at most a few times per length, so its size is bounded by the capacity.
+    slots = small_table(pieces.sparkSession, _slots(tightest), _SLOTS)
 
     wrapped = stored.select(F.col("length").cast("bigint"), F.struct("*").alias("original"))
     ranked = with_row_numbers(wrapped, "rank", ["original.doc_id", "original.piece"], ["length"])
