@@ -26,6 +26,10 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def bounds(self) -> np.ndarray:
+        """The bounds between the rows' entries."""
+        return np.searchsorted(self.rows, np.arange(self.height + 1))
+
     def sums(self, entries: np.ndarray) -> np.ndarray:
         """Add up one number per entry within each row."""
         return np.bincount(self.rows, entries, self.height)
@@ -80,7 +84,7 @@ def collect_features(
     def packed_features(*chunk: pa.Array) -> pa.Array:
         features = featurize(*chunk)
         entries = np.rec.fromarrays([features.columns, features.values], dtype=entry)
-        return unflatten(entries.view(np.uint64), np.searchsorted(features.rows, np.arange(features.height + 1)))
+        return unflatten(entries.view(np.uint64), features.bounds())
 
     entry = np.dtype([("column", "<u4"), ("value", "<f4")])
     featured = examples.withColumn("entries", map_chunks(packed_features, "binary", *inputs))

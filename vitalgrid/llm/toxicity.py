@@ -18,6 +18,8 @@ from vitalgrid.llm.batches import flatten, map_chunks, utf8
 from vitalgrid.llm.examples import draw_examples
 from vitalgrid.llm.features import SparseRows, collect_features, count_terms, sigmoid, term_hasher
 from vitalgrid.llm.sharing import share
+from vitalgrid.llm.word_cache import WordCache
+from vitalgrid.sources.scratch import materialize
 
 HASH_BITS = 22
 # Prefixes let the inflections and compounds of a word share their evidence.
@@ -34,9 +36,9 @@ _LEARNING_RATE = 0.1
 _PENALTY = 5e-5
 
 
-def _rates(counts: SparseRows, texts: pa.Array) -> SparseRows:
+def _rates(hasher: WordCache, texts: pa.Array) -> SparseRows:
     """Occurrences per thousand bytes, levelling off, so that chance hits in a long text do not add up."""
-    sizes = np.diff(flatten(texts)[1]) + _SMOOTHING_BYTES
+    counts, sizes = count_terms(hasher.encode(texts)), np.diff(flatten(texts)[1]) + _SMOOTHING_BYTES
     return counts._replace(values=np.log1p(counts.values * _BYTES_PER_RATE / sizes[counts.rows]))
 
 
@@ -54,29 +56,40 @@ class ToxicityModel:
         return sigmoid(self.bias + rates.sums(weights * rates.values))
 
 
-def _originals(features: SparseRows, side: np.ndarray) -> np.ndarray:
-    """Of the rows that ``side`` marks, one for each set of near copies, which share their smallest term hashes."""
-    row_starts = np.searchsorted(features.rows, np.arange(features.height))
-    sketch = features.where(np.arange(len(features.rows)) - row_starts[features.rows] < _SKETCH_TERMS)
-    _, firsts = np.unique(sketch.sums(np.sqrt(sketch.columns))[side], return_index=True)
-    return np.isin(np.arange(features.height), np.flatnonzero(side)[firsts])
-
-
-def _telling_columns(features: SparseRows, positive: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms that are so much more common in confirmed documents that one which holds them may well be toxic.
 
-    Each comes with a trust from 0 to 1, which is low if chance could explain it. Near copies count once, or every
-    word of a much-copied toxic text would seem to tell.
+    Each comes with a trust from 0 to 1, which is low if chance could explain it. Near copies share their smallest term
+    hashes and count once, or every word of a much-copied toxic text would seem to tell.
     """
-    sides = [_originals(features, positive), _originals(features, ~positive)]
-    in_toxic, in_mixed = (np.bincount(features.columns[side[features.rows]], minlength=2**HASH_BITS) for side in sides)
-    columns = np.flatnonzero(in_toxic >= _LEAST_DOCUMENTS)
-    in_toxic, in_mixed, toxic, mixed = in_toxic[columns], in_mixed[columns] + 0.5, sides[0].sum(), sides[1].sum()
+    hasher = share(examples.sparkSession, term_hasher(HASH_BITS, PREFIX_LENGTHS))
+
+    def distinct_terms(texts: pa.Array) -> pa.Array:
+        counts = count_terms(hasher.value.encode(texts))
+        return pa.ListArray.from_arrays(counts.bounds(), counts.columns.astype(np.int32))
+
+    listed = examples.select("doc_id", "label", map_chunks(distinct_terms, "array<int>", F.col("text")).alias("terms"))
+    alike = listed.groupBy("label", F.xxhash64(F.slice("terms", 1, _SKETCH_TERMS)))
+    originals = materialize(alike.agg(F.min_by("terms", "doc_id").alias("terms")).select("label", "terms"))
+    sides = F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_mixed")
+    toxic, mixed = originals.agg(*sides).first()
+    if not (toxic and mixed):
+        return np.empty(0, np.int64), np.empty(0)
+
+    in_toxic, in_mixed = F.col("in_toxic"), F.col("in_mixed") + 0.5
     precision = prior * (in_toxic / toxic) / (in_mixed / mixed)
     pooled = (in_toxic + in_mixed) / (toxic + mixed)
-    g_statistic = 2 * (in_toxic * np.log(in_toxic / toxic / pooled) + in_mixed * np.log(in_mixed / mixed / pooled))
-    telling = (precision >= _LEAST_PRECISION) & (g_statistic >= _LEAST_G_STATISTIC)
-    return columns[telling], (g_statistic / (g_statistic + _HALF_TRUSTED_G_STATISTIC))[telling]
+    g_statistic = 2 * (in_toxic * F.log(in_toxic / toxic / pooled) + in_mixed * F.log(in_mixed / mixed / pooled))
+    telling = (
+        originals.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*sides)
+        .where((in_toxic >= _LEAST_DOCUMENTS) & (precision >= _LEAST_PRECISION) & (g_statistic >= _LEAST_G_STATISTIC))
+        .select("term", (g_statistic / (g_statistic + _HALF_TRUSTED_G_STATISTIC)).alias("trust"))
+        .toArrow()
+        .sort_by("term")
+    )
+    return telling["term"].to_numpy(), telling["trust"].to_numpy()
 
 
 def risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
@@ -88,18 +101,15 @@ def risk_slopes(margins: np.ndarray, positive: np.ndarray, prior: float) -> np.n
     return scores * (1 - scores) * (-clean_shares if overfitted else clean_shares - toxic_shares)
 
 
-def _learn(features: SparseRows, positive: np.ndarray, prior: float, steps: int) -> ToxicityModel:
+def _learn(
+    features: SparseRows, positive: np.ndarray, columns: np.ndarray, trust: np.ndarray, prior: float, steps: int
+) -> ToxicityModel:
     """Minimise the risk with Adam. Weights stay non-negative, so no word can vouch for a toxic text."""
-    log_odds = np.log(prior / (1 - prior))
-    if positive.all() or not positive.any():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), log_odds)
-    columns, trust = _telling_columns(features, positive, prior)
-    features = features.where(np.isin(features.columns, columns))
     places = np.searchsorted(columns, features.columns)
     # Shrinking a doubtful term's values makes its weight slow to grow and dear under the penalty.
     features = features._replace(values=features.values * trust[places])
 
-    parameters = np.append(np.zeros(len(columns)), log_odds)
+    parameters = np.append(np.zeros(len(columns)), np.log(prior / (1 - prior)))
     mean, variance = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
         slopes = risk_slopes(parameters[-1] + features.sums(parameters[places] * features.values), positive, prior)
@@ -117,27 +127,27 @@ def fit_toxicity_model(
     """Fit on the documents whose ``doc_id`` is in ``confirmed``, against all ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic documents among ``docs``. At most ``examples_per_side`` confirmed and as many
-    unlabelled documents are used. If either side has none, the model scores every document ``prior``.
+    unlabelled documents are used. If no term tells them apart, the model scores every document ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
     sides = confirmed.select("doc_id", F.lit(1).alias("label")).union(docs.select("doc_id", F.lit(0)))
-    examples = draw_examples(docs.select("doc_id", "text"), sides, examples_per_side)
-    terms = term_hasher(HASH_BITS, PREFIX_LENGTHS)
-
-    def featurize(texts: pa.Array) -> SparseRows:
-        return _rates(count_terms(terms.encode(texts)), texts)
-
-    features, labels, _ = collect_features(examples, featurize, utf8("doc.text"))
-    return _learn(features, labels == 1, prior, steps)
+    drawn = draw_examples(docs.select("doc_id", "text"), sides, examples_per_side)
+    examples = materialize(drawn.withColumn("text", utf8("doc.text")).drop("doc"))
+    columns, trust = _telling_terms(examples, prior)
+    if not len(columns):
+        return ToxicityModel(columns, trust, np.log(prior / (1 - prior)))
+    hasher = share(docs.sparkSession, term_hasher(HASH_BITS, PREFIX_LENGTHS, columns))
+    features, labels, _ = collect_features(examples, lambda texts: _rates(hasher.value, texts), F.col("text"))
+    return _learn(features, labels == 1, columns, trust, prior, steps)
 
 
 def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = share(spark, (model, term_hasher(HASH_BITS, PREFIX_LENGTHS, model.columns)))
 
     def score(texts: pa.Array) -> pa.Array:
-        classifier, terms = shared.value
-        return pa.array(classifier.scores(_rates(count_terms(terms.encode(texts)), texts)))
+        classifier, hasher = shared.value
+        return pa.array(classifier.scores(_rates(hasher, texts)))
 
     return map_chunks(score, "double", utf8("text"))
 
