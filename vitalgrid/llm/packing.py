@@ -7,18 +7,18 @@ most ``capacity`` rows. Spark then numbers the pieces within each length and joi
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.llm.batches import TOKEN_ID, bounds_of, flatten, owners_of, text_chunks, unflatten, utf8
 from vitalgrid.llm.packing_plan import Batch, plan_sequences
 from vitalgrid.llm.sharing import share
 from vitalgrid.llm.tokenizing import library_encoder, with_end_id
-from vitalgrid.operators.ordering import with_row_numbers
+from vitalgrid.operators.planning import shuffle_partitions
 from vitalgrid.sources.scratch import materialize
 from vitalgrid.sources.small_tables import collect_small, small_table
 
@@ -67,6 +67,27 @@ def _slots(plan: list[Batch]) -> Iterator[tuple[int, ...]]:
         first_sequence += batch.sequences
 
 
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as ``original``, with its ``length`` and its ``rank`` among the pieces of that length.
+
+    A length is salted in proportion to its count, so that no group exceeds a quarter of a task's fair share. There are
+    thus at most four groups per shuffle partition, plus one per length.
+    """
+    spark = pieces.sparkSession
+    group_size = sum(histogram.values()) // (4 * shuffle_partitions(spark)) + 1
+    ways = [(length, count // group_size + 1) for length, count in histogram.items()]
+    salted = (
+        pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("original"))
+        .join(F.broadcast(small_table(spark, ways, "length bigint, ways bigint")), "length")
+        .select("length", F.pmod(F.xxhash64("original.doc_id", "original.piece"), "ways").alias("salt"), "original")
+    )
+    first_rank = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    groups = salted.groupBy("length", "salt").count().select("length", "salt", first_rank.alias("before"))
+    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("original.doc_id", "original.piece"))
+    numbered = salted.withColumn("number", number).join(F.broadcast(groups), ["length", "salt"])
+    return numbered.select("original", "length", (F.col("before") + F.col("number") - 1).alias("rank"))
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int, large_shares: Sequence[float] = (0.25, 0.35, 0.45), groups: int = 256
 ) -> DataFrame:
@@ -74,7 +95,7 @@ def pack_pieces(
 
     Pieces over a share of the capacity are rounded up within ``groups`` groups of equal cardinality and packed
     optimally; the others follow by best fit. A low share optimises more pieces but also rounds more, so each of
-    ``large_shares`` is tried. Among equal lengths, places go in the order of ``doc_id`` and ``piece``.
+    ``large_shares`` is tried. Among equal lengths, places follow a hash of ``doc_id`` and ``piece``.
 
     Repeated rows get places of their own, and no rows give no rows. Other columns pass through, except that those
     named like the two results are replaced. A length that is null or outside 1 to ``capacity`` is an error.
@@ -88,8 +109,7 @@ def pack_pieces(
     # A plan splits a batch at most a few times per length, so its size is bounded by the capacity.
     slots = small_table(pieces.sparkSession, _slots(tightest), _SLOTS)
 
-    wrapped = stored.select(F.col("length").cast("bigint"), F.struct("*").alias("original"))
-    ranked = with_row_numbers(wrapped, "rank", ["original.doc_id", "original.piece"], ["length"])
+    ranked = _ranked(stored, histogram)
     placed = ranked.join(F.broadcast(slots), "length").withColumn("turn", F.col("rank") - F.col("first_rank"))
     return placed.where(F.col("turn").between(0, F.col("pieces") - 1)).select(
         "original.*",
