@@ -65,6 +65,15 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in one Parquet file's footer. Unlike inferring a schema, this runs no job."""
+    system, location = _locate(spark, path)
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+
 class TransientFolder:
     """A newly made folder of a unique name. It goes when it is closed, or else when the application ends."""
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping, Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,30 +61,27 @@ class SourceFolder:
 
     def rows_in(self, name: str, paths: Sequence[str]) -> DataFrame:
         """The rows of some of a table's files."""
+        schema = TABLES[name]
         if not self._is_parquet(name):
-            return read_csv(self.spark, paths, TABLES[name])
-        return self.spark.read.schema(self._parquet_ddl(name, paths)).parquet(*map(files.literal, paths))
+            return read_csv(self.spark, paths, schema)
+        rows = self.spark.read.schema(schema.ddl).parquet(*map(files.literal, paths))
+        uris = rows._jdf.inputFiles()
+        # Spark reads a column that a file lacks as null, so the files at both ends of the table are checked.
+        for path in {unquote(uris[end]) for end in (0, -1) if len(uris)}:
+            found = [column.lower() for column in files.parquet_columns(self.spark, path)]
+            if missing := schema.types.keys() - schema.within(found, path).types:
+                rows = rows.drop(*missing)
+        return rows
 
     def _is_parquet(self, name: str) -> bool:
         return self.path(name).lower().endswith(".parquet")
 
-    def _parquet_ddl(self, name: str, paths: Sequence[str]) -> str:
-        """The declared columns, checked against one of the files."""
-        try:
-            found = self.spark.read.parquet(*map(files.literal, paths)).columns
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # No file has arrived yet.
-            return TABLES[name].ddl
-        return TABLES[name].within([column.lower() for column in found], paths[0]).ddl
-
     def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows of a Parquet table as its files arrive, however old their modification times are."""
         path = self.path(name)
         if not self._is_parquet(name):
             raise ValueError(f"Only Parquet tables can be streamed, not {path}.")
-        reader = self.spark.readStream.schema(self._parquet_ddl(name, [path])).option("maxFileAge", _FOREVER)
+        reader = self.spark.readStream.schema(self.table(name).schema).option("maxFileAge", _FOREVER)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A stream takes a single file only if it is named by a pattern.
