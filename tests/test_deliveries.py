@@ -119,8 +119,12 @@ def test_refreshes_add_up_however_rows_are_cut_into_files(spark, data_dir, tmp_p
     assert sorted(output_dir.rglob("*")) == stored
 
 
-def test_an_export_that_is_replaced_counts_no_row_twice(spark, ward_dir, tmp_path):
+def test_replaced_exports_neither_double_nor_lose_a_row(spark, ward_dir, tmp_path):
     deliveries.refresh_hourly_means(spark, ward_dir, tmp_path)
     write_files(Path(ward_dir), {"CHARTEVENTS.csv": ward.CHARTEVENTS + "21,200,211,2150-01-01 10:00:00,150,\n"})
     means = deliveries.refresh_hourly_means(spark, ward_dir, tmp_path)
     assert rows_of(means.where("hadm_id = 200")) == [(200, "HEART_RATE", 10, 140, 2, "kept")]
+
+    write_files(Path(ward_dir), {"ICUSTAYS.csv": ward.ICUSTAYS + "300,5\n"})
+    means = deliveries.refresh_hourly_means(spark, ward_dir, tmp_path)
+    assert rows_of(means.where("hadm_id = 300")) == [(300, "HEART_RATE", 1, 75, 1, "kept")]

@@ -64,10 +64,11 @@ class _CorrectableDataset:
 
         together(self._source.spark, store_matrices, store_readings)
 
-    def correct(self, lines: DataFrame, change_id: str) -> None:
+    def correct(self, lines: DataFrame, fingerprint: str) -> None:
         """Apply raw lines. The admissions they touch are noted first, so the next run finishes a stopped one."""
-        if not self._readings.has_change(change_id):
-            delivered = self._readings_in(lines)
+        earlier = self._readings.change_ids()
+        if not any(applied.endswith(f"-{fingerprint}") for applied in earlier):
+            change_id, delivered = f"{len(earlier)}-{fingerprint}", self._readings_in(lines)
             self._touched.append(self._admissions_changed_by(delivered), change_id)
             self._readings.merge(delivered, _newest, change_id)
         for applied in self._readings.change_ids():

@@ -113,17 +113,17 @@ def refresh_hourly_means(spark: SparkSession, source_dir: str, output_dir: str |
 
     Each run reads only the chart files that are new to it, and merges first their on-time and then their late rows.
     A cell is ``kept`` if all its rows were on time, ``inserted`` if all were late, and else ``updated``. If an earlier
-    file has changed or gone, the means are built afresh, so they always equal those of the whole chart table.
+    chart file or another table has changed, the means are built afresh, so they always equal ``hourly_means``.
     """
     source = SourceFolder(spark, source_dir)
     output = Output(spark, f"{output_folder(spark, output_dir)}/refreshed_hourly_means")
-    listing = source.listing("chartevents")
+    listing, other_inputs = source.listing("chartevents"), source.fingerprint("item_rules", "admissions", "icustays")
     earlier = next(output.finished(), None)
     means = earlier and _HourlyMeans(source, earlier.path)
-    if means and means.rests_on(listing):
+    if means and earlier.label == other_inputs and means.rests_on(listing):
         means.take_in(listing)
     else:
-        with output.new_version() as version:
+        with output.new_version(other_inputs) as version:
             means = _HourlyMeans(source, version.path)
             means.take_in(listing)
     return means.cells.read()
