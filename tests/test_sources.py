@@ -14,7 +14,7 @@ from vitalgrid.sources import files
 from vitalgrid.sources.datasets import load_dataset
 from vitalgrid.sources.incremental import AppendTable, KeyedTable
 from vitalgrid.sources.outputs import Output, load_table, save_table
-from vitalgrid.sources.scratch import materialize, shared_folder, short_lived_scratch
+from vitalgrid.sources.scratch import in_stages, materialize, shared_folder, short_lived_scratch
 from vitalgrid.sources.small_tables import collect_small, small_table
 from vitalgrid.sources.tables import SourceFolder, open_splits
 
@@ -139,6 +139,17 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == 5
 
 
+def test_stages_remove_their_own_results_but_not_their_input(spark):
+    inputs = []
+
+    def stage(rows):
+        inputs.append(rows.inputFiles()[0])
+        return rows.selectExpr("id + 1 AS id")
+
+    assert rows_of(in_stages(materialize(spark.range(2)), [stage] * 3)) == [(3,), (4,)]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

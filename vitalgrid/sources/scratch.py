@@ -6,7 +6,7 @@ import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -68,7 +68,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage as a checkpoint would, and later steps also get column pruning and a true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _stored_at(rows, scratch_path(rows.sparkSession))
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, materializing each result. A result goes as soon as the next one is stored."""
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        folder = _new_scratch_folder(spark)
+        with short_lived_scratch(spark):
+            rows = _stored_at(stage(rows), f"{folder.path}/rows")
+        if earlier:
+            earlier.close()
+        earlier = folder
+    return rows
