@@ -7,10 +7,12 @@ texts count whole. Rows without a ``doc_id`` cannot be grouped, so both deduplic
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid.llm import exact_dedup, jobs, secret_scan, simhash, toxicity
-from vitalgrid.sources.scratch import materialize
+from vitalgrid.sources.scratch import in_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored in the shared folder and read from there."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(jobs.read_table(spark, sf_dir, "documents"), stages)
