@@ -15,6 +15,7 @@ from vitalgrid.llm import bpe, exact_dedup, language, packing, quality, search,
 from vitalgrid.llm.batches import TOKEN_ID
 from vitalgrid.llm.token_files import read_token_files, write_token_files
 from vitalgrid.llm.tokenizing import vocabulary_path
+from vitalgrid.session import DEFAULTS
 from vitalgrid.sources import files
 from vitalgrid.sources.scratch import materialize, output_folder
 
@@ -36,10 +37,17 @@ WORD_VOCABULARY, STREAM_END_ID = "word_bpe_49k.json", 1
 BYTE_VOCABULARY, PIECE_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 2048
 SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
 EMBEDDING_SCALE, QUERY_EVERY, NEIGHBOURS = 1024, 100, 10
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables, with all its columns."""
+    """One of the folder's tables, with all its columns.
+
+    Spark hands Python up to 64 MB of text at once, of which both sides keep copies. So unless the session has a limit
+    of its own, it is given the one that ``build_session`` sets.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, DEFAULTS[_BATCH_LIMIT])
     return spark.read.parquet(files.literal(f"{str(source_dir).rstrip('/')}/{name}.parquet"))
 
 
