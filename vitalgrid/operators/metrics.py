@@ -6,6 +6,7 @@ split, from which every other metric follows without another pass.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 import numpy as np
@@ -63,8 +64,9 @@ def _with_class_weights(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"negatives": 1 - F.col("label"), "positives": F.col("label")})
 
 
-def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFrame:
-    """Reduce rows that each stand for some ``negatives`` and ``positives`` with one ``margin``."""
+@functools.cache
+def _sums() -> tuple[Column, ...]:
+    """The aggregates behind ``SUMS_DDL``. Training asks after every epoch, and each takes many calls to build."""
     margin = F.col("margin")
     weights = {0: F.col("negatives"), 1: F.col("positives")}
     cells = [
@@ -76,7 +78,12 @@ def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFra
         F.when(weight > 0, weight * cross_entropy(margin, F.lit(label))).otherwise(0.0)
         for label, weight in weights.items()
     )
-    return _with_ratios(weighted.groupBy(*group).agg(*cells, F.sum(loss).alias("loss_sum"), *extra))
+    return *cells, F.sum(loss).alias("loss_sum")
+
+
+def _tally(weighted: DataFrame, group: Sequence[str], *extra: Column) -> DataFrame:
+    """Reduce rows that each stand for some ``negatives`` and ``positives`` with one ``margin``."""
+    return _with_ratios(weighted.groupBy(*group).agg(*_sums(), *extra))
 
 
 def _with_ratios(sums: DataFrame) -> DataFrame:

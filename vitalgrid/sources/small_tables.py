@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from vitalgrid.sources import files
 
+_schema_of = functools.lru_cache(maxsize=256)(StructType.fromDDL)
+
 
 def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -20,14 +23,14 @@ def _as_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of Python rows. Going through Arrow gives it a known size and starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    schema = _schema_of(ddl)
     return spark.createDataFrame(_as_arrow(rows, schema), schema)
 
 
 def write_small(spark: SparkSession, rows: Iterable[Sequence], ddl: str, folder: str) -> None:
     """Write Python rows as a new Parquet table. This runs no job, so it is cheap enough to do after every epoch."""
     content = pa.BufferOutputStream()
-    pq.write_table(_as_arrow(rows, StructType.fromDDL(ddl)), content)
+    pq.write_table(_as_arrow(rows, _schema_of(ddl)), content)
     files.write_bytes(spark, f"{folder}/part-0.parquet", content.getvalue().to_pybytes())
 
 
