@@ -63,7 +63,7 @@ def test_exact_groups_agree_with_sql(spark, corpus_dir):
 def test_a_full_bitmap_changes_no_selection(spark, monkeypatch):
     monkeypatch.setattr(selection, "MAX_BITMAP_BITS", 64)
     docs = spark.range(1000).selectExpr("id AS doc_id", "'text' AS text")
-    grouped = docs.where("doc_id < 500").selectExpr("doc_id", "doc_id < 10 AS kept")
+    grouped = docs.where("doc_id < 500").select("doc_id", selection.text_digest(), (docs.doc_id < 10).alias("kept"))
     assert rows_of(selection.with_ids(docs, grouped)) == rows_of(docs.where("doc_id < 500"))
     assert rows_of(selection.without_copies(docs, grouped)) == rows_of(docs.where("doc_id < 10 OR doc_id >= 500"))
 
@@ -124,3 +124,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, no_docs, drop,
     docs = documents(spark, [*ODD_ROWS, (8, "Only repeated."), (8, "Only repeated.")])
     assert rows_of(drop(docs)) == [row for row in rows_of(docs.distinct()) if row[0] in survivors]
     assert drop(no_docs).collect() == []
+
+
+@pytest.mark.parametrize(("drop", "keeper"), [(drop_exact_duplicates, max), (drop_near_duplicates, min)])
+def test_different_texts_under_one_id_are_judged_apart(spark, drop, keeper):
+    holders = {prose(1, 50): [1, 2, 3], prose(2, 50): [2], prose(3, 50): [4, 5], prose(4, 50): [5, 6]}
+    docs = documents(spark, [(doc_id, text) for text, ids in holders.items() for doc_id in ids])
+    assert rows_of(drop(docs), "doc_id", "text") == sorted((keeper(ids), text) for text, ids in holders.items())

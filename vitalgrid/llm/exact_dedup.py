@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.llm.batches import utf8
 from vitalgrid.llm.quotient_filter import RECORD, CountingQuotientFilter
-from vitalgrid.llm.selection import with_ids, without_copies
+from vitalgrid.llm.selection import text_digest, with_ids, without_copies
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.planning import shuffle_partitions
 from vitalgrid.sources.scratch import materialize
@@ -67,14 +67,13 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).dropna(subset="doc_id")
     fingerprint = F.xxhash64(F.shiftrightunsigned(F.xxhash64("text"), 64 - fingerprint_bits)).alias("fingerprint")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    prints = materialize(texts.select("doc_id", fingerprint, digest))
+    prints = materialize(texts.select("doc_id", fingerprint, text_digest()))
 
     repeated = materialize(repeated_fingerprints(prints))
     suspects = with_ids(texts, lookup_join(prints, repeated, ["fingerprint"], "left_semi"))
     verified = suspects.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # The groups are formed by bytes. Their digests carry them back, so that no text is shuffled again.
-    groups = materialize(verified.select(fingerprint, digest, "keep_id", "group_size"))
+    groups = materialize(verified.select(fingerprint, text_digest(), "keep_id", "group_size"))
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return lookup_join(prints, groups, ["fingerprint", "digest"], "left").select(
@@ -87,5 +86,9 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, each once and with all its columns, and those without an id."""
-    return without_copies(docs, exact_duplicates(docs).where(F.col("group_size") > 1))
+    """The rows that ``exact_duplicates`` keeps, each once and with all its columns, and those without an id.
+
+    Different texts under one id are judged apart, so every distinct text stays.
+    """
+    copies = exact_duplicates(docs).where(F.col("group_size") > 1)
+    return without_copies(docs, copies.withColumn("digest", F.unhex("text_sha256")))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalgrid.llm.batches import utf8
 from vitalgrid.llm.sharing import share
 from vitalgrid.sources.scratch import materialize
 
@@ -18,6 +19,11 @@ MAX_BITMAP_BITS = 2**28
 _BITS_PER_ID = 64
 
 
+def text_digest() -> Column:
+    """The SHA-256 of ``text`` as ``digest``, which stands for the text in joins."""
+    return F.unhex(F.sha2(utf8("text"), 256)).alias("digest")
+
+
 def _may_be_listed(ids: DataFrame) -> Column:
     """True for every ``doc_id`` in ``ids``, and for a few others."""
     bits = min(MAX_BITMAP_BITS, _BITS_PER_ID * (ids.count() + 1))
@@ -42,11 +48,14 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Drop the documents that ``grouped``, which has ``doc_id`` and ``kept`` for all that have copies, does not keep.
+    """Drop the documents that ``grouped`` does not keep. It has ``doc_id``, ``digest`` and ``kept`` for every copy.
 
-    Of rows that repeat both id and text, one stays. Rows without an id stay, and so do all columns.
+    A verdict holds for one id and ``text_digest``, so another text under the same id does not share its fate. Of rows
+    that repeat both, one stays. Rows without an id stay, and so do all columns.
     """
-    verdicts = materialize(grouped.groupBy("doc_id").agg(F.max("kept").alias("kept")))
+    key = ["doc_id", "digest"]
+    verdicts = materialize(grouped.groupBy(key).agg(F.max("kept").alias("kept")))
     concerned = F.col("doc_id").isNotNull() & _may_be_listed(verdicts)
-    survivors = docs.where(concerned).join(verdicts.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    return docs.where(~concerned).unionByName(survivors.dropDuplicates(["doc_id", "text"]))
+    keyed = docs.where(concerned).select(F.col("doc_id").cast("bigint"), text_digest(), F.struct("*").alias("doc"))
+    survivors = keyed.join(verdicts.where(~F.col("kept")), key, "left_anti").dropDuplicates(key)
+    return docs.where(~concerned).unionByName(survivors.select("doc.*"))

@@ -11,14 +11,14 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vitalgrid.functions.arrays import constant
 from vitalgrid.llm.batches import map_chunks, utf8
 from vitalgrid.llm.components import connected_components
-from vitalgrid.llm.selection import without_copies
+from vitalgrid.llm.selection import text_digest, without_copies
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.planning import shuffle_partitions
 from vitalgrid.sources.scratch import materialize
@@ -43,14 +43,15 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's ``doc_id`` and the 64 bits of its ``fingerprint``."""
+def fingerprints(docs: DataFrame, shingle_words: int, *carried: Column) -> DataFrame:
+    """For each row with a ``doc_id``, that id, the 64 bits of its ``fingerprint`` and the ``carried`` columns."""
 
     def compute(texts: pa.Array) -> pa.Array:
         unsigned = np.array([simhash(text, shingle_words) for text in texts.to_pylist()], np.uint64)
         return pa.array(unsigned.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("bigint"), map_chunks(compute, "bigint", utf8("text")).alias("fingerprint"))
+    fingerprint = map_chunks(compute, "bigint", utf8("text")).alias("fingerprint")
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), fingerprint, *carried)
 
 
 def _ball(radius: int) -> list[int]:
@@ -78,15 +79,9 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     return colliding.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``.
-
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is named by its
-    smallest ``doc_id``. Null and blank texts have fingerprint zero, and long ones count whole. A repeated row counts in
-    ``component_size`` and is returned again. Rows without an id take no part, other columns are ignored, and no rows
-    give no rows.
-    """
-    prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words))
+def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``component_id`` and ``component_size`` to the rows of ``fingerprints``."""
+    prints = materialize(prints)
     copies = prints.groupBy("fingerprint")
     distinct = materialize(copies.agg(F.min("doc_id").alias("least"), F.count("*").alias("size")))
     roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
@@ -97,14 +92,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     components = shared.groupBy("root").agg(F.min("least").alias("least"), F.sum("size").alias("size"))
     named = lookup_join(shared.select("fingerprint", "root"), components, ["root"])
     return lookup_join(prints, named.drop("root"), ["fingerprint"], "left").select(
-        "doc_id",
-        "fingerprint",
+        *prints.columns,
         F.coalesce("least", "doc_id").alias("component_id"),
         F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 
 
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``.
+
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is named by its
+    smallest ``doc_id``. Null and blank texts have fingerprint zero, and long ones count whole. A repeated row counts in
+    ``component_size`` and is returned again. Rows without an id take no part, other columns are ignored, and no rows
+    give no rows.
+    """
+    return _with_components(fingerprints(docs, shingle_words), max_distance)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The row with the smallest id of each component, once and with all its columns, and the rows without an id."""
-    grouped = near_duplicates(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
-    return without_copies(docs, grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    """The row with the smallest id of each component, once and with all its columns, and the rows without an id.
+
+    Different texts under one id are judged apart: each stays if that id is the smallest of its own component.
+    """
+    grouped = _with_components(fingerprints(docs, shingle_words, text_digest()), max_distance)
+    copies = grouped.where(F.col("component_size") > 1)
+    return without_copies(docs, copies.withColumn("kept", F.col("doc_id") == F.col("component_id")))
