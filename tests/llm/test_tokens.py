@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import json
 import random
+import string
 import zlib
 from pathlib import Path
 
@@ -75,6 +76,41 @@ def test_very_long_words_merge_as_in_the_library(codecs):
     assert own.encode(pa.array(texts, pa.binary())).to_pylist() == [packed(library_ids(name, text)) for text in texts]
 
 
+def test_a_long_random_word_merges_in_many_places_at_once(codecs, monkeypatch):
+    name, own, *_ = codecs
+    rounds, rank_at = itertools.count(), MergeTable._rank_at
+
+    def counted(*arguments):
+        next(rounds)
+        return rank_at(*arguments)
+
+    monkeypatch.setattr(MergeTable, "_rank_at", counted)
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    assert own.encode(pa.array([word], pa.binary()))[0].as_py() == packed(library_ids(name, word))
+    assert next(rounds) < 600
+
+
+def merged_pair_by_pair(symbols: list[int], merges: dict[tuple[int, int], int]) -> list[int]:
+    """Merge the leftmost pair of lowest rank until none is left. Merged ids rise with their rank."""
+    while pairs := [(merges[pair], at) for at, pair in enumerate(itertools.pairwise(symbols)) if pair in merges]:
+        merged, at = min(pairs)
+        symbols = [*symbols[:at], merged, *symbols[at + 2 :]]
+    return symbols
+
+
+def test_words_much_longer_than_any_token_merge_as_they_would_pair_by_pair():
+    draw = random.Random(0)
+    for _ in range(300):
+        merges = {}
+        for _ in range(draw.randint(1, 12)):
+            merges.setdefault(tuple(draw.choices(range(3 + len(merges)), k=2)), 3 + len(merges))
+        runs = [[[draw.randrange(3)] * draw.choice([1, 1, 2, 3, 25]) for _ in range(size)] for size in (30, 1, 8)]
+        words = [sum(word, []) for word in runs]
+        table = MergeTable([(*pair, merged) for pair, merged in merges.items()])
+        ids, owners = table.merge(np.concatenate(words), np.repeat(range(3), list(map(len, words))))
+        assert [ids[owners == n].tolist() for n in range(3)] == [merged_pair_by_pair(word, merges) for word in words]
+
+
 def test_merges_out_of_order_are_refused():
     with pytest.raises(ValueError, match="later merge"):
         MergeTable([(2, 0, 3), (0, 1, 2)])

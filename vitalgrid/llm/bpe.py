@@ -3,6 +3,9 @@
 The symbols of many words lie in one flat array. In each round, every word merges its pair of lowest rank, and ranks
 come from a binary search over the sorted keys of all pairs. Only normalising and splitting into words are left to the
 ``tokenizers`` library, because they depend on its Unicode tables. Nothing is shuffled.
+
+A pair can lose a symbol only to a merge that starts within one token's length of it. So a very long word merges the
+lowest pair of each neighbourhood in the same round, and takes hundreds of rounds instead of one for every rank.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ class MergeTable:
         made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
         if any(made_at.get(part, -1) > rank for rank, merge in enumerate(merges) for part in merge[:2]):
             raise ValueError("A merge uses a token that a later merge makes.")
+        sizes = {}
+        for first, second, merged in merges:
+            sizes[merged] = max(sizes.get(merged, 0), sizes.get(first, 1) + sizes.get(second, 1))
+        self._longest_token = max(sizes.values())
 
     def _rank_at(self, symbols: np.ndarray, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place."""
@@ -45,17 +52,28 @@ class MergeTable:
         is_pair = (following > places) & (words[following] == words[places])
         return np.where(known & is_pair, self._ranks[positions], _NO_MERGE)
 
+    def _lowest_nearby(self, ranks: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+        """For each place, the lowest rank in a part of its word that reaches a longest token or more to either side."""
+        begins_stretch = begins_word.copy()
+        begins_stretch[:: self._longest_token] = True
+        starts = np.flatnonzero(begins_stretch)
+        own, parted = np.minimum.reduceat(ranks, starts), begins_word[starts]
+        before = np.where(parted, _NO_MERGE, np.roll(own, 1))
+        after = np.roll(np.where(parted, _NO_MERGE, own), -1)
+        return np.repeat(np.minimum.reduce([before, own, after]), np.diff(starts, append=len(ranks)))
+
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no pair is left. ``words`` holds each symbol's word number, ascending, before and after."""
         ranks = self._rank_at(symbols, words, np.arange(len(symbols)))
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
-            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
-            stays = lowest != _NO_MERGE
+            begins_word = np.append(True, words[1:] != words[:-1])
+            starts, can_merge = np.flatnonzero(begins_word), ranks != _NO_MERGE
+            stays = np.repeat(np.logical_or.reduceat(can_merge, starts), np.diff(starts, append=len(words)))
             finished.append((symbols[~stays], words[~stays]))
 
-            places = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            lowest = can_merge & (ranks == self._lowest_nearby(ranks, begins_word))
+            places = _without_overlaps(np.flatnonzero(lowest), ranks)
             merged = self._merged[ranks[places]]
             stays[places + 1] = False
             kept = np.flatnonzero(stays)
@@ -69,10 +87,10 @@ class MergeTable:
         return symbols[in_order], words[in_order]
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive places, as in ``aaaa``, every second one from the left."""
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of a run of equal pairs, as in ``aaaa``, every second one from the left. A run waits for its first pair."""
     run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_start) % 2 == 0]
+    return places[((places - run_start) % 2 == 0) & (ranks[run_start - 1] != ranks[run_start])]
 
 
 class BpeEncoder:
