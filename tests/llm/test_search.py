@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, plan_of, rows_of
 from vitalgrid.llm import jobs, jobs_sql
 from vitalgrid.llm.bit_slices import SlicedBlock
-from vitalgrid.llm.search import build_index, quantize, top_k
+from vitalgrid.llm.search import TILE_BYTES, build_index, quantize, tile_counts, top_k
 from vitalgrid.sources.small_tables import small_table
 
 
@@ -44,19 +44,27 @@ def test_a_score_beyond_64_bits_is_an_error():
         SlicedBlock.of(np.arange(2), matrix).search(np.arange(2), matrix, 1)
 
 
-def test_many_blocks_and_batches_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize(("rows_per_block", "tile_bytes"), [(70, 4000), (7, TILE_BYTES)])
+def test_many_blocks_and_batches_with_ties_and_odd_vectors(spark, rows_per_block, tile_bytes):
     draw = np.random.default_rng(0)
     usable = {n: [0.5, -0.25, 0.125] if n % 3 == 0 else draw.normal(size=3).astype("f4").tolist() for n in range(300)}
     usable |= {-1: [], -2: [9.0], -3: [-0.0001] * 500, 2**40: [1000.0, 0.0, -1000.0]}
     unusable = [(400, None), (401, [1.0, None]), (402, [float("nan")]), (403, [float("-inf")]), (None, [5.0])]
     vectors = quantize(embeddings(spark, [*usable.items(), (7, usable[7]), *unusable]), 1024)
-    found = top_k(build_index(vectors, rows_per_block=70), vectors.where("vec_id < 30 OR vec_id >= 300"), 10, 8)
+    found = top_k(build_index(vectors, rows_per_block), vectors.where("vec_id < 30 OR vec_id >= 300"), 10, tile_bytes)
 
     plain = {vec_id: np.floor(1024 * np.array(vector)).astype(int).tolist() for vec_id, vector in usable.items()}
     assert rows_of(found) == plain_top_k(plain, {n: vector for n, vector in plain.items() if not 30 <= n < 300}, 10)
     assert not any(step in plan_of(found) for step in ("Cartesian", "Broadcast"))
 
 
+def test_the_sides_are_copied_no_more_often_than_tasks_and_memory_require(spark):
+    vectors = spark.range(2000).selectExpr("id AS vec_id", "array(id, -id) AS vector")
+    index = build_index(vectors, rows_per_block=20)
+    assert tile_counts(index, vectors, k=10) == (8, 1)
+    assert tile_counts(index, vectors, k=10, tile_bytes=300_000) == (2, 4)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [(0, []), (1, []), (2, [(0, 1, 1, 4), (1, 1, 0, 4)])])
 def test_fewer_candidates_than_asked_for(spark, rows, expected):
     vectors = quantize(embeddings(spark, [(n, [1.0]) for n in range(rows)]), 2)

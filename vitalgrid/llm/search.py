@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, over a bit-sliced index of quantised vectors.
 
-Vectors are dealt by the hash of their ids into index blocks, and queries into batches. Every batch meets every block
-in a task of bounded size, so neither side is broadcast, and the best rows of the blocks are merged per query.
+Vectors are dealt by the hash of their ids into index blocks, blocks into shards, and queries into batches. Every batch
+meets every shard in a tile of bounded size, so neither side is broadcast, and the best rows are merged per query.
+Each side is copied once per part of the other, so tiles are as large as their bound and the number of tasks allow.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from vitalgrid.llm.bit_slices import SlicedBlock
 from vitalgrid.operators.planning import shuffle_partitions
 from vitalgrid.sources.scratch import materialize
 
+TILE_BYTES = 64 * 2**20
 # Queries are added up together until one bitmap per query comes to this many words, which suits the CPU's cache.
 _WORDS_AT_ONCE = 2048
 
@@ -65,32 +67,49 @@ def _stored_block(record: dict) -> SlicedBlock:
     return SlicedBlock(ids, least, np.frombuffer(record["slices"], "<u8").reshape(-1, len(least), -(-len(ids) // 64)))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, queries_per_batch: int = 1024) -> DataFrame:
+def _best_of_blocks(blocks: list[SlicedBlock], asked: pa.Table, k: int) -> np.ndarray:
+    """Each query's ``k`` best rows of all the blocks, as query ids, vector ids and scores."""
+    ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"], max(len(block.least) for block in blocks))
+    found = np.concatenate([block.search(ids, weights[:, : len(block.least)], k) for block in blocks], axis=1)
+    query_ids, vec_ids, scores = found
+    found = found[:, np.lexsort((vec_ids, ~scores, query_ids))]
+    return found[:, np.arange(len(scores)) - np.searchsorted(found[0], found[0]) < k]
+
+
+def tile_counts(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_BYTES) -> tuple[int, int]:
+    """The fewest shards and batches that fill half of ``tile_bytes`` each, with more shards if tasks would be idle."""
+    blocks, index_bytes = index.agg(F.count("*"), F.sum(F.length("ids") + F.length("slices"))).first()
+    # A query takes room for its id, its components and the three numbers of each result.
+    (query_bytes,) = queries.agg(8 * F.sum(1 + F.size("vector") + 3 * k)).first()
+    shards, batches = (2 * (size or 0) // tile_bytes + 1 for size in (index_bytes, query_bytes))
+    return max(shards, min(blocks, shuffle_partitions(index.sparkSession) // batches)), batches
+
+
+def top_k(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Each quantised query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     A query never finds its own id, ties go to the smaller id, and with fewer candidates all are returned. A shorter
     vector counts as filled up with zeros. No queries or no candidates give no rows. A score beyond 64 bits is an error.
+    A task holds about ``tile_bytes`` of blocks, queries and results at a time; no result depends on that.
     """
 
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(stored) and len(asked):
-            block = _stored_block(stored.to_pylist()[0])
-            ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"], len(block.least))
-            step = max(1, _WORDS_AT_ONCE // block.slices.shape[-1])
-            found += [block.search(ids[at : at + step], weights[at : at + step], k) for at in range(0, len(ids), step)]
+        found, blocks = [np.empty((3, 0), np.int64)], list(map(_stored_block, stored.to_pylist()))
+        if blocks:
+            step = max(1, _WORDS_AT_ONCE // blocks[0].slices.shape[-1])
+            found += [_best_of_blocks(blocks, asked.slice(at, step), k) for at in range(0, len(asked), step)]
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
     index, queries = materialize(index), materialize(queries.select("vec_id", "vector"))
-    blocks, batches = (index.agg(F.max("block")).first()[0] or 0) + 1, queries.count() // queries_per_batch + 1
+    shards, batches = tile_counts(index, queries, k, tile_bytes)
     sides = (
-        index.withColumn("batch", _every(batches)),
-        queries.withColumn("batch", _dealt(batches)).withColumn("block", _every(blocks)),
+        index.withColumn("shard", F.col("block") % shards).withColumn("batch", _every(batches)),
+        queries.withColumn("batch", _dealt(batches)).withColumn("shard", _every(shards)),
     )
-    # A tile is small but slow, so the number of tasks is set here and not by the tiles' bytes.
-    tasks = shuffle_partitions(index.sparkSession)
-    stored, asked = (side.repartition(tasks, "block", "batch").groupBy("block", "batch") for side in sides)
-    best_of_blocks = stored.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    # A tile is small but slow, so tiles are dealt to the tasks in turn, and not by their bytes or their hashes.
+    tile, tasks = (F.col("batch") * shards + F.col("shard")).cast("int"), shuffle_partitions(index.sparkSession)
+    stored, asked = (side.withColumn("tile", tile).repartitionById(tasks, "tile").groupBy("tile") for side in sides)
+    best_of_tiles = stored.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
