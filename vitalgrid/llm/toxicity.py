@@ -26,6 +26,7 @@ HASH_BITS = 22
 PREFIX_LENGTHS = (4, 5, 6)
 
 _LEAST_DOCUMENTS = 3
+_LEAST_DWELLING_DOCUMENTS = 2
 _LEAST_PRECISION = 1 / 3
 _LEAST_G_STATISTIC = 3
 _HALF_TRUSTED_G_STATISTIC = 10
@@ -36,10 +37,26 @@ _LEARNING_RATE = 0.1
 _PENALTY = 5e-5
 
 
+def _per_thousand_bytes(counts: SparseRows, texts: pa.Array) -> np.ndarray:
+    sizes = np.diff(flatten(texts)[1]) + _SMOOTHING_BYTES
+    return counts.values * _BYTES_PER_RATE / sizes[counts.rows]
+
+
 def _rates(hasher: WordCache, texts: pa.Array) -> SparseRows:
     """Occurrences per thousand bytes, levelling off, so that chance hits in a long text do not add up."""
-    counts, sizes = count_terms(hasher.encode(texts)), np.diff(flatten(texts)[1]) + _SMOOTHING_BYTES
-    return counts._replace(values=np.log1p(counts.values * _BYTES_PER_RATE / sizes[counts.rows]))
+    counts = count_terms(hasher.encode(texts))
+    return counts._replace(values=np.log1p(_per_thousand_bytes(counts, texts)))
+
+
+def _clues(hasher: WordCache, texts: pa.Array) -> pa.Array:
+    """Each text's distinct terms, and then once more, plus ``2**HASH_BITS``, those that it repeats at a high rate.
+
+    Many texts hold a word by chance, but few dwell on it, so the second kind tells even from a couple of examples.
+    """
+    counts = count_terms(hasher.encode(texts))
+    dwelt_on = counts.where((counts.values > 1) & (_per_thousand_bytes(counts, texts) >= 1))
+    clues = np.insert(counts.columns, counts.bounds()[dwelt_on.rows + 1], dwelt_on.columns + 2**HASH_BITS)
+    return pa.ListArray.from_arrays(counts.bounds() + dwelt_on.bounds(), clues.astype(np.int32))
 
 
 @dataclass
@@ -59,18 +76,14 @@ class ToxicityModel:
 def _telling_terms(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms that are so much more common in confirmed documents that one which holds them may well be toxic.
 
-    Each comes with a trust from 0 to 1, which is low if chance could explain it. Near copies share their smallest term
-    hashes and count once, or every word of a much-copied toxic text would seem to tell.
+    Each comes with the trust of its better clue, from 0 to 1, which is low if chance could explain it. Near copies
+    share their smallest term hashes and count once, or every word of a much-copied toxic text would seem to tell.
     """
     hasher = share(examples.sparkSession, term_hasher(HASH_BITS, PREFIX_LENGTHS))
-
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        counts = count_terms(hasher.value.encode(texts))
-        return pa.ListArray.from_arrays(counts.bounds(), counts.columns.astype(np.int32))
-
-    listed = examples.select("doc_id", "label", map_chunks(distinct_terms, "array<int>", F.col("text")).alias("terms"))
-    alike = listed.groupBy("label", F.xxhash64(F.slice("terms", 1, _SKETCH_TERMS)))
-    originals = materialize(alike.agg(F.min_by("terms", "doc_id").alias("terms")).select("label", "terms"))
+    clues = map_chunks(lambda texts: _clues(hasher.value, texts), "array<int>", F.col("text"))
+    listed = examples.select("doc_id", "label", clues.alias("clues"))
+    alike = listed.groupBy("label", F.xxhash64(F.slice("clues", 1, _SKETCH_TERMS)))
+    originals = materialize(alike.agg(F.min_by("clues", "doc_id").alias("clues")).select("label", "clues"))
     sides = F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_mixed")
     toxic, mixed = originals.agg(*sides).first()
     if not (toxic and mixed):
@@ -80,12 +93,15 @@ def _telling_terms(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.nd
     precision = prior * (in_toxic / toxic) / (in_mixed / mixed)
     pooled = (in_toxic + in_mixed) / (toxic + mixed)
     g_statistic = 2 * (in_toxic * F.log(in_toxic / toxic / pooled) + in_mixed * F.log(in_mixed / mixed / pooled))
+    common = (in_toxic >= _LEAST_DOCUMENTS) & (g_statistic >= _LEAST_G_STATISTIC)
+    dwelt_on = (in_toxic >= _LEAST_DWELLING_DOCUMENTS) & (F.col("clue") >= 2**HASH_BITS)
     telling = (
-        originals.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
+        originals.select("label", F.explode("clues").alias("clue"))
+        .groupBy("clue")
         .agg(*sides)
-        .where((in_toxic >= _LEAST_DOCUMENTS) & (precision >= _LEAST_PRECISION) & (g_statistic >= _LEAST_G_STATISTIC))
-        .select("term", (g_statistic / (g_statistic + _HALF_TRUSTED_G_STATISTIC)).alias("trust"))
+        .where((common | dwelt_on) & (precision >= _LEAST_PRECISION))
+        .groupBy((F.col("clue") % 2**HASH_BITS).alias("term"))
+        .agg(F.max(g_statistic / (g_statistic + _HALF_TRUSTED_G_STATISTIC)).alias("trust"))
         .toArrow()
         .sort_by("term")
     )
