@@ -19,10 +19,11 @@ from tests.support import (
     write_files,
     write_table,
 )
-from vitalgrid.models import visit_codes
+from vitalgrid.models import recurrent, visit_codes
 from vitalgrid.models.base import DivergedError
 from vitalgrid.models.recurrent import Recurrent
-from vitalgrid.plans import datasets, datasets_sql, scoring, training, visits, visits_sql
+from vitalgrid.operators import matrices
+from vitalgrid.plans import datasets, datasets_sql, experiment, scoring, training, visits, visits_sql
 from vitalgrid.plans.experiment import SavedModel
 from vitalgrid.sources.schemas import TABLES
 
@@ -251,3 +252,26 @@ def test_visit_model_learns_and_reloads(spark, data_dir, tmp_path):
     assert_same_table(pq.read_table(saved / "vocabulary"), run_sql(visits_sql.CODE_VOCABULARY, folder))
     reloaded = PipelineModel.load(str(saved / "classifier"))
     assert_same_table(visit_codes.score(visits.visit_dataset(spark, str(folder)), reloaded).toArrow(), scores)
+
+
+def test_tuning_reads_the_samples_as_often_for_six_settings_as_for_one(spark, ward_dir, monkeypatch):
+    calls = []
+
+    def record(module, name, counts=lambda *arguments: True):
+        original = getattr(module, name)
+
+        def recording(*arguments):
+            calls.extend([name] * counts(*arguments))
+            return original(*arguments)
+
+        monkeypatch.setattr(module, name, recording)
+
+    record(recurrent, "sum_over_shards", lambda shards, visit, only_round=None: only_round is not None)
+    record(experiment, "shard_margins")
+    record(matrices, "build_matrices")
+    six = training.tune_training_settings(spark, ward_dir, epochs=2)
+    assert calls == ["build_matrices", *["sum_over_shards", "shard_margins"] * 2, "build_matrices"]
+
+    alone = training.tune_training_settings(spark, ward_dir, learning_rates=[0.001], batch_sizes=[100], epochs=2)
+    same_setting = six.where("learning_rate = 0.001 AND batch_size = 100")
+    assert_same_table(same_setting.drop("chosen").toArrow(), alone.drop("chosen").toArrow())
