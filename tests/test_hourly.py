@@ -96,6 +96,19 @@ def test_run_restarts_from_staged_rows_without_the_raw_ones(spark, ward_dir, tmp
     assert len(list(output_dir.glob("staged_chart/v*"))) == 1
 
 
+def test_staged_rows_are_compressed_and_read_back_unchanged(spark, tmp_path):
+    readings = "".join(f'{100 + n},100,211,2150-01-01 05:00:00,{n % 90},"two\nlines"\n' for n in range(2000))
+    folder = write_files(tmp_path / "ward", ward.HOURLY_FILES | {"CHARTEVENTS.csv": ward.CHARTEVENTS + readings})
+    packed = staging.stage_chart_events(spark, folder, tmp_path / "packed")
+    plain = staging.stage_chart_events(spark, folder, tmp_path / "plain", gzip=False)
+    assert rows_of(packed) == rows_of(plain) and packed.count() > 2000
+
+    def size(pattern):
+        return sum(path.stat().st_size for path in tmp_path.glob(pattern))
+
+    assert 0 < size("packed/staged_chart/*/*.csv.gz") < size("plain/staged_chart/*/*.csv") / 3
+
+
 def test_changed_inputs_are_staged_again(spark, ward_dir, tmp_path):
     before = staging.stage_chart_events(spark, ward_dir, tmp_path, resume=True).count()
     write_files(Path(ward_dir), {"ICUSTAYS.csv": ward.ICUSTAYS + "300,5\n"})

@@ -19,9 +19,9 @@ BRIEF_COLUMNS = ("row_id", "hadm_id", "itemid", "charttime", "valuenum", "concep
 _STAGING_INPUTS = ("chartevents", "item_rules", "admissions", "icustays")
 
 
-def _save_csv(rows: DataFrame, path: str, schema: TableSchema, label: str = "") -> DataFrame:
+def _save_csv(rows: DataFrame, path: str, schema: TableSchema, label: str = "", gzip: bool = False) -> DataFrame:
     with Output(rows.sparkSession, path).new_version(label) as version:
-        write_csv(rows.select(*schema.types), version.path)
+        write_csv(rows.select(*schema.types), version.path, gzip)
     return read_written_csv(rows.sparkSession, version.path, schema)
 
 
@@ -35,12 +35,13 @@ def icu_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_chart_events(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, resume: bool = False, gzip: bool = True
 ) -> DataFrame:
     """Stage the cohort's mapped chart rows of the first 48 hours as CSV, and return them as read back.
 
     With ``resume``, finished staged files are used as they are, unless the input files have changed since.
-    They are also used if the raw chart rows are no longer there.
+    They are also used if the raw chart rows are no longer there. Each file is read by one task anyway, so ``gzip``
+    costs no parallelism.
     """
     source = SourceFolder(spark, source_dir)
     path = f"{output_folder(spark, output_dir)}/staged_chart"
@@ -48,7 +49,7 @@ def stage_chart_events(
     earlier = next(Output(spark, path).finished(), None) if resume else None
     if earlier and (earlier.label == inputs or not source.has("chartevents")):
         return read_written_csv(spark, earlier.path, STAGED_CHART)
-    return _save_csv(staged_rows(source), path, STAGED_CHART, label=inputs)
+    return _save_csv(staged_rows(source), path, STAGED_CHART, label=inputs, gzip=gzip)
 
 
 def stage_head_sample(

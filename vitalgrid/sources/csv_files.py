@@ -25,12 +25,13 @@ ROWS_PER_FILE = 500_000
 # Spark reads its null text, by default the empty string, as null even when quoted. Unicode reserves these
 # two characters for internal use, so naming them instead leaves only unquoted empty fields null.
 _READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0\ufdd1"}
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to a new folder of CSV files, each with a header."""
+def write_csv(rows: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Write ``rows`` to a new folder of CSV files, each with a header, and with ``gzip`` compressed."""
     text = rows.selectExpr(*[f"string(`{name}`) AS `{name}`" for name in rows.columns])
-    text.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    text.write.options(maxRecordsPerFile=ROWS_PER_FILE, **(_GZIP_OPTIONS if gzip else {})).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -140,7 +140,8 @@ def read_records(spark: SparkSession, outlined: list[CsvFile]) -> DataFrame:
         return lines.select(_without_return(F.col("line").cast("string")).alias("record"))
 
     problem = F.raise_error(f"{unquote(outlined[0].uri)} or a file like it has an unclosed quote.")
-    stored = materialize(_joined_lines(spark, outlined))
+    # Whole records gain nothing from Parquet's encodings, so their size rests on the codec.
+    stored = materialize(_joined_lines(spark, outlined), compression="zstd")
     parts = stored.where(F.col("place").isNotNull()).select("place.*", "text")
     sizes = parts.groupBy("uri", "record").agg(F.sum(F.octet_length("text") + 1).alias("size"))
     # Measured first, so that an overlong record is never gathered.

@@ -63,16 +63,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.path}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into an intermediate Parquet table.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into an intermediate Parquet table, by default with the session's ``compression``.
 
     This cuts the lineage as a checkpoint would, and later steps also get column pruning and a true size.
     """
-    return _stored_at(rows, scratch_path(rows.sparkSession))
+    return _stored_at(rows, scratch_path(rows.sparkSession), compression)
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored_at(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
