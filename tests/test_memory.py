@@ -51,6 +51,7 @@ def test_a_session_keeps_its_own_batch_limit(spark):
     [
         training.train_gru_model,
         training.train_from_stored_features,
+        training.train_combined_model,
     ],
 )
 def test_jobs_bound_their_batches_in_any_session(plain_session, tmp_path, monkeypatch, job):
