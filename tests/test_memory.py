@@ -6,7 +6,7 @@ from tests.support import settings, write_files, write_table
 from vitalgrid import session
 from vitalgrid.models import gru, passes
 from vitalgrid.models.layers import layer_rows
-from vitalgrid.plans import training
+from vitalgrid.plans import scoring, training
 from vitalgrid.sources.schemas import TABLES
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,6 +52,7 @@ def test_a_session_keeps_its_own_batch_limit(spark):
         training.train_gru_model,
         training.train_from_stored_features,
         training.train_combined_model,
+        scoring.saved_model_scores,
     ],
 )
 def test_jobs_bound_their_batches_in_any_session(plain_session, tmp_path, monkeypatch, job):
