@@ -54,6 +54,7 @@ def test_a_session_keeps_its_own_batch_limit(spark):
         training.train_combined_model,
         scoring.saved_model_scores,
         scoring.gru_scores_by_length,
+        scoring.gru_scores,
     ],
 )
 def test_jobs_bound_their_batches_in_any_session(plain_session, tmp_path, monkeypatch, job):
