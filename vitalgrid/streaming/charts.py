@@ -105,7 +105,7 @@ def stream_gru_scores(
     def apply(batch: DataFrame, change_id: str) -> None:
         cells.merge(binning.hourly_cells(_clean(batch, source_dir)), binning.pool_cells, change_id)
         touched = cells.rows_of_change(change_id).select("hadm_id").distinct()
-        matrices = state.build(binning.admission_series(cells.read(touching=touched)))
+        matrices = state.build(binning.admission_series(cells.read(touching=touched)), as_runs=True)
         scores.upsert(score_matrices(matrices, Recurrent(), layers), change_id)
 
     run_stream(_arriving_rows(source, pace), apply, f"{folder}/checkpoint", pace)
