@@ -48,6 +48,11 @@ class Dataset(NamedTuple):
         """``(hadm_id, label, sequence)``."""
         return self.densify(self.sparse)
 
+    @property
+    def runs(self) -> DataFrame:
+        """``rows`` with each matrix as runs, the form for scoring."""
+        return matrices.build_matrices(self.sparse, self.state.hourly, as_runs=True)
+
     def store(self, output_dir: str | None, name: str) -> DataFrame:
         """Replace the dataset of that name, and return its rows as stored."""
         spark = self.rows.sparkSession

@@ -52,7 +52,7 @@ def gru_scores_by_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every combined matrix after each of its 48 hours with the supplied recurrent network."""
     source = SourceFolder(spark, source_dir)
     dataset = fit_variant(source, TEMPORAL_AND_STATIC)
-    return recurrent.scores_by_length(dataset.rows, supplied_network(source, TEMPORAL_AND_STATIC, dataset.state))
+    return recurrent.scores_by_length(dataset.runs, supplied_network(source, TEMPORAL_AND_STATIC, dataset.state))
 
 
 def score_whole_admissions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
