@@ -65,6 +65,7 @@ def test_runs_that_make_no_equal_matrices_are_refused(hours):
         training.train_combined_model,
         scoring.saved_model_scores,
         scoring.gru_scores_by_length,
+        scoring.gru_scores,
     ],
 )
 def test_filled_hours_are_not_sent_to_the_models(spark, tmp_path, monkeypatch, job):

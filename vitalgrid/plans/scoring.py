@@ -43,7 +43,7 @@ def gru_scores(spark: SparkSession, source_dir: str, output_dir: str | None = No
     """Score every labelled hourly matrix with the supplied recurrent network, and store the scores."""
     source = SourceFolder(spark, source_dir)
     dataset = fit_variant(source, TEMPORAL_ONLY)
-    scored = score_matrices(dataset.rows, recurrent.Recurrent(), supplied_network(source, TEMPORAL_ONLY, dataset.state))
+    scored = score_matrices(dataset.runs, recurrent.Recurrent(), supplied_network(source, TEMPORAL_ONLY, dataset.state))
     scores = scored.select("hadm_id", "label", "logit_0", "logit_1", "score")
     return save_table(scores, f"{output_folder(spark, output_dir)}/gru_scores")
 
